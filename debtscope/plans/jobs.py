@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from debtscope.plans import analyses
+from debtscope.plans import analyses, dashboard
 from debtscope.plans.facts import long_fact
 from debtscope.sources.tables import read_table
+from debtscope.sources.warehouse import Warehouse, warehouse_root
 
 
 def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +62,71 @@ cumulative_by_value = _analysis(analyses.cumulative_by_value)
 indicators_above_average = _analysis(analyses.indicators_above_average)
 major_contributors = _analysis(analyses.major_contributors)
 dominant_indicator = _analysis(analyses.dominant_indicator)
+
+
+# -- dashboard --------------------------------------------------------------------------------
+
+def _pos(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.dashboard_dataset(fact_table(spark, data_dir))
+
+
+def dashboard_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's base frame: positive observations with a numeric year."""
+    return _pos(spark, data_dir)
+
+
+def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sorted economy and indicator names offered as filters."""
+    return dashboard.filter_options(_pos(spark, data_dir))
+
+
+def default_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The indicator names selected when the dashboard opens."""
+    return dashboard.default_indicators(_pos(spark, data_dir))
+
+
+def yoy_growth_all_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year change of every economy's positive total."""
+    return dashboard.yoy_growth_all_countries(_pos(spark, data_dir))
+
+
+def filter_selection(
+    spark: SparkSession,
+    data_dir: str,
+    countries=dashboard.DEFAULT_COUNTRIES,
+    indicators=None,
+) -> DataFrame:
+    """The dashboard selection. ``indicators`` defaults to the default indicators."""
+    pos = _pos(spark, data_dir)
+    chosen = dashboard.default_indicators(pos) if indicators is None else indicators
+    return dashboard.filter_selection(pos, countries, chosen)
+
+
+def _on_selection(fn):
+    def job(spark: SparkSession, data_dir: str, countries=dashboard.DEFAULT_COUNTRIES, indicators=None) -> DataFrame:
+        return fn(filter_selection(spark, data_dir, countries, indicators))
+
+    job.__name__ = fn.__name__
+    job.__qualname__ = fn.__name__
+    job.__doc__ = f"{(fn.__doc__ or '').strip()}\n\nRuns over the dashboard selection of ``data_dir``."
+    return job
+
+
+kpi_summary = _on_selection(dashboard.kpi_summary)
+trend_series = _on_selection(dashboard.trend_series)
+indicator_breakdown = _on_selection(dashboard.indicator_breakdown)
+yoy_growth = _on_selection(dashboard.yoy_growth)
+composition_shares = _on_selection(dashboard.composition_shares)
+detail_rows = _on_selection(dashboard.detail_rows)
+
+
+def dashboard_export(
+    spark: SparkSession,
+    data_dir: str,
+    countries=dashboard.DEFAULT_COUNTRIES,
+    indicators=None,
+    path: str | None = None,
+) -> DataFrame:
+    """Write the selection as a CSV download (default: the warehouse's ``exports/dashboard``)."""
+    target = path or Warehouse(spark, warehouse_root(spark, data_dir)).path("exports/dashboard")
+    return dashboard.dashboard_export(filter_selection(spark, data_dir, countries, indicators), target)
