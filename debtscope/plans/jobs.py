@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from debtscope.plans import analyses, dashboard
+from debtscope.plans import analyses, dashboard, loads
 from debtscope.plans.facts import long_fact
 from debtscope.sources.tables import read_table
 from debtscope.sources.warehouse import Warehouse, warehouse_root
@@ -130,3 +130,78 @@ def dashboard_export(
     """Write the selection as a CSV download (default: the warehouse's ``exports/dashboard``)."""
     target = path or Warehouse(spark, warehouse_root(spark, data_dir)).path("exports/dashboard")
     return dashboard.dashboard_export(filter_selection(spark, data_dir, countries, indicators), target)
+
+
+# -- loads and keys ---------------------------------------------------------------------------
+
+def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The warehouse that holds the tables loaded from ``data_dir``."""
+    return Warehouse(spark, warehouse_root(spark, data_dir))
+
+
+def _countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.country_dimension(read_table(spark, data_dir, "country_meta"))
+
+
+def _indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.indicator_dimension(read_table(spark, data_dir, "series_meta"))
+
+
+def load_country_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the economy metadata extract and store it as the countries table."""
+    return loads.store_dimension(warehouse(spark, data_dir), _countries(spark, data_dir), loads.COUNTRIES)
+
+
+def load_indicator_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the indicator metadata extract and store it as the indicators table."""
+    return loads.store_dimension(warehouse(spark, data_dir), _indicators(spark, data_dir), loads.INDICATORS)
+
+
+def load_wide_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the wide data extract and store it."""
+    return loads.store_wide_fact(warehouse(spark, data_dir), read_table(spark, data_dir, "debt_wide"))
+
+
+def load_long_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpivot the raw wide extract into the long fact table and store it."""
+    return loads.store_long_fact(warehouse(spark, data_dir), read_table(spark, data_dir, "debt_wide"))
+
+
+def key_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every violation of the dimensions' primary keys and the fact table's foreign keys."""
+    return loads.check_keys(
+        warehouse(spark, data_dir),
+        _countries(spark, data_dir),
+        _indicators(spark, data_dir),
+        fact_table(spark, data_dir),
+    )
+
+
+def purge_orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact table without rows whose codes are missing from the dimensions."""
+    return loads.purge_orphan_facts(
+        warehouse(spark, data_dir),
+        fact_table(spark, data_dir),
+        _countries(spark, data_dir),
+        _indicators(spark, data_dir),
+    )
+
+
+def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The end-to-end load of both dimensions, the wide and long tables, and the key checks."""
+    return loads.rebuild_warehouse(
+        warehouse(spark, data_dir),
+        read_table(spark, data_dir, "country_meta"),
+        read_table(spark, data_dir, "series_meta"),
+        read_table(spark, data_dir, "debt_wide"),
+    )
+
+
+def cascade_delete_country(spark: SparkSession, data_dir: str, deleted) -> DataFrame:
+    """Delete the economies ``deleted`` (codes, or a DataFrame of codes) and their fact rows."""
+    return loads.cascade_delete_countries(
+        warehouse(spark, data_dir),
+        _countries(spark, data_dir),
+        fact_table(spark, data_dir),
+        deleted,
+    )

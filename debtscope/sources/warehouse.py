@@ -62,8 +62,20 @@ class Warehouse:
     def path(self, name: str) -> str:
         return _join(self.root, name)
 
-    def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as table ``name``, replacing any earlier version, and return the stored rows."""
+    def replace(
+        self,
+        df: DataFrame,
+        name: str,
+        partition_by: list[str] | None = None,
+        staged: bool = False,
+    ) -> DataFrame:
+        """Write ``df`` as table ``name``, replacing any earlier version, and return the stored rows.
+
+        ``staged`` first checkpoints ``df`` to the shared checkpoint folder, which is needed when
+        ``df`` reads the very table it replaces (Spark refuses to overwrite a path it reads).
+        """
+        if staged:
+            df = df.checkpoint(eager=True)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
