@@ -79,87 +79,141 @@ def period_change(
     return df.withColumn(out, (F.try_divide(_c(value), prev) - F.lit(1.0)) * F.lit(scale))
 
 
-def _local_running_sums(group: str, value: str, out: str):
-    """Per-partition running sums over rows already sorted by group and order keys."""
+def _local_scans(groups: Sequence[str], value: str, out: str, op: str, exclusive: bool):
+    """Per-partition scans over rows already sorted by group and order keys.
+
+    Runs of equal group keys may continue from one Arrow batch into the next; the running
+    state of the last run is carried over.
+    """
+
+    def same(a, b) -> bool:
+        return all((x is None and y is None) or (x is not None and y is not None and x == y) for x, y in zip(a, b))
 
     def run(batches):
         carry_key = None
-        carry_sum = 0.0
-        has_carry = False
+        carry = None
         for pdf in batches:
             if pdf.empty:
                 yield pdf.assign(**{out: pd.Series(dtype="float64")})
                 continue
-            keys = pdf[group]
-            vals = pdf[value].to_numpy(dtype="float64")
-            key_obj = keys.astype(object).where(keys.notna(), None).to_numpy()
-            # Start of a new run of equal keys within the batch.
-            starts = np.ones(len(pdf), dtype=bool)
-            starts[1:] = key_obj[1:] != key_obj[:-1]
+            cols = [pdf[g].astype(object).where(pdf[g].notna(), None).to_numpy() for g in groups]
+            starts = np.zeros(len(pdf), dtype=bool)
+            starts[0] = True
+            for g in groups:
+                col = pdf[g]
+                prev = col.shift(1)
+                equal = (col == prev) | (col.isna() & prev.isna())
+                starts |= ~equal.to_numpy(dtype=bool)
             run_id = np.cumsum(starts) - 1
-            # Sum within each run only: a batch-wide cumulative sum minus a run base would
-            # lose precision when earlier runs hold large values.
-            local = pd.Series(vals).groupby(run_id, sort=False).cumsum().to_numpy()
-            if has_carry and key_obj[0] == carry_key:
+            vals = pd.Series(pdf[value].to_numpy(dtype="float64"))
+            grouped = vals.groupby(run_id, sort=False)
+            # Scan within each run only: a batch-wide cumulative sum minus a run base would lose
+            # precision when earlier runs hold large values.
+            inclusive = (grouped.cumsum() if op == "sum" else grouped.cummax()).to_numpy()
+            first_key = tuple(c[0] for c in cols)
+            if carry is not None and same(first_key, carry_key):
                 first_run = run_id == 0
-                local[first_run] += carry_sum
-            carry_key = key_obj[-1]
-            carry_sum = local[-1]
-            has_carry = True
-            yield pdf.assign(**{out: local})
+                if op == "sum":
+                    inclusive[first_run] += carry
+                else:
+                    inclusive[first_run] = np.maximum(inclusive[first_run], carry)
+            if exclusive:
+                result = np.empty(len(pdf))
+                result[1:] = inclusive[:-1]
+                result[0] = carry if (carry is not None and same(first_key, carry_key)) else np.nan
+                result[starts & (np.arange(len(pdf)) > 0)] = np.nan
+            else:
+                result = inclusive
+            carry_key = tuple(c[-1] for c in cols)
+            carry = inclusive[-1]
+            yield pdf.assign(**{out: result})
 
     return run
 
 
-def running_total(
+def prefix_scan(
     df: DataFrame,
-    group: str,
+    groups: Sequence[str],
     order: Sequence[str],
     value: str,
     out: str,
+    op: str = "sum",
+    exclusive: bool = False,
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Running sum of ``value`` within each ``group`` in ascending ``order``, rows counted one by one.
+    """Running sum or maximum of ``value`` within each group in ascending ``order``.
 
-    A distributed prefix sum, safe when one group holds a large share of all rows:
+    Rows equal in every order key are taken one by one, in an arbitrary but repeatable order.
+    ``exclusive`` scans the rows strictly before each row (NULL for a group's first row).
+    ``groups`` may be empty for one scan over all rows. ``value`` must not be NULL.
 
-    1. range-partition the rows on (group, order, row hash) so every task gets an even,
+    A distributed prefix scan, safe when one group holds a large share of all rows:
+
+    1. range-partition the rows on (groups, order, row hash) so every task gets an even,
        contiguous slice of the global order, and checkpoint that slice (cuts lineage);
-    2. each task computes running sums within its slice (Arrow batches);
-    3. per (slice, group) totals, a small table of at most slices + groups rows, give each
-       slice's offset: the sum of the group's earlier slices;
-    4. offset plus local running sum is the answer.
+    2. each task scans within its slice (Arrow batches);
+    3. per (slice, group) aggregates, a small table of at most slices + groups rows, give each
+       slice's carry-in: the sum or maximum of the group's earlier slices;
+    4. carry-in combined with the local scan is the answer.
 
-    NULL order keys sort last. ``value`` must not be NULL.
+    NULL order keys sort last.
     """
+    if op not in ("sum", "max"):
+        raise ValueError("op must be 'sum' or 'max'")
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tie = "__tie"
-    part = "__part"
-    local = "__local"
+    tie, part, local = "__tie", "__part", "__local"
     base_cols = df.columns
+    grp = list(groups)
+    if not grp:
+        df = df.withColumn("__all", F.lit(0))
+        grp = ["__all"]
     keyed = df.withColumn(tie, F.xxhash64(*[_c(c) for c in base_cols]))
-    sort_keys = [_c(group).asc_nulls_last()] + [_c(o).asc_nulls_last() for o in order] + [F.col(tie).asc()]
+    sort_keys = (
+        [_c(g).asc_nulls_last() for g in grp]
+        + [_c(o).asc_nulls_last() for o in order]
+        + [F.col(tie).asc()]
+    )
     ranged = keyed.repartitionByRange(n, *sort_keys).sortWithinPartitions(*sort_keys)
     ranged = ranged.withColumn(part, F.spark_partition_id()).checkpoint(eager=True)
 
     schema = StructType(ranged.schema.fields + [StructField(local, DoubleType(), True)])
-    with_local = ranged.mapInPandas(_local_running_sums(group, value, local), schema)
+    with_local = ranged.mapInPandas(_local_scans(grp, value, local, op, exclusive), schema)
 
-    slice_totals = ranged.groupBy(part, group).agg(F.sum(_c(value)).alias("__slice_total"))
-    w = Window.partitionBy(_c(group)).orderBy(F.col(part)).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slice_totals.select(
+    agg = F.sum if op == "sum" else F.max
+    slices = ranged.groupBy(part, *grp).agg(agg(_c(value)).alias("__slice"))
+    w = Window.partitionBy(*[_c(g) for g in grp]).orderBy(F.col(part)).rowsBetween(Window.unboundedPreceding, -1)
+    carry_in = slices.select(
         F.col(part).cast(IntegerType()).alias("__opart"),
-        _c(group).alias("__ogroup"),
-        F.coalesce(F.sum("__slice_total").over(w), F.lit(0.0)).alias("__offset"),
-    )
-    # The offsets table has at most one row per slice boundary and group; broadcast it only
-    # when its measured size allows, else join by shuffle.
-    if offsets.count() <= BROADCAST_ROW_LIMIT:
-        offsets = F.broadcast(offsets)
-    cond = (F.col(part) == F.col("__opart")) & _c(group).eqNullSafe(F.col("__ogroup"))
-    joined = with_local.join(offsets, on=cond, how="left")
-    return joined.select(
-        *[_c(c) for c in base_cols],
-        (F.col(local) + F.coalesce(F.col("__offset"), F.lit(0.0))).alias(out),
+        *[_c(g).alias(f"__og{i}") for i, g in enumerate(grp)],
+        agg("__slice").over(w).alias("__carry"),
     )
+    # At most one row per slice boundary and group: broadcast only when its measured size allows.
+    if carry_in.count() <= BROADCAST_ROW_LIMIT:
+        carry_in = F.broadcast(carry_in)
+    cond = F.col(part) == F.col("__opart")
+    for i, g in enumerate(grp):
+        cond = cond & _c(g).eqNullSafe(F.col(f"__og{i}"))
+    joined = with_local.join(carry_in, on=cond, how="left")
+    carry = F.col("__carry")
+    loc = F.col(local)
+    if op == "sum":
+        combined = F.when(loc.isNull(), carry).otherwise(loc + F.coalesce(carry, F.lit(0.0)))
+    else:
+        combined = F.when(loc.isNull(), carry).when(carry.isNull(), loc).otherwise(F.greatest(loc, carry))
+    return joined.select(*[_c(c) for c in base_cols if c != "__all"], combined.alias(out))
+
+
+def running_total(
+    df: DataFrame,
+    group: str,
+    order: Sequence[str],
+    value: str,
+    out: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Running sum of ``value`` within each ``group`` in ascending ``order``, rows counted one by one.
+
+    See ``prefix_scan`` for how a group holding a large share of all rows is spread over tasks.
+    """
+    return prefix_scan(df, [group], order, value, out, "sum", False, num_partitions)

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from debtscope.plans import analyses, dashboard, loads
-from debtscope.plans.facts import long_fact
+from debtscope.plans import analyses, dashboard, loads, panel, quality
+from debtscope.plans.facts import clean_wide, long_fact, panel_cells
 from debtscope.sources.tables import read_table
 from debtscope.sources.warehouse import Warehouse, warehouse_root
 
@@ -205,3 +205,88 @@ def cascade_delete_country(spark: SparkSession, data_dir: str, deleted) -> DataF
         fact_table(spark, data_dir),
         deleted,
     )
+
+
+# -- data quality and panel analyses ----------------------------------------------------------
+
+def _clean_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_wide(read_table(spark, data_dir, "debt_wide"))
+
+
+def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panel_cells(_clean_wide(spark, data_dir))
+
+
+def missing_token_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year column of the raw extract: NULLs, '..' markers, numbers and other text."""
+    return quality.missing_token_profile(read_table(spark, data_dir, "debt_wide"))
+
+
+def wide_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code triples carried by several differing cleaned wide rows."""
+    return quality.wide_key_conflicts(_clean_wide(spark, data_dir))
+
+
+def country_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Economy codes with several names, and names with several codes."""
+    return quality.country_name_conflicts(_clean_wide(spark, data_dir))
+
+
+def series_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indicator codes with several names, and names with several codes."""
+    return quality.series_name_conflicts(_clean_wide(spark, data_dir))
+
+
+def panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Span and completeness of every series."""
+    return quality.panel_coverage(_cells(spark, data_dir))
+
+
+def world_vs_creditor_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """World-total cells against the sums over individual creditors."""
+    return quality.world_vs_creditor_sum(_cells(spark, data_dir))
+
+
+def value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations far from the typical magnitude of their indicator and year."""
+    return quality.value_outliers(fact_table(spark, data_dir))
+
+
+def yoy_growth_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year change of every economy, counterpart and indicator series."""
+    return panel.yoy_growth_panel(_cells(spark, data_dir))
+
+
+def gap_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interpolated values for missing years inside each series."""
+    return panel.gap_interpolation(_cells(spark, data_dir))
+
+
+def pivot_long_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long fact table back in one numeric column per year."""
+    return panel.pivot_long_to_wide(fact_table(spark, data_dir))
+
+
+def region_composition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals by region and by economy within region, as shares of their parents."""
+    return panel.region_composition(fact_table(spark, data_dir), _countries(spark, data_dir))
+
+
+def counterpart_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each creditor's share of an economy's total owed to individual creditors."""
+    return panel.counterpart_shares(fact_table(spark, data_dir))
+
+
+def top_countries_per_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three economies with the largest totals for each indicator name."""
+    return panel.top_countries_per_indicator(fact_table(spark, data_dir))
+
+
+def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile per indicator code."""
+    return panel.approx_value_quantiles(fact_table(spark, data_dir))
+
+
+def approx_distinct_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate number of distinct indicator codes per economy name."""
+    return panel.approx_distinct_series(fact_table(spark, data_dir))
