@@ -10,8 +10,9 @@ session's warehouse (``spark.sql.warehouse.dir``) and keep streaming checkpoints
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from debtscope.plans import analyses, dashboard, loads, panel, quality
+from debtscope.plans import analyses, dashboard, loads, panel, quality, revisions
 from debtscope.plans.facts import clean_wide, long_fact, panel_cells
 from debtscope.sources.tables import read_table
 from debtscope.sources.warehouse import Warehouse, warehouse_root
@@ -290,3 +291,51 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate number of distinct indicator codes per economy name."""
     return panel.approx_distinct_series(fact_table(spark, data_dir))
+
+
+# -- revision feed (batch) --------------------------------------------------------------------
+
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "debt_revisions")
+
+
+def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revisions.valid_events(revisions.normalise_events(revisions.distinct_events(_feed(spark, data_dir))))
+
+
+def revision_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revision events that fail validation, with the first failed rule."""
+    return revisions.revision_quarantine(_feed(spark, data_dir))
+
+
+def revision_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current value of every revised cell."""
+    return revisions.latest_state(revisions.cell_winners(_valid(spark, data_dir)))
+
+
+def late_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revision events that arrived after the event-time watermark had passed them."""
+    return revisions.late_revision_report(_feed(spark, data_dir))
+
+
+def daily_revision_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid upserts, deletions and touched cells per UTC day of event time."""
+    return revisions.daily_revision_counts(_valid(spark, data_dir))
+
+
+def vintage_value_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last published value of cells revised more than once."""
+    return revisions.vintage_value_changes(_valid(spark, data_dir))
+
+
+def panel_apply_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the winning revisions into the cleaned panel and store it as a new table version.
+
+    The version is named after the latest revision applied, so rerunning with the same feed
+    rewrites the same version and a newer feed adds a new one.
+    """
+    valid = _valid(spark, data_dir)
+    merged = revisions.apply_revisions(_cells(spark, data_dir), revisions.cell_winners(valid))
+    latest = valid.select(F.max("revision_id")).first()[0]
+    version = f"panel_revised/as_of_revision={latest if latest is not None else 0}"
+    return warehouse(spark, data_dir).replace(merged, version)
