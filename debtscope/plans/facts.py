@@ -8,6 +8,8 @@ its numeric cells with an integer year; the panel-quality jobs read these.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,10 +35,12 @@ def long_fact(wide: DataFrame, header_pattern: str = EXTRACT_YEAR_HEADER) -> Dat
     """Unpivot the raw wide extract into numeric observations.
 
     Rows without a country or series code are dropped before the unpivot; a NULL counterpart
-    code is kept. Nothing is trimmed or deduplicated.
+    code is kept. Nothing is trimmed or deduplicated. Columns other than the identifiers and
+    years (such as a source file name) are carried after ``value``.
     """
     keyed = wide.where(F.col("country_code").isNotNull() & F.col("series_code").isNotNull())
-    return numeric_cells(keyed, header_pattern).select(*FACT_COLUMNS)
+    carried = [c for c in wide.columns if c not in IDENTIFIERS and not re.match(header_pattern, c)]
+    return numeric_cells(keyed, header_pattern).select(*FACT_COLUMNS, *carried)
 
 
 def clean_wide(wide: DataFrame) -> DataFrame:

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from debtscope.plans import analyses, dashboard, loads, panel, quality, revisions
 from debtscope.plans.facts import clean_wide, long_fact, panel_cells
-from debtscope.sources.tables import read_table
-from debtscope.sources.warehouse import Warehouse, warehouse_root
+from debtscope.sources.tables import read_table, table_path
+from debtscope.sources.warehouse import Warehouse, checkpoint_root, source_tag, warehouse_root
+from debtscope.streaming import extracts as stream_extracts
+from debtscope.streaming import revisions as stream_revisions
 
 
 def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,3 +341,55 @@ def panel_apply_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = valid.select(F.max("revision_id")).first()[0]
     version = f"panel_revised/as_of_revision={latest if latest is not None else 0}"
     return warehouse(spark, data_dir).replace(merged, version)
+
+
+# -- streaming --------------------------------------------------------------------------------
+
+def _stream_checkpoint(spark: SparkSession, data_dir: str, name: str, output: str) -> str:
+    """A checkpoint folder tied to both the input folder and the output location, so a new
+    output location starts a fresh stream instead of resuming one that wrote elsewhere."""
+    return f"{checkpoint_root(spark, data_dir)}/{name}-{source_tag(output)}"
+
+
+def revision_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the revision feed as a stream (what has arrived so far) and return the stored
+    valid events; invalid events go to the ``revision_quarantine`` table."""
+    wh = warehouse(spark, data_dir)
+    events, rejects = wh.path("revision_events"), wh.path("revision_quarantine")
+    query = stream_revisions.ingest_revision_feed(
+        spark,
+        table_path(data_dir, "debt_revisions"),
+        events,
+        rejects,
+        _stream_checkpoint(spark, data_dir, "revision_feed", events),
+    )
+    query.awaitTermination()
+    return stream_revisions.read_batches(spark, events)
+
+
+def revision_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the cell-level revision state current from the feed stream and return it."""
+    wh = warehouse(spark, data_dir)
+    changes, rejects = wh.path("revision_state_changes"), wh.path("revision_state_quarantine")
+    state_query, reject_query = stream_revisions.upsert_revision_state(
+        spark,
+        table_path(data_dir, "debt_revisions"),
+        changes,
+        rejects,
+        _stream_checkpoint(spark, data_dir, "revision_state", changes),
+    )
+    state_query.awaitTermination()
+    reject_query.awaitTermination()
+    return stream_revisions.revision_state(spark, changes)
+
+
+def load_long_fact_incremental(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Load every wide extract file in ``extract_dir`` not loaded before into the incremental
+    long fact table, and return that table (with ``source_file``)."""
+    wh = warehouse(spark, extract_dir)
+    fact_path = wh.path("debt_data_incremental")
+    query = stream_extracts.load_extracts(
+        spark, extract_dir, fact_path, _stream_checkpoint(spark, extract_dir, "extracts", fact_path)
+    )
+    query.awaitTermination()
+    return stream_extracts.loaded_fact(spark, fact_path)
