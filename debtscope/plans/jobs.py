@@ -393,3 +393,13 @@ def load_long_fact_incremental(spark: SparkSession, extract_dir: str) -> DataFra
     )
     query.awaitTermination()
     return stream_extracts.loaded_fact(spark, fact_path)
+
+
+def creditor_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of economies in the 2023 network of debtors and creditor economies."""
+    return panel.creditor_network_rank(fact_table(spark, data_dir))
+
+
+def series_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast of each economy's 2023 world-total indicator values from earlier years."""
+    return panel.series_value_forecast(_cells(spark, data_dir))

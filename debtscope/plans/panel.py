@@ -7,8 +7,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from debtscope.operators.forecast import damped_log_trend_forecast
 from debtscope.operators.interpolate import fill_gaps
 from debtscope.operators.measures import grouped_sum, period_change, share, top_k_per_group
+from debtscope.operators.network import weighted_pagerank
 from debtscope.operators.reshape import pivot_years
 from debtscope.functions.text import sql_whitespace_literal
 from debtscope.plans.facts import CELL_KEY, CLEAN_WIDE_SQL, FACT_SQL, IDENTIFIERS
@@ -124,6 +126,39 @@ def approx_distinct_series(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def creditor_network_rank(fact: DataFrame, year: str = "2023") -> DataFrame:
+    """Rank economies in the lending network by weighted PageRank.
+
+    Edges run from debtor to creditor economy for ``year``'s positive observations whose
+    counterpart is itself an economy code of the fact table (the world total and institutions
+    drop out); a pair's weight is the sum of its values. The network has at most one edge per
+    debtor and creditor pair, so it stays small however many observations feed it.
+    """
+    economies = fact.select(F.col("country_code").alias("__eco")).where(F.col("__eco").isNotNull()).distinct()
+    rows = fact.where((F.col("year") == year) & (F.col("value") > 0))
+    linked = rows.join(economies, rows["counterpart_area_code"] == economies["__eco"], "left_semi")
+    edges = linked.select(
+        F.col("country_code").alias("src"), F.col("counterpart_area_code").alias("dst"), F.col("value").alias("weight")
+    )
+    ranks = weighted_pagerank(edges)
+    return ranks.select(F.col("node").alias("country_code"), "rank")
+
+
+def series_value_forecast(cells: DataFrame, target_year: int = 2023, world: str = WORLD) -> DataFrame:
+    """Forecast each economy's world-total indicator value for ``target_year`` from earlier years.
+
+    Positive world-total cells are summed per economy, indicator and year; series with a value in
+    the target year and at least five earlier years are forecast with a damped log-linear trend.
+    """
+    points = grouped_sum(
+        cells.where((F.col("counterpart_area_code") == world) & (F.col("value") > 0)),
+        ["country_code", "series_code", "year"],
+        "value",
+        "value",
+    )
+    return damped_log_trend_forecast(points, ["country_code", "series_code"], target_year)
+
+
 # -- reference SQL (DuckDB) ---------------------------------------------------------------------
 
 WITH_CLEAN = "WITH " + CLEAN_WIDE_SQL
@@ -176,3 +211,4 @@ SELECT * FROM (PIVOT fact ON year USING sum(value)
                GROUP BY country_name, country_code, counterpart_area_name, counterpart_area_code,
                         series_name, series_code)
 """
+
