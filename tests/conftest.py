@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
@@ -24,6 +25,7 @@ def spark():
         .appName("debtscope-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
@@ -49,31 +51,30 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits):
-    if isinstance(v, float):
-        if v != v:
-            return "nan"
-        return round(v, digits) if abs(v) < 1e6 else float(f"{v:.{digits + 6}g}")
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
-    return v
-
 
-def rows_of(df, digits: int = 6) -> list[tuple]:
-    """Rows of a Spark DataFrame as sorted, rounded tuples."""
-    return sorted((tuple(_norm(v, digits) for v in r) for r in df.collect()), key=repr)
+def _plain(v):
+    if isinstance(v, float) and v != v:
+        return "nan"
+    if isinstance(v, list):
+        return tuple(v)
+    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    return v
 
 
-def duck_rows(con, sql: str, digits: int = 6) -> list[tuple]:
-    return sorted((tuple(_norm(v, digits) for v in r) for r in con.execute(sql).fetchall()), key=repr)
+def _sort_key(row):
+    return repr(tuple(f"{x:.4g}" if isinstance(x, float) else x for x in row))
 
 
-def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e-9):
-    assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
-    for a, e in zip(actual, expected):
-        assert len(a) == len(e)
-        for x, y in zip(a, e):
-            if isinstance(x, float) and isinstance(y, float):
-                assert x == pytest.approx(y, rel=rel, abs=1e-6), (a, e)
+def assert_same_rows(actual, expected, rel: float = 1e-9):
+    """Compare two row lists as multisets; doubles compare with a relative tolerance."""
+    a = sorted((tuple(_plain(v) for v in r) for r in actual), key=_sort_key)
+    e = sorted((tuple(_plain(v) for v in r) for r in expected), key=_sort_key)
+    assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
+    for x, y in zip(a, e):
+        assert len(x) == len(y), (x, y)
+        for u, w in zip(x, y):
+            if isinstance(u, float) and isinstance(w, float):
+                assert u == pytest.approx(w, rel=rel, abs=1e-9), (x, y)
             else:
-                assert x == y, (a, e)
+                assert u == w, (x, y)
