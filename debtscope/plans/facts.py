@@ -39,8 +39,9 @@ def long_fact(wide: DataFrame, header_pattern: str = EXTRACT_YEAR_HEADER) -> Dat
     years (such as a source file name) are carried after ``value``.
     """
     keyed = wide.where(F.col("country_code").isNotNull() & F.col("series_code").isNotNull())
+    ids = [c for c in IDENTIFIERS if c in wide.columns]
     carried = [c for c in wide.columns if c not in IDENTIFIERS and not re.match(header_pattern, c)]
-    return numeric_cells(keyed, header_pattern).select(*FACT_COLUMNS, *carried)
+    return numeric_cells(keyed, header_pattern).select(*ids, "year", "value", *carried)
 
 
 def clean_wide(wide: DataFrame) -> DataFrame:
