@@ -63,10 +63,24 @@ def numeric_cells(
     value_col: str = "value",
 ) -> DataFrame:
     """Unpivot and keep only the cells that hold a number, parsed to double."""
-    long = unpivot_years(wide, header_pattern, year_col, value_col)
+    long = unpivot_years(spread_rows(wide), header_pattern, year_col, value_col)
     return long.withColumn(value_col, parse_number(F.col(value_col))).where(F.col(value_col).isNotNull())
 
 
+def spread_rows(wide: DataFrame) -> DataFrame:
+    """Spread a wide extract over all cores when its scan yields fewer splits than cores.
+
+    Parsing a cell costs far more than moving a row, and an extract stored as a few large row
+    groups would otherwise be parsed by a few tasks. Inputs with enough splits (any large
+    extract) are left as they are, so this never adds a shuffle at scale.
+    """
+    spark = wide.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if wide.rdd.getNumPartitions() >= cores:
+        return wide
+    return wide.repartition(cores)
+
+
 def pivot_years(
     long: DataFrame,
     ids: Sequence[str],

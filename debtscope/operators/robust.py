@@ -40,13 +40,14 @@ def robust_scores(df: DataFrame, groups: Sequence[str], x: str) -> DataFrame:
     """Add ``__median``, ``__mad`` and ``score`` = |x − median| / (1.4826 × MAD) per group.
 
     ``score`` is NULL where the MAD is 0. The per-group statistics table has one row per
-    group and is joined back by key.
+    group and is joined back by key. The rows with their deviations are checkpointed, since
+    both the second median and the scores read them.
     """
     med = group_median(df, groups, x, "__median")
     with_med = df.join(med, on=[df[g].eqNullSafe(med[g]) for g in groups], how="inner").select(
         df["*"], med["__median"]
     )
-    dev = with_med.withColumn("__absdev", F.abs(F.col(x) - F.col("__median")))
+    dev = with_med.withColumn("__absdev", F.abs(F.col(x) - F.col("__median"))).checkpoint(eager=True)
     mad = group_median(dev, groups, "__absdev", "__mad")
     scored = dev.join(mad, on=[dev[g].eqNullSafe(mad[g]) for g in groups], how="inner").select(
         dev["*"], mad["__mad"]

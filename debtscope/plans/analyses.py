@@ -138,11 +138,14 @@ def countries_above_average(fact: DataFrame) -> DataFrame:
     """Economy names whose total exceeds the mean of the per-code totals.
 
     Names group the output; codes group the average, so two codes sharing a name are one
-    output group but two terms of the mean. The mean is an uncorrelated scalar subquery.
+    output group but two terms of the mean. Both come from one aggregation by (name, code),
+    which Spark computes once; the mean is an uncorrelated scalar subquery over it.
     """
-    per_code = grouped_sum(fact, ["country_code"], "value", "code_total")
+    pairs = grouped_sum(fact, ["country_name", "country_code"], "value", "pair_total")
+    per_code = pairs.groupBy("country_code").agg(F.sum("pair_total").alias("code_total"))
     mean_of_codes = per_code.select(F.avg("code_total")).scalar()
-    return country_totals(fact).where(F.col("total_debt") > mean_of_codes)
+    per_name = pairs.groupBy("country_name").agg(F.sum("pair_total").alias("total_debt"))
+    return per_name.where(F.col("total_debt") > mean_of_codes)
 
 
 def country_rank(fact: DataFrame) -> DataFrame:
@@ -165,12 +168,14 @@ def top_indicators(fact: DataFrame, n: int = 5) -> DataFrame:
 
 
 def country_shares(fact: DataFrame) -> DataFrame:
-    """Each economy name's percentage of the grand total; NULL when the grand total is 0."""
-    grand = fact.select(F.sum("value")).scalar()
-    return (
-        grouped_sum(fact, ["country_name"], "value", "country_debt")
-        .withColumn("percentage_contribution", share(F.col("country_debt"), grand, 100.0))
-        .orderBy(F.col("percentage_contribution").desc_nulls_first())
+    """Each economy name's percentage of the grand total; NULL when the grand total is 0.
+
+    The grand total is summed from the per-name totals, so the fact table is read once.
+    """
+    totals = grouped_sum(fact, ["country_name"], "value", "country_debt")
+    grand = totals.select(F.sum("country_debt")).scalar()
+    return totals.withColumn("percentage_contribution", share(F.col("country_debt"), grand, 100.0)).orderBy(
+        F.col("percentage_contribution").desc_nulls_first()
     )
 
 
@@ -220,19 +225,22 @@ def cumulative_by_value(fact: DataFrame) -> DataFrame:
 
 
 def indicators_above_average(fact: DataFrame) -> DataFrame:
-    """Indicator names whose mean observation is above the mean of all rows (not of the means)."""
-    overall = fact.select(F.avg("value")).scalar()
-    return (
-        fact.groupBy("series_name")
-        .agg(F.avg("value").alias("avg_indicator_debt"))
-        .where(F.col("avg_indicator_debt") > overall)
+    """Indicator names whose mean observation is above the mean of all rows (not of the means).
+
+    Per-name sums and counts are aggregated once; the overall mean is their ratio.
+    """
+    groups = fact.groupBy("series_name").agg(F.sum("value").alias("__sum"), F.count("value").alias("__n"))
+    overall = groups.select(F.sum("__sum") / F.sum("__n")).scalar()
+    return groups.select("series_name", (F.col("__sum") / F.col("__n")).alias("avg_indicator_debt")).where(
+        F.col("avg_indicator_debt") > overall
     )
 
 
 def major_contributors(fact: DataFrame, percent: float = 5.0) -> DataFrame:
     """Economy names holding strictly more than ``percent`` of the grand total."""
-    grand = fact.select(F.sum("value")).scalar()
-    return country_totals(fact).where(share(F.col("total_debt"), grand, 100.0) > F.lit(percent))
+    totals = country_totals(fact)
+    grand = totals.select(F.sum("total_debt")).scalar()
+    return totals.where(share(F.col("total_debt"), grand, 100.0) > F.lit(percent))
 
 
 def dominant_indicator(fact: DataFrame) -> DataFrame:

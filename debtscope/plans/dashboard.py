@@ -71,10 +71,11 @@ def default_indicators(pos: DataFrame, keywords: Sequence[str] = DEFAULT_KEYWORD
     ignoring case; keyword order is kept and a name may repeat. When no keyword matches, the
     first ``n`` names instead.
 
-    One aggregation computes every keyword's pick (a conditional minimum per keyword), so no
-    name list is ever gathered in one place.
+    One aggregation over the distinct names computes every keyword's pick (a conditional
+    minimum per keyword), so no name list is ever gathered in one place; the fallback and the
+    picks share that distinct step.
     """
-    names = pos.select("series_name").where(F.col("series_name").isNotNull())
+    names = pos.select("series_name").where(F.col("series_name").isNotNull()).distinct()
     lowered = F.lower(F.col("series_name"))
     picks = names.agg(
         F.array(
@@ -86,7 +87,7 @@ def default_indicators(pos: DataFrame, keywords: Sequence[str] = DEFAULT_KEYWORD
         .select(F.posexplode("hits").alias("p", "series_name"))
         .select((F.col("p") + 1).cast("long").alias("position"), "series_name")
     )
-    first_names = names.distinct().orderBy("series_name").limit(n)
+    first_names = names.orderBy("series_name").limit(n)
     fallback = first_names.select(
         F.row_number().over(Window.orderBy("series_name")).cast("long").alias("position"),
         "series_name",

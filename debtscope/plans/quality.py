@@ -134,9 +134,15 @@ def value_outliers(fact: DataFrame, threshold: float = 3.5) -> DataFrame:
     |x − median(x)| / (1.4826 × MAD). A row is an outlier when MAD > 0 and score > ``threshold``.
     Medians are exact and computed without gathering a group in one task.
     """
-    positive = fact.where(F.col("value") > 0).select(
-        "country_code", "counterpart_area_code", "series_code", "year", "value",
-        F.log10("value").alias("__x"),
+    # The positive rows feed several passes (ranks, medians, deviations); checkpointing them
+    # once keeps those passes from re-deriving the fact table.
+    positive = (
+        fact.where(F.col("value") > 0)
+        .select(
+            "country_code", "counterpart_area_code", "series_code", "year", "value",
+            F.log10("value").alias("__x"),
+        )
+        .checkpoint(eager=True)
     )
     scored = robust_scores(positive, ["series_code", "year"], "__x")
     return scored.where(F.col("score") > threshold).select(
