@@ -72,8 +72,10 @@ def spread_rows(wide: DataFrame) -> DataFrame:
 
     Parsing a cell costs far more than moving a row, and an extract stored as a few large row
     groups would otherwise be parsed by a few tasks. Inputs with enough splits (any large
-    extract) are left as they are, so this never adds a shuffle at scale.
+    extract) and streams are left as they are, so this never adds a shuffle at scale.
     """
+    if wide.isStreaming:
+        return wide
     spark = wide.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if wide.rdd.getNumPartitions() >= cores:
