@@ -140,17 +140,19 @@ def prefix_scan(
     op: str = "sum",
     exclusive: bool = False,
     num_partitions: int | None = None,
+    checkpoint_input: bool = True,
 ) -> DataFrame:
     """Running sum or maximum of ``value`` within each group in ascending ``order``.
 
     Rows equal in every order key are taken one by one, in an arbitrary but repeatable order.
     ``exclusive`` scans the rows strictly before each row (NULL for a group's first row).
-    ``groups`` may be empty for one scan over all rows. ``value`` must not be NULL.
+    ``groups`` may be empty for one scan over all rows. ``value`` must not be NULL. Pass
+    ``checkpoint_input=False`` when ``df`` is already cheap to read (for example checkpointed).
 
     A distributed prefix scan, safe when one group holds a large share of all rows:
 
-    1. range-partition the rows on (groups, order, row hash) so every task gets an even,
-       contiguous slice of the global order, and checkpoint that slice (cuts lineage);
+    1. checkpoint the input, range-partition it on (groups, order, row hash) so every task
+       gets an even, contiguous slice of the global order, and checkpoint the slices;
     2. each task scans within its slice (Arrow batches);
     3. per (slice, group) aggregates, a small table of at most slices + groups rows, give each
        slice's carry-in: the sum or maximum of the group's earlier slices;
@@ -168,7 +170,11 @@ def prefix_scan(
     if not grp:
         df = df.withColumn("__all", F.lit(0))
         grp = ["__all"]
+    # Range partitioning samples its input in a separate pass; checkpointing the (narrow) input
+    # first keeps that pass from re-deriving it.
     keyed = df.withColumn(tie, F.xxhash64(*[_c(c) for c in base_cols]))
+    if checkpoint_input:
+        keyed = keyed.checkpoint(eager=True)
     sort_keys = (
         [_c(g).asc_nulls_last() for g in grp]
         + [_c(o).asc_nulls_last() for o in order]

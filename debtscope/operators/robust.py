@@ -23,9 +23,10 @@ def group_median(df: DataFrame, groups: Sequence[str], x: str, out: str) -> Data
     """Exact median of ``x`` per group (mean of the middle two for an even count).
 
     Returns one row per group: the group columns and ``out``. NULL ``x`` values are ignored.
+    ``df`` is read several times; pass a checkpointed DataFrame when it is costly to derive.
     """
     rows = df.select(*groups, x).where(F.col(x).isNotNull()).withColumn("__one", F.lit(1.0))
-    ranked = prefix_scan(rows, groups, [x], "__one", "__rank")
+    ranked = prefix_scan(rows, groups, [x], "__one", "__rank", checkpoint_input=False)
     counts = rows.groupBy(*groups).agg(F.count(F.lit(1)).alias("__n"))
     joined = ranked.join(counts, on=[ranked[g].eqNullSafe(counts[g]) for g in groups], how="inner").select(
         *[ranked[g] for g in groups], ranked[x], "__rank", "__n"
