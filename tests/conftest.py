@@ -63,7 +63,10 @@ def _plain(v):
 
 
 def _sort_key(row):
-    return repr(tuple(f"{x:.4g}" if isinstance(x, float) else x for x in row))
+    """Text fields first, then doubles at full precision (so near-equal rows stay paired)."""
+    texts = tuple(repr(x) for x in row if not isinstance(x, float))
+    nums = tuple(x if x == x else float("inf") for x in row if isinstance(x, float))
+    return texts, nums
 
 
 def assert_same_rows(actual, expected, rel: float = 1e-9):
