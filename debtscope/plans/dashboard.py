@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from debtscope.functions.labels import dollar_label
-from debtscope.operators.measures import grouped_sum, period_change
+from debtscope.operators.measures import grouped_sum, period_change, prefix_scan
 from debtscope.plans.facts import FACT_SQL
 from debtscope.sources.csv import export_csv
 
@@ -46,8 +46,8 @@ def dashboard_dataset(fact: DataFrame) -> DataFrame:
 def filter_options(pos: DataFrame) -> DataFrame:
     """Distinct non-NULL economy and indicator names, numbered from 1 in code-point order.
 
-    One scan emits both dimensions; the distinct step combines map-side, and the numbering
-    window then runs over distinct names only.
+    One scan emits both dimensions; the distinct step combines map-side, and the numbering runs
+    over distinct names only.
     """
     both = pos.select(
         F.explode(
@@ -57,13 +57,11 @@ def filter_options(pos: DataFrame) -> DataFrame:
             )
         ).alias("o")
     ).select("o.dimension", "o.option")
-    options = both.where(F.col("option").isNotNull()).distinct()
-    w = Window.partitionBy("dimension").orderBy("option")
-    return options.select(
-        "dimension",
-        F.row_number().over(w).cast("long").alias("position"),
-        "option",
-    )
+    options = both.where(F.col("option").isNotNull()).distinct().withColumn("__one", F.lit(1.0))
+    # Indicator names grow with the data, so the numbering is a distributed running count
+    # rather than one window partition per dimension.
+    numbered = prefix_scan(options, ["dimension"], ["option"], "__one", "__pos")
+    return numbered.select("dimension", F.col("__pos").cast("long").alias("position"), "option")
 
 
 def default_indicators(pos: DataFrame, keywords: Sequence[str] = DEFAULT_KEYWORDS, n: int = 3) -> DataFrame:
