@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from debtscope.functions.text import sql_whitespace_literal
 from debtscope.operators.clean import drop_duplicate_rows, drop_missing, trim_strings
-from debtscope.operators.reshape import EXTRACT_YEAR_HEADER, numeric_cells
+from debtscope.operators.reshape import EXTRACT_YEAR_HEADER, numeric_cells, spread_rows
 
 IDENTIFIERS = [
     "country_name",
@@ -46,7 +46,7 @@ def long_fact(wide: DataFrame, header_pattern: str = EXTRACT_YEAR_HEADER) -> Dat
 
 def clean_wide(wide: DataFrame) -> DataFrame:
     """Trim every text cell, drop rows lacking any of the three codes, remove whole-row repeats."""
-    return drop_duplicate_rows(drop_missing(trim_strings(wide), WIDE_KEY_CODES))
+    return drop_duplicate_rows(drop_missing(trim_strings(spread_rows(wide)), WIDE_KEY_CODES))
 
 
 def panel_cells(cleaned_wide: DataFrame, header_pattern: str = EXTRACT_YEAR_HEADER) -> DataFrame:

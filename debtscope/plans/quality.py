@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from debtscope.functions.numbers import is_number
 from debtscope.functions.text import sql_whitespace_literal, strip_text
-from debtscope.operators.reshape import EXTRACT_YEAR_HEADER, year_columns
+from debtscope.operators.reshape import EXTRACT_YEAR_HEADER, spread_rows, year_columns
 from debtscope.operators.robust import robust_scores
 from debtscope.plans.facts import CELL_KEY, CLEAN_WIDE_SQL, FACT_SQL
 
@@ -35,7 +35,7 @@ def missing_token_profile(wide: DataFrame, header_pattern: str = EXTRACT_YEAR_HE
             F.count_if(c.isNotNull() & numeric).alias(f"x_{year}"),
             F.count_if(c.isNotNull() & ~dotted & ~numeric).alias(f"o_{year}"),
         ]
-    counts = wide.agg(*aggs)
+    counts = spread_rows(wide).agg(*aggs)
     per_year = F.explode(
         F.array(
             *[
