@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,14 @@ def trim_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
+def snake_case_headers(df: DataFrame) -> DataFrame:
+    """Rename display headers such as 'Country Code' to snake case ('country_code')."""
+    names = [re.sub(r"[^0-9a-z]+", "_", c.strip(WHITESPACE).lower()).strip("_") for c in df.columns]
+    if len(set(names)) != len(names):
+        raise ValueError(f"column names collide in snake case: {names}")
+    return df.toDF(*names)
+
+
 def trim_strings(df: DataFrame) -> DataFrame:
     """Strip leading and trailing Unicode white space from every text cell, in one projection."""
     return df.select(

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from debtscope.functions.text import sql_whitespace_literal
-from debtscope.operators.clean import drop_duplicate_rows, drop_missing, trim_strings
+from debtscope.operators.clean import drop_duplicate_rows, drop_missing, snake_case_headers, trim_headers, trim_strings
+from debtscope.operators.reshape import CSV_YEAR_HEADER
 from debtscope.operators.integrity import cascade_delete, key_constraint_violations, purge_orphans
 from debtscope.plans.facts import FACT_SQL, clean_wide, long_fact
+from debtscope.sources.csv import read_csv
 from debtscope.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,6 +31,17 @@ FACT = "debt_data"
 VIOLATIONS = "key_violations"
 
 
+def read_csv_extract(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
+    """A wide CSV extract as delivered: display headers trimmed and turned to snake case,
+    missing-value markers as NULL, all-digit year headers kept as they are."""
+    return snake_case_headers(trim_headers(read_csv(spark, path, encoding=encoding)))
+
+
+def load_csv_extract(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
+    """The long fact table of a wide CSV extract (all-digit year headers), not stored."""
+    return long_fact(read_csv_extract(spark, path, encoding), CSV_YEAR_HEADER)
+
+
 def load_dimension(raw: DataFrame, key: str) -> DataFrame:
     """Trim every text cell, drop rows without ``key``, remove whole-row repeats.
 

@@ -84,3 +84,14 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
+
+    def scan(self, name: str, columns: list[str] | None = None, predicate=None) -> DataFrame:
+        """Read table ``name`` with only ``columns`` and the rows matching ``predicate``.
+
+        Both reach the Parquet scan: only the named columns are decoded and row groups whose
+        statistics exclude the predicate are skipped.
+        """
+        df = self.read(name)
+        if predicate is not None:
+            df = df.where(predicate)
+        return df.select(*columns) if columns else df

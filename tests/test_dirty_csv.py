@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from debtscope.operators.clean import drop_duplicate_rows, drop_missing, trim_headers, trim_strings
 from debtscope.operators.integrity import cascade_delete, foreign_key_violations, purge_orphans
 from debtscope.operators.reshape import CSV_YEAR_HEADER, unpivot_years
-from debtscope.plans import dashboard
+from debtscope.plans import dashboard, loads
 from debtscope.plans.facts import long_fact
 from debtscope.sources.csv import read_csv
+from debtscope.sources.warehouse import Warehouse
 
 DIRTY = """Country Name, Country Code ,Counterpart Area Code,Series Name,Series Code,2018,2019,2020
 Aland,ALD,WLD,"Debt stocks, total",STK,100,150,300
@@ -145,3 +146,23 @@ def test_export_round_trip(spark, sel):
         if f.endswith(".csv")
     ]
     assert header_lines and all(h == "Country Name,Series Name,Year,Value" for h in header_lines)
+
+
+def test_csv_extract_pipeline(spark, raw):
+    folder = tempfile.mkdtemp(prefix="dirty-csv-pipeline-")
+    path = os.path.join(folder, "extract.csv")
+    with open(path, "w", encoding="iso-8859-1") as fh:
+        fh.write(DIRTY)
+    fact = loads.load_csv_extract(spark, path)
+    assert fact.columns[:5] == ["country_name", "country_code", "counterpart_area_code", "series_name", "series_code"]
+    assert fact.count() == 14 and total(fact) == 1263
+
+
+def test_warehouse_scan_prunes_and_filters(spark, fact):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    wh.replace(fact, "debt_data")
+    scanned = wh.scan("debt_data", ["country_name", "value"], F.col("value") > 100)
+    assert scanned.columns == ["country_name", "value"]
+    assert sorted(r.value for r in scanned.collect()) == [150.0, 200.0, 300.0, 390.0]
+    plan_text = scanned._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(value), GreaterThan(value,100.0)]" in plan_text
