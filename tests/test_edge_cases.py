@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from debtscope.functions.numbers import parse_number
 from debtscope.functions.text import strip_text
