@@ -4,11 +4,16 @@
 events to quarantine. ``upsert_revision_state`` keeps the winning event of every cell in
 Spark's state store and records each change; ``revision_state`` reads the current cell table.
 
-Exactly-once: repeated deliveries are dropped by ``dropDuplicatesWithinWatermark`` on
-``revision_id`` (its state is kept for ``dedupe_window`` of arrival time and survives restarts
-in the checkpoint), and each micro-batch is written to a folder named by its batch id, replaced
-whole if the batch is replayed after a failure. Late events need no special handling: a
-cell's winner is chosen by event time, so a late event changes the state only if it wins.
+Exactly-once, whatever order files are picked up in:
+
+* the cell state needs no deduplication: a cell's winner is the maximum over (release time,
+  id), so a repeated delivery cannot change it, and a late event changes it only if it wins;
+* ingest drops repeated deliveries with a streaming ``dropDuplicates`` on ``revision_id``
+  without a watermark, so an original event is never discarded as late; its state holds one
+  key per event id and lives in the checkpoint (use the RocksDB state store at scale);
+* quarantine deduplicates invalid events only, so its state stays small;
+* each micro-batch is written to a folder named by its batch id, replaced whole if the batch is
+  replayed after a failure.
 """
 
 from __future__ import annotations
@@ -19,14 +24,8 @@ from pyspark.sql import functions as F
 from debtscope.plans.revisions import CELL, normalise_events, quarantine, valid_events
 from debtscope.streaming.sources import FEED_SCHEMA, read_parquet_stream
 
-# How long after an event's arrival a repeated delivery is still recognised.
-DEDUPE_WINDOW = "7 days"
-
-
-def _events(spark: SparkSession, feed_path: str, dedupe_window: str, max_files_per_trigger: int | None) -> DataFrame:
-    stream = read_parquet_stream(spark, feed_path, FEED_SCHEMA, max_files_per_trigger)
-    deduped = stream.withWatermark("received_at", dedupe_window).dropDuplicatesWithinWatermark(["revision_id"])
-    return normalise_events(deduped)
+def _events(spark: SparkSession, feed_path: str, max_files_per_trigger: int | None) -> DataFrame:
+    return normalise_events(read_parquet_stream(spark, feed_path, FEED_SCHEMA, max_files_per_trigger))
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -39,7 +38,6 @@ def ingest_revision_feed(
     events_path: str,
     quarantine_path: str,
     checkpoint: str,
-    dedupe_window: str = DEDUPE_WINDOW,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
@@ -47,7 +45,7 @@ def ingest_revision_feed(
 
     Returns the streaming query.
     """
-    normed = _events(spark, feed_path, dedupe_window, max_files_per_trigger)
+    normed = _events(spark, feed_path, max_files_per_trigger).dropDuplicates(["revision_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -71,7 +69,6 @@ def upsert_revision_state(
     changes_path: str,
     quarantine_path: str,
     checkpoint: str,
-    dedupe_window: str = DEDUPE_WINDOW,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
@@ -82,7 +79,7 @@ def upsert_revision_state(
     emits the cells whose winner changed, with the new winner, deletions included; those
     change rows are stored per batch id.
     """
-    normed = _events(spark, feed_path, dedupe_window, max_files_per_trigger)
+    normed = _events(spark, feed_path, max_files_per_trigger)
     valid = valid_events(normed)
     order = F.struct("released_at", "revision_id")
     winners = valid.groupBy(*CELL).agg(
@@ -93,14 +90,15 @@ def upsert_revision_state(
         _write_batch(batch, changes_path, batch_id)
 
     def write_quarantine(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(quarantine(batch), quarantine_path, batch_id)
+        _write_batch(batch.select("revision_id", "received_at", "reason"), quarantine_path, batch_id)
 
     state = (
         winners.writeStream.outputMode("update")
         .foreachBatch(write_changes)
         .option("checkpointLocation", f"{checkpoint.rstrip('/')}/state")
     )
-    rejects = normed.writeStream.foreachBatch(write_quarantine).option(
+    invalid = normed.where(F.col("reason").isNotNull()).dropDuplicates(["revision_id"])
+    rejects = invalid.writeStream.foreachBatch(write_quarantine).option(
         "checkpointLocation", f"{checkpoint.rstrip('/')}/quarantine"
     )
     if available_now:

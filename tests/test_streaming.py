@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+import time
+
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir
 from debtscope.plans import jobs
@@ -27,13 +30,22 @@ def test_stream_state_equals_batch_state(spark):
                      jobs.revision_latest_state(spark, folder).collect())
 
 
-def test_stream_state_with_one_file_per_batch(spark):
-    # The feed arrives as three files; redelivered copies sit in later files.
+def _feed_files_newest_first(spark, folder: str) -> None:
+    """Write the feed as three files by arrival range, newest first, so the stream picks them up
+    against arrival order."""
+    feed = read_table(spark, data_dir("odd"), "debt_revisions").withColumn("__t", F.unix_micros("received_at"))
+    low, high = feed.approxQuantile("__t", [1 / 3, 2 / 3], 0.0)
+    for cond in (F.col("__t") >= high, (F.col("__t") >= low) & (F.col("__t") < high), F.col("__t") < low):
+        feed.where(cond).drop("__t").coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(1.1)
+
+
+def test_stream_state_with_files_out_of_order(spark):
     scratch = tempfile.mkdtemp(prefix="feed-")
-    feed = read_table(spark, data_dir("odd"), "debt_revisions")
-    feed.repartitionByRange(3, "received_at").write.parquet(os.path.join(scratch, "feed"))
+    feed_dir = os.path.join(scratch, "feed")
+    _feed_files_newest_first(spark, feed_dir)
     q_state, q_rejects = revisions.upsert_revision_state(
-        spark, os.path.join(scratch, "feed"), os.path.join(scratch, "changes"), os.path.join(scratch, "rejects"),
+        spark, feed_dir, os.path.join(scratch, "changes"), os.path.join(scratch, "rejects"),
         os.path.join(scratch, "cp"), max_files_per_trigger=1,
     )
     q_state.awaitTermination()
@@ -42,6 +54,25 @@ def test_stream_state_with_one_file_per_batch(spark):
                      jobs.revision_latest_state(spark, data_dir("odd")).collect())
 
 
+def test_ingest_ignores_redelivery_after_restart(spark):
+    scratch = tempfile.mkdtemp(prefix="feed-")
+    feed_dir = os.path.join(scratch, "feed")
+    _feed_files_newest_first(spark, feed_dir)
+    events, rejects, cp = (os.path.join(scratch, n) for n in ("events", "rejects", "cp"))
+
+    def run():
+        revisions.ingest_revision_feed(spark, feed_dir, events, rejects, cp, max_files_per_trigger=1).awaitTermination()
+        return revisions.read_batches(spark, events).collect()
+
+    first = run()
+    # A later delivery repeats a slice of events already stored.
+    again = read_table(spark, data_dir("odd"), "debt_revisions").limit(50)
+    again.coalesce(1).write.mode("append").parquet(feed_dir)
+    second = run()
+    assert_same_rows(second, first)
+    assert_same_rows(first, jobs.revision_feed_ingest(spark, data_dir("odd")).collect())
+
+
 def test_extract_files_load_once(spark):
     scratch = tempfile.mkdtemp(prefix="extracts-")
     incoming = os.path.join(scratch, "incoming")
