@@ -18,12 +18,51 @@ Exactly-once, whatever order files are picked up in:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from debtscope.plans.revisions import CELL, normalise_events, quarantine, valid_events
 from debtscope.streaming.sources import FEED_SCHEMA, read_parquet_stream
 
+# Stored valid events and cell-state changes.
+EVENT_SCHEMA = StructType(
+    [
+        StructField("revision_id", LongType()),
+        StructField("released_at", TimestampType()),
+        StructField("received_at", TimestampType()),
+        StructField("release_label", StringType()),
+        StructField("country_code", StringType()),
+        StructField("counterpart_area_code", StringType()),
+        StructField("series_code", StringType()),
+        StructField("year", IntegerType()),
+        StructField("value", DoubleType()),
+        StructField("op", StringType()),
+    ]
+)
+CHANGE_SCHEMA = StructType(
+    [
+        StructField("country_code", StringType()),
+        StructField("counterpart_area_code", StringType()),
+        StructField("series_code", StringType()),
+        StructField("year", IntegerType()),
+        StructField("value", DoubleType()),
+        StructField("op", StringType()),
+        StructField("released_at", TimestampType()),
+        StructField("revision_id", LongType()),
+    ]
+)
+
+
 def _events(spark: SparkSession, feed_path: str, max_files_per_trigger: int | None) -> DataFrame:
     return normalise_events(read_parquet_stream(spark, feed_path, FEED_SCHEMA, max_files_per_trigger))
 
@@ -58,9 +97,17 @@ def ingest_revision_feed(
     return writer.start()
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
+def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The batches written under ``path``; an empty table when no batch has been written yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], StructType(schema.fields + [StructField("batch_id", IntegerType())]))
+
+
+def read_batches(spark: SparkSession, path: str, schema: StructType = EVENT_SCHEMA) -> DataFrame:
     """Rows written batch by batch, without the batch id."""
-    return spark.read.parquet(path).drop("batch_id")
+    return _read_or_empty(spark, path, schema).drop("batch_id")
 
 
 def upsert_revision_state(
@@ -111,7 +158,7 @@ def upsert_revision_state(
 def revision_state(spark: SparkSession, changes_path: str) -> DataFrame:
     """The current cell table: per cell, the winner recorded by the latest batch, unless it is
     a deletion."""
-    changes = spark.read.parquet(changes_path)
+    changes = _read_or_empty(spark, changes_path, CHANGE_SCHEMA)
     latest = changes.groupBy(*CELL).agg(
         F.max_by(F.struct("value", "op", "released_at", "revision_id"), F.col("batch_id")).alias("w")
     )
