@@ -31,6 +31,8 @@ EXPORT_HEADERS = {
     "value": "Value",
 }
 SELECTION_COLUMNS = ["country_name", "series_name", "year", "value"]
+# Exact accumulator for KPI totals: 28 integer and 10 fractional digits.
+EXACT_SUM_TYPE = "decimal(38,10)"
 
 
 def dashboard_dataset(fact: DataFrame) -> DataFrame:
@@ -128,9 +130,12 @@ def filter_selection(pos: DataFrame, countries, indicators) -> DataFrame:
 def kpi_summary(sel: DataFrame) -> DataFrame:
     """Total of the selection, its dollar label, and the economies with the largest and the
     smallest totals (ties to the name first in code-point order). No row for an empty selection."""
-    totals = grouped_sum(sel, ["country_name"], "value", "total")
+    # Decimal sums are exact and independent of summation order, so equal totals tie exactly
+    # and the label does not flip on a half boundary with the partitioning.
+    exact = F.col("value").cast(EXACT_SUM_TYPE)
+    totals = sel.groupBy("country_name").agg(F.sum(exact).alias("total"))
     summary = totals.agg(
-        F.sum("total").alias("total_debt"),
+        F.sum("total").cast("double").alias("total_debt"),
         F.min_by("country_name", F.struct((-F.col("total")).alias("t"), F.col("country_name").alias("n"))).alias(
             "highest_country"
         ),
