@@ -140,7 +140,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
             F.array_sort(F.collect_set("item")).alias("items")
         )
         found = hit.join(named, "doc").select(F.col("doc").alias("doc_id"), "n_hit", "items")
-        return work.result(found)
+        return work.outlive(found)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,8 +28,8 @@ def shared_folder(spark: SparkSession) -> str:
 class Workspace:
     """Tables that live as long as the ``with`` block.
 
-    ``keep`` writes a table and returns it as read back; ``result`` checkpoints the job's answer,
-    so that it no longer depends on the tables.
+    ``keep`` writes a table and returns it as read back, which tells Spark its size. ``outlive``
+    turns a small one into a checkpoint, which Spark itself removes once nothing refers to it.
     """
 
     def __init__(self, spark: SparkSession):
@@ -46,8 +46,8 @@ class Workspace:
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def result(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True)
+    def outlive(self, df: DataFrame) -> DataFrame:
+        return self.keep(df).checkpoint(eager=True)
 
     def __exit__(self, *exc) -> None:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.root)
