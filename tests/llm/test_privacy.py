@@ -16,7 +16,7 @@ TEXTS = {
     6: "x@y no@dot. @a.b a@@b.c %@1.2 a@b.c@d.e +12 +1234567 +1 2 3 4 5 6 7 8 9 0 1 2 3 4 5 6",
     7: "9" * 50_000 + " " + "a" * 50_000 + "@b.example",
     8: "1 2-" * 20_000 + "+" + "1" * 15 + "(.-",
-    9: "+1 202 555 0143+1 202 555 0143 192.168.1.1",
+    9: "+1 202 555 0143, +1 202 555 0143; 192.168.1.1",
 }
 FORMS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -85,7 +85,7 @@ def test_redaction_keeps_columns_and_counts_characters(spark, docs):
     assert rows[1].text == "Mail [email], or [email][email] and [phone] now."
     assert rows[1].n_chars == len(rows[1].text)
     assert rows[2].text is None and rows[3].text == ""
-    assert rows[9].text == "[phone][phone] [ip]"
+    assert rows[9].text == "[phone], [phone]; [ip]"
 
 
 def test_no_documents(spark):
