@@ -178,3 +178,12 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The corpus ready for training: doc_id, n_tokens, ids, and text, as the ids decode to it."""
+    ranks = read_ranks(vocabulary_path())
+    decoded = decode(encode(docs, ranks), ranks)
+    return decoded.select(
+        "doc_id", F.floor(F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", F.decode("decoded", "UTF-8").alias("text")
+    )
