@@ -1,4 +1,4 @@
-"""Cleaning steps: headers, text cells, missing keys, repeated rows, numbers."""
+"""Cleaning steps: headers, text cells, missing keys, repeated rows."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from debtscope.functions.numbers import parse_number
 from debtscope.functions.text import WHITESPACE, strip_text
 
 
@@ -47,13 +46,3 @@ def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     """Remove whole-row repeats (not key repeats). Hashes every column, so a hot key cannot skew it."""
     return df.distinct()
-
-
-def coerce_numeric(df: DataFrame, column: str) -> DataFrame:
-    """Replace a text column by its number, NULL where the text is not a decimal number."""
-    return df.withColumn(column, parse_number(F.col(f"`{column}`")))
-
-
-def parse_year(df: DataFrame, column: str = "year") -> DataFrame:
-    """Read a year column as a whole number; text that is not one is an error (ANSI cast)."""
-    return df.withColumn(column, F.col(f"`{column}`").cast("long"))

@@ -4,8 +4,9 @@ The model is a damped log-linear trend: the growth rate is the least-squares slo
 on year over the training years, and the forecast moves the last value by a fraction
 (``damping``) of that growth per year ahead. Annual debt series move like random walks with
 drift, so the full trend over-shoots and the last value alone ignores the drift; a damped trend
-sits between them. Slopes come from sums (n, Σt, Σx, Σt², Σtx) in one aggregation, so no series
-is ever gathered in one place.
+sits between them. How much damping is right is tried out on the last year before the target, which
+is forecast from the years before it. Slopes come from sums (n, Σt, Σx, Σt², Σtx) in one aggregation,
+so no series is ever gathered in one place.
 """
 
 from __future__ import annotations
@@ -15,8 +16,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Share of the fitted growth rate carried into the forecast.
-DAMPING = 0.2
+# Shares of the fitted growth rate that may be carried into the forecast; 0 repeats the last value.
+DAMPINGS = (0.0, 0.1, 0.2, 0.3, 0.5, 0.75, 1.0)
+
+
+def choose_damping(points: DataFrame, series: Sequence[str], target_year: int, min_years: int = 5, **columns: str) -> float:
+    """The damping whose forecasts of the year before ``target_year`` have the smallest median relative error."""
+    errors = []
+    for damping in DAMPINGS:
+        tried = damped_log_trend_forecast(points, series, target_year - 1, min_years, damping, **columns)
+        errors.append(tried.select(F.lit(damping).alias("damping"), F.abs(F.col("predicted") / F.col("actual") - 1).alias("error")))
+    every = errors[0]
+    for other in errors[1:]:
+        every = every.union(other)
+    found = every.groupBy("damping").agg(F.percentile_approx("error", 0.5, 100_000).alias("error")).collect()
+    return min(found, key=lambda r: (r.error, r.damping)).damping if found else 0.0
 
 
 def damped_log_trend_forecast(
@@ -24,7 +38,7 @@ def damped_log_trend_forecast(
     series: Sequence[str],
     target_year: int,
     min_years: int = 5,
-    damping: float = DAMPING,
+    damping: float = 0.0,
     year: str = "year",
     value: str = "value",
 ) -> DataFrame:

@@ -1,10 +1,4 @@
-"""Exact per-group medians and robust outlier scores, without gathering a group in one task.
-
-Spark's exact ``median`` keeps every distinct value of a group in one aggregation buffer, so a
-group holding a large share of the rows would exhaust one task. Here a median is found by rank:
-a distributed prefix count (``prefix_scan``) numbers each group's rows in value order across
-many tasks, and the middle one or two rows are picked out.
-"""
+"""Robust outlier scores from exact medians of groups."""
 
 from __future__ import annotations
 
@@ -13,45 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from debtscope.operators.measures import prefix_scan
-
 # Scale that makes the median absolute deviation estimate a normal standard deviation.
 MAD_SCALE = 1.4826
 
 
-def group_median(df: DataFrame, groups: Sequence[str], x: str, out: str) -> DataFrame:
-    """Exact median of ``x`` per group (mean of the middle two for an even count).
+def robust_scores(df: DataFrame, groups: Sequence[str], x: str) -> DataFrame:
+    """Add ``score`` = |x − median| / (1.4826 × MAD) per group, NULL where the MAD is 0.
 
-    Returns one row per group: the group columns and ``out``. NULL ``x`` values are ignored.
-    ``df`` is read several times; pass a checkpointed DataFrame when it is costly to derive.
+    The medians are exact: Spark counts a group's distinct values in one task, so groups must be of
+    a size that does not grow with the data, such as the observations of one indicator and year.
     """
-    rows = df.select(*groups, x).where(F.col(x).isNotNull()).withColumn("__one", F.lit(1.0))
-    ranked = prefix_scan(rows, groups, [x], "__one", "__rank", checkpoint_input=False)
-    counts = rows.groupBy(*groups).agg(F.count(F.lit(1)).alias("__n"))
-    joined = ranked.join(counts, on=[ranked[g].eqNullSafe(counts[g]) for g in groups], how="inner").select(
-        *[ranked[g] for g in groups], ranked[x], "__rank", "__n"
-    )
-    lo = F.floor((F.col("__n") + 1) / 2)
-    hi = F.ceil((F.col("__n") + 1) / 2)
-    middle = joined.where((F.col("__rank") == lo) | (F.col("__rank") == hi))
-    return middle.groupBy(*groups).agg(F.avg(x).alias(out))
 
+    def with_median(rows: DataFrame, column: str, out: str) -> DataFrame:
+        medians = rows.groupBy(*groups).agg(F.median(column).alias(out))
+        same = [rows[g].eqNullSafe(medians[g]) for g in groups]
+        return rows.join(medians, on=same).select(rows["*"], medians[out])
 
-def robust_scores(df: DataFrame, groups: Sequence[str], x: str) -> DataFrame:
-    """Add ``__median``, ``__mad`` and ``score`` = |x − median| / (1.4826 × MAD) per group.
-
-    ``score`` is NULL where the MAD is 0. The per-group statistics table has one row per
-    group and is joined back by key. The rows with their deviations are checkpointed, since
-    both the second median and the scores read them.
-    """
-    med = group_median(df, groups, x, "__median")
-    with_med = df.join(med, on=[df[g].eqNullSafe(med[g]) for g in groups], how="inner").select(
-        df["*"], med["__median"]
-    )
-    dev = with_med.withColumn("__absdev", F.abs(F.col(x) - F.col("__median"))).checkpoint(eager=True)
-    mad = group_median(dev, groups, "__absdev", "__mad")
-    scored = dev.join(mad, on=[dev[g].eqNullSafe(mad[g]) for g in groups], how="inner").select(
-        dev["*"], mad["__mad"]
-    )
-    score = F.when(F.col("__mad") > 0, F.col("__absdev") / (F.lit(MAD_SCALE) * F.col("__mad")))
-    return scored.withColumn("score", score).drop("__absdev")
+    deviating = with_median(df, x, "__median").withColumn("__off", F.abs(F.col(x) - F.col("__median")))
+    scored = with_median(deviating, "__off", "__mad")
+    score = F.when(F.col("__mad") > 0, F.col("__off") / (F.lit(MAD_SCALE) * F.col("__mad")))
+    return scored.withColumn("score", score).drop("__median", "__off", "__mad")

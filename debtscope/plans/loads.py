@@ -112,13 +112,9 @@ def purge_orphan_facts(
     fact: DataFrame,
     countries: DataFrame,
     indicators: DataFrame,
-    staged: bool = False,
 ) -> DataFrame:
-    """Replace the stored fact table with the rows whose codes exist in both dimensions.
-
-    Pass ``staged=True`` when ``fact`` is read from the stored fact table itself.
-    """
-    return wh.replace(purge_orphans(fact, countries, indicators), FACT, staged=staged)
+    """Replace the stored fact table with the rows whose codes exist in both dimensions."""
+    return wh.replace(purge_orphans(fact, countries, indicators), FACT)
 
 
 def cascade_delete_countries(
@@ -126,18 +122,15 @@ def cascade_delete_countries(
     countries: DataFrame,
     fact: DataFrame,
     deleted,
-    staged: bool = False,
 ) -> DataFrame:
     """Delete economies from the stored dimension and, by cascade, their fact rows.
 
     ``deleted`` is a list of codes or a one-column DataFrame of codes. Returns the remaining
-    fact rows. Pass ``staged=True`` when the inputs are read from the stored tables themselves.
+    fact rows.
     """
-    if isinstance(deleted, DataFrame) and staged:
-        deleted = deleted.checkpoint(eager=True)
     kept_countries, kept_fact = cascade_delete(countries, fact, "country_code", deleted)
-    wh.replace(kept_countries, COUNTRIES, staged=staged)
-    return wh.replace(kept_fact, FACT, staged=staged)
+    wh.replace(kept_countries, COUNTRIES)
+    return wh.replace(kept_fact, FACT)
 
 
 # -- reference SQL (DuckDB) ---------------------------------------------------------------------

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from debtscope.operators.forecast import damped_log_trend_forecast
+from debtscope.operators.forecast import choose_damping, damped_log_trend_forecast
 from debtscope.operators.interpolate import fill_gaps
 from debtscope.operators.measures import grouped_sum, period_change, share, top_k_per_group
 from debtscope.operators.network import weighted_pagerank
@@ -131,8 +131,7 @@ def creditor_network_rank(fact: DataFrame, year: str = "2023") -> DataFrame:
 
     Edges run from debtor to creditor economy for ``year``'s positive observations whose
     counterpart is itself an economy code of the fact table (the world total and institutions
-    drop out); a pair's weight is the sum of its values. The network has at most one edge per
-    debtor and creditor pair, so it stays small however many observations feed it.
+    drop out); a pair's weight is the sum of its values.
     """
     economies = fact.select(F.col("country_code").alias("__eco")).where(F.col("__eco").isNotNull()).distinct()
     rows = fact.where((F.col("year") == year) & (F.col("value") > 0))
@@ -156,7 +155,9 @@ def series_value_forecast(cells: DataFrame, target_year: int = 2023, world: str
         "value",
         "value",
     )
-    return damped_log_trend_forecast(points, ["country_code", "series_code"], target_year)
+    series = ["country_code", "series_code"]
+    points = points.where(F.col("year") <= target_year).checkpoint(eager=True)  # several forecasts read them
+    return damped_log_trend_forecast(points, series, target_year, damping=choose_damping(points, series, target_year))
 
 
 # -- reference SQL (DuckDB) ---------------------------------------------------------------------

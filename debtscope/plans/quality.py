@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from debtscope.functions.numbers import is_number
 from debtscope.functions.text import sql_whitespace_literal, strip_text
-from debtscope.operators.reshape import EXTRACT_YEAR_HEADER, spread_rows, year_columns
+from debtscope.operators.reshape import EXTRACT_YEAR_HEADER, year_columns
 from debtscope.operators.robust import robust_scores
 from debtscope.plans.facts import CELL_KEY, CLEAN_WIDE_SQL, FACT_SQL
 
@@ -35,7 +35,7 @@ def missing_token_profile(wide: DataFrame, header_pattern: str = EXTRACT_YEAR_HE
             F.count_if(c.isNotNull() & numeric).alias(f"x_{year}"),
             F.count_if(c.isNotNull() & ~dotted & ~numeric).alias(f"o_{year}"),
         ]
-    counts = spread_rows(wide).agg(*aggs)
+    counts = wide.agg(*aggs)
     per_year = F.explode(
         F.array(
             *[
@@ -66,25 +66,27 @@ def wide_key_conflicts(cleaned_wide: DataFrame) -> DataFrame:
 
 
 def _name_conflicts(cleaned_wide: DataFrame, code: str, name: str) -> DataFrame:
-    pairs = cleaned_wide.select(code, name).distinct()
-
-    def side(kind: str, key: str, other: str) -> DataFrame:
-        return (
-            pairs.where(F.col(other).isNotNull())
-            .groupBy(F.col(key).alias("id"))
-            .agg(F.array_sort(F.collect_list(other)).alias("variants"))
-            .where(F.size("variants") > 1)
-            .select(F.lit(kind).alias("kind"), "id", "variants", F.size("variants").cast("long").alias("n_variants"))
+    sides = F.explode(
+        F.array(
+            F.struct(F.lit("code").alias("kind"), F.col(code).alias("id"), F.col(name).alias("other")),
+            F.struct(F.lit("name").alias("kind"), F.col(name).alias("id"), F.col(code).alias("other")),
         )
-
-    return side("code", code, name).unionByName(side("name", name, code))
+    )
+    pairs = cleaned_wide.where(F.col(code).isNotNull() & F.col(name).isNotNull()).select(code, name).distinct()
+    return (
+        pairs.select(sides.alias("side"))
+        .groupBy("side.kind", "side.id")
+        .agg(F.array_sort(F.collect_list("side.other")).alias("variants"))
+        .where(F.size("variants") > 1)
+        .select("kind", "id", "variants", F.size("variants").cast("long").alias("n_variants"))
+    )
 
 
 def country_name_conflicts(cleaned_wide: DataFrame) -> DataFrame:
     """Economy codes printed with several names, and names used for several codes.
 
     Pairs are deduplicated first, so each group's variant list holds distinct names only and a
-    code repeated on many rows does not grow it.
+    code repeated on many rows does not grow it. A missing name is no name, and gives no row.
     """
     return _name_conflicts(cleaned_wide, "country_code", "country_name")
 
@@ -132,17 +134,9 @@ def value_outliers(fact: DataFrame, threshold: float = 3.5) -> DataFrame:
 
     Per (indicator code, year), over positive values: x = log10(value), score =
     |x − median(x)| / (1.4826 × MAD). A row is an outlier when MAD > 0 and score > ``threshold``.
-    Medians are exact and computed without gathering a group in one task.
     """
-    # The positive rows feed several passes (ranks, medians, deviations); checkpointing them
-    # once keeps those passes from re-deriving the fact table.
-    positive = (
-        fact.where(F.col("value") > 0)
-        .select(
-            "country_code", "counterpart_area_code", "series_code", "year", "value",
-            F.log10("value").alias("__x"),
-        )
-        .checkpoint(eager=True)
+    positive = fact.where(F.col("value") > 0).select(
+        "country_code", "counterpart_area_code", "series_code", "year", "value", F.log10("value").alias("__x")
     )
     scored = robust_scores(positive, ["series_code", "year"], "__x")
     return scored.where(F.col("score") > threshold).select(
@@ -173,12 +167,12 @@ FROM clean_wide GROUP BY ALL HAVING count(*) > 1
 
 def _conflicts_sql(code: str, name: str) -> str:
     return WITH_CLEAN + f"""
-, pairs AS (SELECT DISTINCT {code} AS c, {name} AS n FROM clean_wide)
+, pairs AS (SELECT DISTINCT {code} AS c, {name} AS n FROM clean_wide WHERE {code} IS NOT NULL AND {name} IS NOT NULL)
 SELECT 'code' AS kind, c AS id, list_sort(list(n)) AS variants, count(*)::BIGINT AS n_variants
-FROM pairs WHERE n IS NOT NULL GROUP BY c HAVING count(*) > 1
+FROM pairs GROUP BY c HAVING count(*) > 1
 UNION ALL
 SELECT 'name', n, list_sort(list(c)), count(*)::BIGINT
-FROM pairs WHERE c IS NOT NULL GROUP BY n HAVING count(*) > 1
+FROM pairs GROUP BY n HAVING count(*) > 1
 """
 
 

@@ -2,8 +2,7 @@
 
 A ``Warehouse`` is a folder of Parquet tables, one sub-folder per table, under a root that
 every executor can reach (HDFS, object storage, or a local folder in tests). Writing a table
-replaces it whole: Spark's file committer publishes the new files only when the job succeeds,
-so a rerun after a stop leaves exactly the rows of one clean run.
+replaces it whole, so a rerun after a stop leaves exactly the rows of one clean run.
 
 Jobs that take only a session and a data folder place their warehouse under the session's
 ``spark.sql.warehouse.dir`` and their streaming checkpoints under ``spark.checkpoint.dir``,
@@ -14,9 +13,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# How the folders of a table's versions begin.
+VERSION = "version-"
+
 
 def _join(root: str, *parts: str) -> str:
     if "://" in root:
@@ -53,7 +57,14 @@ def checkpoint_root(spark: SparkSession, data_dir: str) -> str:
 
 
 class Warehouse:
-    """A folder of Parquet tables that are replaced whole on each write."""
+    """A folder of Parquet tables that are replaced whole on each write.
+
+    Each write goes to a folder of its own, whose name sorts after those of earlier writes. Spark
+    marks it once all files are there, and readers open the latest marked version. So a table can be
+    read while it is replaced, even by the job that reads it, a write that stops half way changes
+    nothing, and writers never touch each other's files. Earlier versions stay on disk for those who
+    still read them; remove them as retention allows.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -62,28 +73,35 @@ class Warehouse:
     def path(self, name: str) -> str:
         return _join(self.root, name)
 
-    def replace(
-        self,
-        df: DataFrame,
-        name: str,
-        partition_by: list[str] | None = None,
-        staged: bool = False,
-    ) -> DataFrame:
-        """Write ``df`` as table ``name``, replacing any earlier version, and return the stored rows.
-
-        ``staged`` first checkpoints ``df`` to the shared checkpoint folder, which is needed when
-        ``df`` reads the very table it replaces (Spark refuses to overwrite a path it reads).
-        """
-        if staged:
-            df = df.checkpoint(eager=True)
-        writer = df.write.mode("overwrite")
+    def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` as the new version of table ``name`` and return the stored rows."""
+        version = _join(self.path(name), f"{VERSION}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        return self.read(name)
+        writer.parquet(version)
+        return self.spark.read.parquet(version)
+
+    def latest(self, name: str) -> str | None:
+        """The folder of the latest complete version, or None if the table has none."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not files.exists(folder):
+            return None
+        complete = [
+            str(entry.getPath())
+            for entry in files.listStatus(folder)
+            if entry.getPath().getName().startswith(VERSION)
+            and files.exists(self.spark._jvm.org.apache.hadoop.fs.Path(entry.getPath(), "_SUCCESS"))
+        ]
+        return max(complete, default=None)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The rows of the latest complete version."""
+        version = self.latest(name)
+        if version is None:
+            raise FileNotFoundError(f"no complete version of table {name} under {self.root}")
+        return self.spark.read.parquet(version)
 
     def scan(self, name: str, columns: list[str] | None = None, predicate=None) -> DataFrame:
         """Read table ``name`` with only ``columns`` and the rows matching ``predicate``.
