@@ -16,9 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-# Offsets tables for running totals are broadcast only up to this many rows.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def _c(name: str | Column) -> Column:
     return F.col(f"`{name}`") if isinstance(name, str) else name
@@ -140,19 +137,18 @@ def prefix_scan(
     op: str = "sum",
     exclusive: bool = False,
     num_partitions: int | None = None,
-    checkpoint_input: bool = True,
 ) -> DataFrame:
     """Running sum or maximum of ``value`` within each group in ascending ``order``.
 
     Rows equal in every order key are taken one by one, in an arbitrary but repeatable order.
     ``exclusive`` scans the rows strictly before each row (NULL for a group's first row).
-    ``groups`` may be empty for one scan over all rows. ``value`` must not be NULL. Pass
-    ``checkpoint_input=False`` when ``df`` is already cheap to read (for example checkpointed).
+    ``groups`` may be empty for one scan over all rows. ``value`` must not be NULL.
 
     A distributed prefix scan, safe when one group holds a large share of all rows:
 
-    1. checkpoint the input, range-partition it on (groups, order, row hash) so every task
-       gets an even, contiguous slice of the global order, and checkpoint the slices;
+    1. checkpoint the input with a number for each row, range-partition it on (groups, order, row
+       hash, number) so every task gets an even, contiguous slice of the global order even if
+       many rows are identical, and checkpoint the slices;
     2. each task scans within its slice (Arrow batches);
     3. per (slice, group) aggregates, a small table of at most slices + groups rows, give each
        slice's carry-in: the sum or maximum of the group's earlier slices;
@@ -164,7 +160,7 @@ def prefix_scan(
         raise ValueError("op must be 'sum' or 'max'")
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tie, part, local = "__tie", "__part", "__local"
+    tie, number, part, local = "__tie", "__number", "__part", "__local"
     base_cols = df.columns
     grp = list(groups)
     if not grp:
@@ -173,12 +169,11 @@ def prefix_scan(
     # Range partitioning samples its input in a separate pass; checkpointing the (narrow) input
     # first keeps that pass from re-deriving it.
     keyed = df.withColumn(tie, F.xxhash64(*[_c(c) for c in base_cols]))
-    if checkpoint_input:
-        keyed = keyed.checkpoint(eager=True)
+    keyed = keyed.withColumn(number, F.monotonically_increasing_id()).checkpoint(eager=True)
     sort_keys = (
         [_c(g).asc_nulls_last() for g in grp]
         + [_c(o).asc_nulls_last() for o in order]
-        + [F.col(tie).asc()]
+        + [F.col(tie).asc(), F.col(number).asc()]
     )
     ranged = keyed.repartitionByRange(n, *sort_keys).sortWithinPartitions(*sort_keys)
     ranged = ranged.withColumn(part, F.spark_partition_id()).checkpoint(eager=True)
@@ -194,9 +189,6 @@ def prefix_scan(
         *[_c(g).alias(f"__og{i}") for i, g in enumerate(grp)],
         agg("__slice").over(w).alias("__carry"),
     )
-    # At most one row per slice boundary and group: broadcast only when its measured size allows.
-    if carry_in.count() <= BROADCAST_ROW_LIMIT:
-        carry_in = F.broadcast(carry_in)
     cond = F.col(part) == F.col("__opart")
     for i, g in enumerate(grp):
         cond = cond & _c(g).eqNullSafe(F.col(f"__og{i}"))

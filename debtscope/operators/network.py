@@ -1,153 +1,50 @@
-"""Weighted link analysis (PageRank) over an edge table.
+"""Weighted link analysis (PageRank) over an edge table, as iterated DataFrame joins.
 
-The edge table is built by Spark from the observations (one row per linked pair, however many
-observations feed it). When its measured size is within ``LOCAL_SOLVE_EDGE_LIMIT`` the ranks are
-solved to convergence in a single Arrow task, which avoids one Spark job per iteration; larger
-networks are solved by ``iterate_pagerank`` as iterated DataFrame joins.
-
-Each iteration joins the current ranks to the normalised edges and sums the contributions per
-target node; the rank mass of nodes without out-edges is spread evenly. Every few iterations the
-ranks are checkpointed to the shared checkpoint folder, which keeps the plan short and lets a
-lost executor recompute only the last few steps.
+The rank equation r(v) = (1-d)/N + d·(Σ_{u→v} r(u)·w(u,v)/W(u) + Σ_{u without out-edges} r(u)/N) gives
+every node the same share of all that does not flow along edges. So ranks are proportional to the
+solution of x(v) = 1 + d·Σ_{u→v} x(u)·w(u,v)/W(u), which needs nothing but each node's neighbours:
+an iteration is one join and one aggregation, and only the last step adds up all nodes.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rank vectors up to this many nodes are broadcast to the edge join.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
-def iterate_pagerank(
+def weighted_pagerank(
     edges: DataFrame,
     src: str = "src",
     dst: str = "dst",
     weight: str = "weight",
     damping: float = 0.85,
-    tol: float = 1e-12,
+    tol: float = 1e-11,
     max_iter: int = 300,
-    check_every: int = 10,
+    check_every: int = 12,
 ) -> DataFrame:
-    """Ranks r with r(v) = (1-d)/N + d·(Σ_{u→v} r(u)·w(u,v)/W(u) + Σ_{u dangling} r(u)/N).
+    """PageRank of every node of ``edges``: (node, rank), ranks summing to 1.
 
-    ``edges`` may repeat a pair (weights add). Nodes are every ``src`` and ``dst``. Iterates
-    until the L1 change over ``check_every`` iterations (one job) is below ``tol``.
-    Returns (node, rank); ranks sum to 1.
+    ``edges`` may repeat a pair (weights add). Iterates until what further iterations could add is
+    below ``tol`` of the total. Every ``check_every`` iterations, which run as one job, the values
+    are checkpointed to the shared checkpoint folder; that keeps the plan short and lets a lost
+    executor recompute only the last few steps.
     """
-    pairs = edges.groupBy(F.col(src).alias("__s"), F.col(dst).alias("__d")).agg(F.sum(weight).alias("__w"))
-    out_weight = pairs.groupBy("__s").agg(F.sum("__w").alias("__out"))
-    trans = (
-        pairs.join(out_weight, "__s")
-        .select("__s", "__d", (F.col("__w") / F.col("__out")).alias("__p"))
-        .checkpoint(eager=True)
-    )
-    nodes = (
-        pairs.select(F.col("__s").alias("node"))
-        .union(pairs.select(F.col("__d").alias("node")))
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    n = nodes.count()
-    if n == 0:
-        return nodes.withColumn("rank", F.lit(None).cast("double"))
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
-    base = (1.0 - damping) / n
-    # The rank vector has one row per node; it is broadcast when the node count allows.
-    small = n <= BROADCAST_ROW_LIMIT
-
-    def hint(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
-    previous = ranks
-    everything = Window.partitionBy()
+    pairs = edges.groupBy(F.col(src).alias("src"), F.col(dst).alias("dst")).agg(F.sum(weight).alias("w"))
+    out = pairs.groupBy("src").agg(F.sum("w").alias("out"))
+    flows = pairs.join(out, "src").select("src", "dst", (F.lit(damping) * F.col("w") / F.col("out")).alias("share"))
+    flows = flows.checkpoint(eager=True)
+    nodes = flows.select(F.explode(F.array("src", "dst")).alias("node")).distinct().checkpoint(eager=True)
+    # Each node receives 1 from itself and its share of what its neighbours have.
+    own = nodes.select(F.col("node").alias("dst"), F.lit(1.0).alias("part"))
+    values = nodes.withColumn("x", F.lit(1.0))
+    total = None
     for step in range(1, max_iter + 1):
-        contrib = (
-            trans.join(hint(ranks), trans["__s"] == ranks["node"])
-            .groupBy("__d")
-            .agg(F.sum(F.col("rank") * F.col("__p")).alias("__c"))
-        )
-        # Ranks sum to 1, so the mass of nodes without out-edges is 1 minus what flowed along
-        # edges; computing it from the contributions keeps one reference to the previous ranks,
-        # and several iterations can share one job.
-        flowed = contrib.select(F.sum("__c").over(everything).alias("__flowed"), "__d", "__c")
-        spread = (F.lit(1.0) - F.col("__flowed")) / F.lit(n)
-        joined = nodes.join(hint(flowed), nodes["node"] == flowed["__d"], "left")
-        total_flow = F.max("__flowed").over(everything)
-        ranks = joined.select(
-            "node",
-            (
-                F.lit(base)
-                + F.lit(damping) * (F.coalesce(F.col("__c"), F.lit(0.0)) + F.coalesce((F.lit(1.0) - total_flow) / F.lit(n), F.lit(1.0 / n)))
-            ).alias("rank"),
-        )
+        received = flows.join(values, flows["src"] == values["node"]).select("dst", (F.col("x") * F.col("share")).alias("part"))
+        values = received.union(own).groupBy(F.col("dst").alias("node")).agg(F.sum("part").alias("x"))
         if step % check_every == 0 or step == max_iter:
-            ranks = ranks.checkpoint(eager=True)
-            change = (
-                ranks.join(hint(previous.withColumnRenamed("rank", "__old")), "node")
-                .agg(F.sum(F.abs(F.col("rank") - F.col("__old"))))
-                .first()[0]
-            )
-            if change is not None and change < tol:
+            values = values.checkpoint(eager=True)
+            before, total = total, values.agg(F.sum("x")).first()[0]
+            # Values only grow, and by a factor of ``damping`` less each time.
+            if total is None or (before is not None and total - before <= tol * total):
                 break
-            previous = ranks
-    return ranks
-
-
-# Networks with at most this many edges are solved in one task.
-LOCAL_SOLVE_EDGE_LIMIT = 2_000_000
-
-
-def _solve_in_task(damping: float, tol: float, max_iter: int):
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        nodes = pd.Index(pd.unique(pd.concat([pdf["src"], pdf["dst"]], ignore_index=True)))
-        n = len(nodes)
-        if n == 0:
-            return pd.DataFrame({"node": pd.Series(dtype=object), "rank": pd.Series(dtype="float64")})
-        s = nodes.get_indexer(pdf["src"])
-        d = nodes.get_indexer(pdf["dst"])
-        w = pdf["weight"].to_numpy(dtype="float64")
-        out = np.bincount(s, weights=w, minlength=n)
-        p = w / out[s]
-        dangling = out == 0
-        r = np.full(n, 1.0 / n)
-        for _ in range(max_iter):
-            flow = np.bincount(d, weights=r[s] * p, minlength=n)
-            new = (1.0 - damping) / n + damping * (flow + r[dangling].sum() / n)
-            change = np.abs(new - r).sum()
-            r = new
-            if change < tol:
-                break
-        return pd.DataFrame({"node": nodes.to_numpy(dtype=object), "rank": r})
-
-    return solve
-
-
-def weighted_pagerank(
-    edges: DataFrame,
-    src: str = "src",
-    dst: str = "dst",
-    weight: str = "weight",
-    damping: float = 0.85,
-    tol: float = 1e-12,
-    max_iter: int = 1000,
-) -> DataFrame:
-    """PageRank of every node of ``edges`` (see ``iterate_pagerank`` for the equation).
-
-    Pairs are aggregated first and checkpointed; a network within ``LOCAL_SOLVE_EDGE_LIMIT``
-    edges is solved in one task, a larger one by iterated DataFrame joins.
-    """
-    pairs = (
-        edges.groupBy(F.col(src).alias("src"), F.col(dst).alias("dst"))
-        .agg(F.sum(weight).alias("weight"))
-        .checkpoint(eager=True)
-    )
-    if pairs.count() > LOCAL_SOLVE_EDGE_LIMIT:
-        return iterate_pagerank(pairs, damping=damping, tol=tol, max_iter=max_iter)
-    node_type = pairs.schema["src"].dataType.simpleString()
-    # The closure holds only numpy and pandas, so executors need not import this package.
-    solve = _solve_in_task(damping, tol, max_iter)
-    return pairs.groupBy(F.lit(0).alias("__net")).applyInPandas(solve, f"node {node_type}, rank double")
+    return values.select("node", (F.col("x") / F.lit(total)).alias("rank"))

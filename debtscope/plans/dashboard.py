@@ -113,8 +113,7 @@ def filter_selection(pos: DataFrame, countries, indicators) -> DataFrame:
 
     ``countries`` and ``indicators`` are each a list of names (an empty list selects nothing),
     a Column predicate, or a DataFrame with the name column (for example
-    ``default_indicators``). A DataFrame is applied as a semi join; it is broadcast because a
-    selection is a handful of names.
+    ``default_indicators``), which is applied as a semi join.
     """
     sel = pos
     for column, chosen in (("country_name", countries), ("series_name", indicators)):
@@ -123,7 +122,7 @@ def filter_selection(pos: DataFrame, countries, indicators) -> DataFrame:
             sel = sel.where(predicate)
         if names is not None:
             keys = names.select(F.col(column).alias("__name")).distinct()
-            sel = sel.join(F.broadcast(keys), sel[column] == keys["__name"], "left_semi")
+            sel = sel.join(keys, sel[column] == keys["__name"], "left_semi")
     return sel.select(*SELECTION_COLUMNS)
 
 

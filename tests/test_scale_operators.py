@@ -1,5 +1,5 @@
 """Operators built for skew, checked against brute force on rows built here: a distributed
-prefix scan with one group holding most rows, exact group medians, weighted PageRank."""
+prefix scan with one group holding most rows, robust scores, weighted PageRank."""
 
 from __future__ import annotations
 
@@ -8,8 +8,8 @@ import pandas as pd
 import pytest
 
 from debtscope.operators.measures import prefix_scan
-from debtscope.operators.network import iterate_pagerank, weighted_pagerank
-from debtscope.operators.robust import group_median
+from debtscope.operators.network import weighted_pagerank
+from debtscope.operators.robust import robust_scores
 
 
 @pytest.fixture(scope="module")
@@ -54,12 +54,19 @@ def test_prefix_scan_does_not_depend_on_partitioning(spark, skewed):
     assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
 
 
-def test_group_median_matches_numpy(spark, skewed):
+def test_robust_scores_match_numpy(spark, skewed):
     df, pdf = skewed
-    got = {r["g"]: r["m"] for r in group_median(df, ["g"], "v", "m").collect()}
+    got = {(r["g"], r["v"]): r["score"] for r in robust_scores(df, ["g"], "v").collect()}
     for g, sub in pdf.groupby(pdf["g"].fillna("<null>")):
-        key = None if g == "<null>" else g
-        assert got[key] == pytest.approx(float(np.median(sub["v"])))
+        off = (sub["v"] - sub["v"].median()).abs()
+        for v, score in zip(sub["v"], off / (1.4826 * off.median())):
+            assert got[(None if g == "<null>" else g, v)] == pytest.approx(score)
+
+
+def test_identical_rows_are_numbered_one_by_one(spark):
+    same = spark.range(2_000).selectExpr("'a' AS g", "1.0 AS v")
+    got = sorted(r["n"] for r in prefix_scan(same, ["g"], ["v"], "v", "n", num_partitions=5).collect())
+    assert got == [float(i) for i in range(1, 2_001)]
 
 
 def _numpy_pagerank(edges, d=0.85):
@@ -83,9 +90,9 @@ def test_pagerank_matches_dense_solution(spark):
              ("D", "E", 1.0), ("A", "B", 1.0)]
     df = spark.createDataFrame(edges, "src string, dst string, weight double")
     expected = _numpy_pagerank(edges)
-    for result in (weighted_pagerank(df), iterate_pagerank(df, tol=1e-13)):
-        got = {r["node"]: r["rank"] for r in result.collect()}
-        assert set(got) == set(expected)
-        assert sum(got.values()) == pytest.approx(1.0)
-        for k, v in expected.items():
-            assert got[k] == pytest.approx(v, rel=1e-8)
+    got = {r["node"]: r["rank"] for r in weighted_pagerank(df).collect()}
+    assert set(got) == set(expected)
+    assert sum(got.values()) == pytest.approx(1.0)
+    for k, v in expected.items():
+        assert got[k] == pytest.approx(v, rel=1e-8)
+    assert weighted_pagerank(df.limit(0)).collect() == []
