@@ -383,6 +383,17 @@ def revision_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_revisions.revision_state(spark, changes)
 
 
+def revision_state_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the revision state up to date, merge its changes into one row per cell, and return
+    those rows; a deleted cell keeps its row, so that an older event cannot revive it."""
+    revision_stream_upsert(spark, data_dir)
+    changes = warehouse(spark, data_dir).path("revision_state_changes")
+    stream_revisions.compact_revision_state(spark, changes)
+    return stream_revisions.revision_winners(spark, changes).select(
+        *revisions.CELL, "op", "value", "released_at", "revision_id"
+    )
+
+
 def load_long_fact_incremental(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Load every wide extract file in ``extract_dir`` not loaded before into the incremental
     long fact table, and return that table (with ``source_file``)."""

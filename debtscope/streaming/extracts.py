@@ -2,8 +2,8 @@
 
 The streaming file source records every file it has handed out in its checkpoint, so a file
 is never read twice, and the Parquet sink commits each micro-batch atomically through its
-metadata log, so readers never see a half-loaded file. With one file per micro-batch, a stop at
-any point and a restart end with exactly the rows of one uninterrupted run.
+metadata log, so readers never see a half-loaded file. A stop at any point and a restart end with
+exactly the rows of one uninterrupted run.
 """
 
 from __future__ import annotations
@@ -22,11 +22,14 @@ def load_extracts(
     fact_path: str,
     checkpoint: str,
     schema: StructType | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ):
-    """Start the load; returns the streaming query. ``schema`` defaults to the extracts' own."""
-    schema = schema or spark.read.parquet(extract_dir).schema
+    """Start the load; returns the streaming query.
+
+    ``schema`` defaults to the columns of all extracts together, since later ones may add years.
+    """
+    schema = schema or spark.read.option("mergeSchema", True).parquet(extract_dir).schema
     stream = read_parquet_stream(spark, extract_dir, schema, files_per_batch)
     tagged = stream.withColumn("source_file", F.col("_metadata.file_name"))
     fact = long_fact(tagged)

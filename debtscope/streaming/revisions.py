@@ -1,8 +1,13 @@
 """The revision feed as a stream.
 
 ``ingest_revision_feed`` stores every valid event once, with normalised codes, and sends invalid
-events to quarantine. ``upsert_revision_state`` keeps the winning event of every cell in
-Spark's state store and records each change; ``revision_state`` reads the current cell table.
+events to quarantine. ``upsert_revision_state`` keeps a table of every cell's winning event current;
+``revision_state`` reads it.
+
+The cell table is a snapshot with one row per cell, and the changes of the few batches since. Every
+``COMPACT_EVERY`` batches, and whenever ``compact_revision_state`` is called, the two become the next
+snapshot. A snapshot counts once it is complete, and names the last batch it covers, so readers see
+the same state before, during and after.
 
 Exactly-once, whatever order files are picked up in:
 
@@ -18,7 +23,6 @@ Exactly-once, whatever order files are picked up in:
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -31,7 +35,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from debtscope.plans.revisions import CELL, normalise_events, quarantine, valid_events
+from debtscope.plans.revisions import CELL, cell_winners, latest_state, normalise_events, quarantine, valid_events
 from debtscope.streaming.sources import FEED_SCHEMA, read_parquet_stream
 
 # Stored valid events and cell-state changes.
@@ -62,6 +66,9 @@ CHANGE_SCHEMA = StructType(
     ]
 )
 
+# Batches of changes after which the cell table is written anew.
+COMPACT_EVERY = 10
+
 
 def _events(spark: SparkSession, feed_path: str, max_files_per_trigger: int | None) -> DataFrame:
     return normalise_events(read_parquet_stream(spark, feed_path, FEED_SCHEMA, max_files_per_trigger))
@@ -97,17 +104,27 @@ def ingest_revision_feed(
     return writer.start()
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The batches written under ``path``; an empty table when no batch has been written yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], StructType(schema.fields + [StructField("batch_id", IntegerType())]))
+def _complete(spark: SparkSession, path: str, kind: str) -> dict[int, str]:
+    """The folders ``kind``=NUMBER under ``path`` that hold a finished write, by number."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return {}
+    found = {}
+    for entry in files.listStatus(folder):
+        name, _, number = entry.getPath().getName().partition("=")
+        if name == kind and files.exists(spark._jvm.org.apache.hadoop.fs.Path(entry.getPath(), "_SUCCESS")):
+            found[int(number)] = str(entry.getPath())
+    return found
+
+
+def _read_all(spark: SparkSession, folders: list[str], schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType = EVENT_SCHEMA) -> DataFrame:
-    """Rows written batch by batch, without the batch id."""
-    return _read_or_empty(spark, path, schema).drop("batch_id")
+    """Rows written batch by batch; none before the first batch."""
+    return _read_all(spark, list(_complete(spark, path, "batch_id").values()), schema)
 
 
 def upsert_revision_state(
@@ -124,7 +141,7 @@ def upsert_revision_state(
     The state is a streaming aggregation keyed by cell that keeps each cell's winning event
     (``max_by`` over release time and id) in the state store. In update mode every micro-batch
     emits the cells whose winner changed, with the new winner, deletions included; those
-    change rows are stored per batch id.
+    change rows are stored per batch id, and merged into the snapshot every few batches.
     """
     normed = _events(spark, feed_path, max_files_per_trigger)
     valid = valid_events(normed)
@@ -135,6 +152,8 @@ def upsert_revision_state(
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, changes_path, batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            compact_revision_state(spark, changes_path)
 
     def write_quarantine(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch.select("revision_id", "received_at", "reason"), quarantine_path, batch_id)
@@ -155,11 +174,30 @@ def upsert_revision_state(
     return state.start(), rejects.start()
 
 
+def revision_winners(spark: SparkSession, changes_path: str) -> DataFrame:
+    """The winning event of every cell so far, deletions included: the snapshot and what came after it.
+
+    A cell's winner is the latest by release time and id, so it does not matter which changes a
+    snapshot already covers.
+    """
+    snapshots = _complete(spark, changes_path, "up_to")
+    last = max(snapshots, default=-1)
+    later = [path for batch, path in _complete(spark, changes_path, "batch_id").items() if batch > last]
+    if not later and snapshots:
+        return _read_all(spark, [snapshots[last]], CHANGE_SCHEMA)
+    rows = _read_all(spark, [*later, *([snapshots[last]] if snapshots else [])], CHANGE_SCHEMA)
+    return cell_winners(rows).select(*CHANGE_SCHEMA.names)
+
+
+def compact_revision_state(spark: SparkSession, changes_path: str) -> None:
+    """Write the current winners as the next snapshot, unless no batch has come since the last one."""
+    batches, snapshots = _complete(spark, changes_path, "batch_id"), _complete(spark, changes_path, "up_to")
+    last = max(batches, default=-1)
+    if last > max(snapshots, default=-1):
+        # A snapshot that was cut short is written anew.
+        revision_winners(spark, changes_path).write.mode("overwrite").parquet(f"{changes_path.rstrip('/')}/up_to={last}")
+
+
 def revision_state(spark: SparkSession, changes_path: str) -> DataFrame:
-    """The current cell table: per cell, the winner recorded by the latest batch, unless it is
-    a deletion."""
-    changes = _read_or_empty(spark, changes_path, CHANGE_SCHEMA)
-    latest = changes.groupBy(*CELL).agg(
-        F.max_by(F.struct("value", "op", "released_at", "revision_id"), F.col("batch_id")).alias("w")
-    )
-    return latest.where(F.col("w.op") == "U").select(*CELL, "w.value", "w.released_at", "w.revision_id")
+    """The current cell table: each cell's winner, unless it is a deletion."""
+    return latest_state(revision_winners(spark, changes_path))

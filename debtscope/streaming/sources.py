@@ -34,6 +34,10 @@ FEED_SCHEMA = StructType(
 )
 
 
+# Older than any file: a hundred years.
+REMEMBER_FILES = "36500d"
+
+
 def stream_path(path: str) -> str:
     """A path the streaming file source accepts: folders as they are; a single file as a glob
     that matches only it (the source watches folders, not files)."""
@@ -49,8 +53,12 @@ def read_parquet_stream(
     schema: StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Parquet files under ``path`` as a stream, each file read once, in arrival order."""
-    reader = spark.readStream.schema(schema)
+    """Parquet files under ``path`` as a stream, each file read once, whatever its date.
+
+    The source remembers every file it has read, by name; by default it would forget files that are
+    a week older than the newest, and pass over new files with such a date.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", REMEMBER_FILES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_path(path))

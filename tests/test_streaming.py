@@ -93,3 +93,70 @@ def test_extract_files_load_once(spark):
     part = sorted(f for f in os.listdir(incoming) if f.endswith(".parquet"))[0]
     shutil.copy(os.path.join(incoming, part), os.path.join(incoming, "late-" + part))
     assert run().count() == len(expected) + long_fact(spark.read.parquet(os.path.join(incoming, part))).count()
+
+
+def _load(spark, scratch: str):
+    fact = os.path.join(scratch, "fact")
+    extracts.load_extracts(spark, os.path.join(scratch, "incoming"), fact, os.path.join(scratch, "cp")).awaitTermination()
+    return extracts.loaded_fact(spark, fact)
+
+
+def _dated(folder: str, name: str, days_ago: int) -> None:
+    when = time.time() - days_ago * 86_400
+    os.utime(os.path.join(folder, name), (when, when))
+
+
+def test_extract_files_load_once_whatever_their_dates_and_years(spark):
+    scratch = tempfile.mkdtemp(prefix="extracts-")
+    incoming, staged = os.path.join(scratch, "incoming"), os.path.join(scratch, "staged")
+    os.mkdir(incoming)
+    wide = read_table(spark, data_dir("odd"), "debt_wide").limit(300)
+    wide.withColumn("yr_2030", F.lit("1.5")).repartition(3).write.parquet(staged)
+    wide.coalesce(1).write.mode("append").parquet(staged)
+    parts = sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))
+
+    def deliver(part: str, days_ago: int) -> int:
+        shutil.copy(os.path.join(staged, part), os.path.join(incoming, part))
+        _dated(incoming, part, days_ago)
+        return long_fact(spark.read.parquet(os.path.join(staged, part))).count()
+
+    plain = next(p for p in parts if "yr_2030" not in spark.read.parquet(os.path.join(staged, p)).columns)
+    later = [p for p in parts if p != plain]
+    expected = deliver(plain, 0)
+    assert _load(spark, scratch).count() == expected
+    expected += deliver(later[0], 30)  # new, but dated a month back, and with a new year
+    assert _load(spark, scratch).count() == expected
+    assert _load(spark, scratch).where("year = '2030'").count() > 0
+    _dated(incoming, later[0], 0)  # offered again with a new date
+    expected += deliver(later[1], 60)
+    assert _load(spark, scratch).count() == expected
+
+
+def test_revision_streams_read_old_dated_files(spark):
+    scratch = tempfile.mkdtemp(prefix="feed-")
+    feed_dir = os.path.join(scratch, "feed")
+    _feed_files_newest_first(spark, feed_dir)
+    for days, name in enumerate(sorted(f for f in os.listdir(feed_dir) if f.endswith(".parquet"))):
+        _dated(feed_dir, name, 40 * days)
+    paths = [os.path.join(scratch, n) for n in ("events", "rejects", "cp")]
+    revisions.ingest_revision_feed(spark, feed_dir, *paths, max_files_per_trigger=1).awaitTermination()
+    stored = revisions.read_batches(spark, paths[0]).select("revision_id").collect()
+    assert_same_rows(stored, jobs.revision_feed_ingest(spark, data_dir("odd")).select("revision_id").collect())
+
+
+def test_compaction_changes_no_state(spark, monkeypatch):
+    monkeypatch.setattr(revisions, "COMPACT_EVERY", 2)
+    scratch = tempfile.mkdtemp(prefix="feed-")
+    feed_dir, changes = os.path.join(scratch, "feed"), os.path.join(scratch, "changes")
+    _feed_files_newest_first(spark, feed_dir)
+    for query in revisions.upsert_revision_state(
+        spark, feed_dir, changes, os.path.join(scratch, "rejects"), os.path.join(scratch, "cp"), max_files_per_trigger=1
+    ):
+        query.awaitTermination()
+    assert [n for n in os.listdir(changes) if n.startswith("up_to=")] == ["up_to=1"]
+    before = revisions.revision_winners(spark, changes).collect()
+    for _ in range(2):
+        revisions.compact_revision_state(spark, changes)
+        assert_same_rows(revisions.revision_winners(spark, changes).collect(), before)
+    assert len({tuple(r)[:4] for r in before}) == len(before)
+    assert_same_rows(revisions.revision_state(spark, changes).collect(), jobs.revision_latest_state(spark, data_dir("odd")).collect())
