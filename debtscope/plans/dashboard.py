@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from debtscope.functions.labels import dollar_label
+from debtscope.functions.labels import amount_label, dollar_label, percent_label
 from debtscope.operators.measures import grouped_sum, period_change, prefix_scan
 from debtscope.plans.facts import FACT_SQL
 from debtscope.sources.csv import export_csv
@@ -195,6 +195,15 @@ def detail_rows(sel: DataFrame) -> DataFrame:
     return sel.select(*SELECTION_COLUMNS).orderBy(F.col("year").desc(), F.col("country_name").asc())
 
 
+def composition_labels(sel: DataFrame) -> DataFrame:
+    """The composition with the texts that its chart shows for each amount and share."""
+    return composition_shares(sel).select(
+        "level", "country_name", "series_name", "value",
+        amount_label("value").alias("value_label"),
+        percent_label("share_of_parent").alias("share_label"),
+    )
+
+
 def dashboard_export(sel: DataFrame, path: str) -> DataFrame:
     """Write the selection as UTF-8 CSV with display headers, and return the files parsed back."""
     export_csv(sel.select(*SELECTION_COLUMNS), path, EXPORT_HEADERS)

@@ -9,6 +9,8 @@ session's warehouse (``spark.sql.warehouse.dir``) and keep streaming checkpoints
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,6 +122,7 @@ trend_series = _on_selection(dashboard.trend_series)
 indicator_breakdown = _on_selection(dashboard.indicator_breakdown)
 yoy_growth = _on_selection(dashboard.yoy_growth)
 composition_shares = _on_selection(dashboard.composition_shares)
+composition_labels = _on_selection(dashboard.composition_labels)
 detail_rows = _on_selection(dashboard.detail_rows)
 
 
@@ -170,6 +173,39 @@ def load_long_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.store_long_fact(warehouse(spark, data_dir), read_table(spark, data_dir, "debt_wide"))
 
 
+def _files(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    return read_table(spark, data_dir, "csv_files").where(F.col("kind") == kind)
+
+
+def csv_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the wide extract delivered as CSV files into the long fact table."""
+    return loads.store_fact(warehouse(spark, data_dir), loads.csv_long_fact(_files(spark, data_dir, "data")))
+
+
+def metadata_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the metadata delivered as CSV files into both dimension tables, and list their rows:
+    dimension ('country' or 'series'), code, name and notes."""
+    wh = warehouse(spark, data_dir)
+    countries = loads.store_dimension(wh, loads.csv_dimension(_files(spark, data_dir, "country"), loads.COUNTRY_COLUMNS), loads.COUNTRIES)
+    indicators = loads.store_dimension(wh, loads.csv_dimension(_files(spark, data_dir, "series"), loads.INDICATOR_COLUMNS), loads.INDICATORS)
+    listed = lambda kind, df, *columns: df.select(F.lit(kind).alias("dimension"), *(F.col(c).alias(n) for c, n in zip(columns, ("code", "name", "notes"))))
+    return listed("country", countries, "country_code", "short_name", "special_notes").union(
+        listed("series", indicators, "series_code", "indicator_name", "long_definition")
+    )
+
+
+def table_scan(
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str] = ("country_name", "series_name", "year", "value"),
+    predicate: str = "value > 0",
+) -> DataFrame:
+    """Read ``columns`` of the stored fact table where ``predicate`` holds, by default what the
+    dashboard starts from. The fact table is loaded first."""
+    load_long_fact(spark, data_dir)
+    return warehouse(spark, data_dir).scan(loads.FACT, list(columns), predicate)
+
+
 def key_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every violation of the dimensions' primary keys and the fact table's foreign keys."""
     return loads.check_keys(
@@ -265,6 +301,16 @@ def gap_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.gap_interpolation(_cells(spark, data_dir))
 
 
+def debt_service_burden(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Debt service of each economy and year as a percentage of its debt stock."""
+    return panel.debt_service_burden(_cells(spark, data_dir), _indicators(spark, data_dir))
+
+
+def edition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cell values that the edition delivered as CSV files adds to the wide extract, or removes."""
+    return panel.edition_changes(loads.csv_cells(_files(spark, data_dir, "data")), fact_table(spark, data_dir))
+
+
 def pivot_long_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long fact table back in one numeric column per year."""
     return panel.pivot_long_to_wide(fact_table(spark, data_dir))
@@ -330,6 +376,11 @@ def vintage_value_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.vintage_value_changes(_valid(spark, data_dir))
 
 
+def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All published values of revised cells with the periods in which they held."""
+    return revisions.revision_history(_valid(spark, data_dir))
+
+
 def panel_apply_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the winning revisions into the cleaned panel and store it as a new table version.
 

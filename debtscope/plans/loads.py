@@ -13,12 +13,13 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from debtscope.functions.numbers import parse_number
 from debtscope.functions.text import sql_whitespace_literal
 from debtscope.operators.clean import drop_duplicate_rows, drop_missing, snake_case_headers, trim_headers, trim_strings
 from debtscope.operators.reshape import CSV_YEAR_HEADER
 from debtscope.operators.integrity import cascade_delete, key_constraint_violations, purge_orphans
-from debtscope.plans.facts import FACT_SQL, clean_wide, long_fact
-from debtscope.sources.csv import read_csv
+from debtscope.plans.facts import FACT_SQL, IDENTIFIERS, clean_wide, long_fact
+from debtscope.sources.csv import read_csv, read_csv_contents
 from debtscope.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -30,6 +31,15 @@ WIDE = "debt_wide_clean"
 FACT = "debt_data"
 VIOLATIONS = "key_violations"
 
+# Columns of the metadata files, in their order.
+COUNTRY_COLUMNS = [
+    "country_code", "short_name", "long_name", "alpha2_code", "currency_unit", "region", "income_group", "lending_category", "special_notes",
+]
+INDICATOR_COLUMNS = [
+    "series_code", "topic", "indicator_name", "short_definition", "long_definition", "unit_of_measure", "periodicity", "aggregation_method",
+    "source_note",
+]
+
 
 def read_csv_extract(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
     """A wide CSV extract as delivered: display headers trimmed and turned to snake case,
@@ -67,18 +77,47 @@ def store_wide_fact(wh: Warehouse, wide: DataFrame) -> DataFrame:
     return wh.replace(clean_wide(wide), WIDE)
 
 
-def store_long_fact(wh: Warehouse, wide: DataFrame, name: str = FACT) -> DataFrame:
-    """Unpivot the raw wide extract into the long fact table, store it, and log its row count.
-
-    The row count is observed while writing, so it costs no second pass.
-    """
+def store_fact(wh: Warehouse, fact: DataFrame, name: str = FACT) -> DataFrame:
+    """Store a long fact table and log its row count, which is observed while writing."""
     written = Observation("long_fact")
-    fact = long_fact(wide).observe(written, F.count(F.lit(1)).alias("rows"))
+    fact = fact.observe(written, F.count(F.lit(1)).alias("rows"))
     stored = wh.replace(fact, name)
     log.info("wrote %d rows to %s", written.get["rows"], wh.path(name))
     return stored
 
 
+def store_long_fact(wh: Warehouse, wide: DataFrame) -> DataFrame:
+    """Unpivot the raw wide extract into the long fact table and store it."""
+    return store_fact(wh, long_fact(wide))
+
+
+def csv_cells(files: DataFrame) -> DataFrame:
+    """The year cells of wide extracts that were delivered as Latin-1 CSV files; no number gives a NULL value.
+
+    ``files`` has one file's bytes in each row (``content``). Columns headed by digits are years, and
+    each file may have its own. Lines without a country or series code, such as footers, give none.
+    """
+    lines = read_csv_contents(files, "latin-1")
+    named = lambda c: F.try_element_at("cells", F.array_position("header", c.replace("_", " ").title()).cast("int"))
+    known = lambda c: F.when(F.array_contains("header", c.replace("_", " ").title()), named(c)).alias(c)
+    cells = lines.select(*(known(c) for c in IDENTIFIERS), F.arrays_zip("header", "cells").alias("line")).where(
+        F.col("country_code").isNotNull() & F.col("series_code").isNotNull()
+    )
+    years = cells.select(*IDENTIFIERS, F.explode("line").alias("cell")).where(F.col("cell.header").rlike(CSV_YEAR_HEADER))
+    return years.select(*IDENTIFIERS, F.col("cell.header").alias("year"), parse_number(F.col("cell.cells")).alias("value"))
+
+
+def csv_long_fact(files: DataFrame) -> DataFrame:
+    """The long fact table of wide extracts that were delivered as CSV files."""
+    return csv_cells(files).where(F.col("value").isNotNull())
+
+
+def csv_dimension(files: DataFrame, columns: list[str]) -> DataFrame:
+    """The cleaned dimension of UTF-8 metadata files, whose columns are ``columns`` in this order."""
+    cells = read_csv_contents(files).select(*(F.try_element_at("cells", F.lit(i)).alias(c) for i, c in enumerate(columns, start=1)))
+    return load_dimension(cells, columns[0])
+
+
 def check_keys(wh: Warehouse, countries: DataFrame, indicators: DataFrame, fact: DataFrame) -> DataFrame:
     """Store and log every key violation; never fail."""
     stored = wh.replace(key_constraint_violations(countries, indicators, fact), VIOLATIONS)
@@ -138,6 +177,7 @@ def cascade_delete_countries(
 _WS = sql_whitespace_literal()
 LOAD_LONG_FACT_SQL = FACT_SQL + "SELECT * FROM fact"
 REBUILD_WAREHOUSE_SQL = LOAD_LONG_FACT_SQL
+TABLE_SCAN_SQL = FACT_SQL + "SELECT country_name, series_name, year, value FROM fact WHERE value > 0"
 LOAD_WIDE_FACT_SQL = f"""
 SELECT DISTINCT trim(COLUMNS(*), {_WS}) FROM debt_wide
 WHERE country_code IS NOT NULL AND counterpart_area_code IS NOT NULL AND series_code IS NOT NULL

@@ -12,7 +12,8 @@ from debtscope.operators.interpolate import fill_gaps
 from debtscope.operators.measures import grouped_sum, period_change, share, top_k_per_group
 from debtscope.operators.network import weighted_pagerank
 from debtscope.operators.reshape import pivot_years
-from debtscope.functions.text import sql_whitespace_literal
+from debtscope.functions.text import sql_whitespace_literal, strip_text
+from debtscope.plans.dashboard import DEFAULT_KEYWORDS
 from debtscope.plans.facts import CELL_KEY, CLEAN_WIDE_SQL, FACT_SQL, IDENTIFIERS
 
 # Counterpart code of the world total over all creditors.
@@ -160,6 +161,43 @@ def series_value_forecast(cells: DataFrame, target_year: int = 2023, world: str
     return damped_log_trend_forecast(points, series, target_year, damping=choose_damping(points, series, target_year))
 
 
+def debt_service_burden(cells: DataFrame, indicators: DataFrame, world: str = WORLD) -> DataFrame:
+    """Principal and interest that each economy paid in a year, as a percentage of its debt stock.
+
+    Adds up the world-total cells of all indicators in current US$ whose name tells what they are,
+    overlapping ones included; years without a debt stock give no row.
+    """
+    dollars = indicators.where(F.col("unit_of_measure") == "current US$").select("series_code").distinct()
+    names = dict(zip(("debt_stock", "principal", "interest"), DEFAULT_KEYWORDS))
+    total = lambda keyword: F.sum(F.when(F.contains(F.lower("series_name"), F.lit(keyword.lower())), F.col("value")))
+    sums = (
+        cells.where(F.col("counterpart_area_code") == world)
+        .join(dollars, "series_code", "left_semi")
+        .groupBy("country_code", "year")
+        .agg(*(total(keyword).alias(name) for name, keyword in names.items()))
+        .where(F.col("debt_stock").isNotNull())
+    )
+    return sums.withColumn("service_pct", share(F.col("principal") + F.col("interest"), F.col("debt_stock"), 100.0))
+
+
+def edition_changes(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Cell values that only one of two editions has: 'added' by ``new`` or 'removed' from ``old``.
+
+    Both hold the three codes, year and value. ``new`` may be partial: it has a row for every cell
+    that it covers, with a NULL value where the cell holds no number, and cells of ``old`` that it
+    does not cover take no part. Codes compare without outer white space, missing ones as equal.
+    """
+    key = [*CELL_KEY, "year"]
+    cells = lambda side, df: df.select(
+        *(strip_text(c).alias(c) for c in CELL_KEY), F.col("year").cast("int").alias("year"), "value", F.lit(side).alias("side")
+    )
+    values = cells(1, new).union(cells(2, old))
+    covered = values.withColumn("covered", F.max(F.col("side") == 1).over(Window.partitionBy(*key))).where("covered AND value IS NOT NULL")
+    sides = covered.groupBy(*key, "value").agg(F.min("side").alias("first"), F.max("side").alias("last")).where("first = last")
+    change = F.when(F.col("first") == 1, "added").otherwise("removed")
+    return sides.select(*key, "value", change.alias("change"))
+
+
 # -- reference SQL (DuckDB) ---------------------------------------------------------------------
 
 WITH_CLEAN = "WITH " + CLEAN_WIDE_SQL
@@ -213,3 +251,15 @@ SELECT * FROM (PIVOT fact ON year USING sum(value)
                         series_name, series_code)
 """
 
+DEBT_SERVICE_BURDEN_SQL = WITH_CLEAN + f"""
+, dollars AS (SELECT DISTINCT trim(series_code, {sql_whitespace_literal()}) AS series_code FROM series_meta
+              WHERE trim(unit_of_measure, {sql_whitespace_literal()}) = 'current US$')
+, sums AS (
+  SELECT country_code, year,
+         sum(value) FILTER (WHERE contains(lower(series_name), 'stocks, total')) AS debt_stock,
+         sum(value) FILTER (WHERE contains(lower(series_name), 'principal repayments')) AS principal,
+         sum(value) FILTER (WHERE contains(lower(series_name), 'interest payments')) AS interest
+  FROM cells WHERE counterpart_area_code = 'WLD' AND series_code IN (SELECT series_code FROM dollars)
+  GROUP BY ALL)
+SELECT *, (principal + interest) / nullif(debt_stock, 0) * 100 AS service_pct FROM sums WHERE debt_stock IS NOT NULL
+"""

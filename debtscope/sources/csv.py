@@ -8,12 +8,18 @@ as text unless a schema is given; numbers are parsed later by the load pipelines
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+import io
+import sys
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from debtscope.functions.text import WHITESPACE
+
 # The cell texts pandas' read_csv treats as missing by default (besides the empty cell).
 MISSING_TOKENS = (
     "NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NULL", "null", "None",
@@ -82,3 +88,25 @@ def export_csv(df: DataFrame, path: str, headers: dict[str, str] | None = None)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+
+
+def read_csv_contents(files: DataFrame, encoding: str = "UTF-8", content: str = "content") -> DataFrame:
+    """The lines of CSV files that a table holds as bytes, one file in each row.
+
+    Returns (header, cells), two lists of equal length for each line after the first of its file:
+    trimmed column names and the cells below them. Files may differ in their columns. Missing-value
+    markers, empty cells and those that a short line lacks are NULL. Quoted cells may hold line breaks.
+    """
+    missing, blanks = frozenset(["", *MISSING_TOKENS]), WHITESPACE
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(sys.maxsize)
+        for batch in batches:
+            for value in batch[content]:
+                lines = csv.reader(io.StringIO((value.as_py() or b"").decode(encoding), newline=""))
+                header = [name.strip(blanks) for name in next(lines, [])]
+                cells = [[None if c in missing else c for c in line[: len(header)]] + [None] * (len(header) - len(line)) for line in lines]
+                texts = pa.list_(pa.string())
+                yield pa.RecordBatch.from_arrays([pa.array([header] * len(cells), texts), pa.array(cells, texts)], ["header", "cells"])
+
+    return files.select(content).mapInArrow(parse, "header array<string>, cells array<string>")
