@@ -50,6 +50,10 @@ CASES = {
     "key_constraint_check": (jobs.key_constraint_check, loads.KEY_CONSTRAINT_CHECK_SQL),
     "purge_orphan_facts": (jobs.purge_orphan_facts, loads.PURGE_ORPHAN_FACTS_SQL),
     "rebuild_warehouse": (jobs.rebuild_warehouse, loads.REBUILD_WAREHOUSE_SQL),
+    "table_scan": (jobs.table_scan, loads.TABLE_SCAN_SQL),
+    "debt_service_burden": (jobs.debt_service_burden, panel.DEBT_SERVICE_BURDEN_SQL),
+    "revision_history": (jobs.revision_history, revisions.REVISION_HISTORY_SQL),
+    "revision_state_compaction": (jobs.revision_state_compaction, revisions.REVISION_WINNERS_SQL),
     "missing_token_profile": (jobs.missing_token_profile, quality.MISSING_TOKEN_PROFILE_SQL),
     "wide_key_conflicts": (jobs.wide_key_conflicts, quality.WIDE_KEY_CONFLICTS_SQL),
     "country_name_conflicts": (jobs.country_name_conflicts, quality.COUNTRY_NAME_CONFLICTS_SQL),
