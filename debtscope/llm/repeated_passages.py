@@ -10,8 +10,9 @@ A passage counts as repeated from ``window`` words on. The corpus is read three
 3. Each block learns where in the corpus its recurring windows came first, and removes the words
    that later ones cover.
 
-Blocks report each phrase and window once, so what is gathered on one of them is bounded by the
-number of blocks, however often it occurs.
+Hashes travel in packets, one for each range of their values. A batch or block reports each phrase
+and window once, so what is gathered on one of them is bounded by the number of batches or blocks,
+however often it occurs.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from debtscope.llm.storage import Workspace
 from debtscope.llm.word_grams import WordHashes, gram_hashes
 from debtscope.sources.tables import read_table
 
@@ -44,83 +46,139 @@ def landmarks(words: np.ndarray, window: int, phrase: int) -> tuple[np.ndarray,
     return places, grams[places]
 
 
+class WordCodes(dict):
+    """Four characters for each word of the phrases, and four blanks for any other word.
+
+    Few different characters keep the automaton's nodes small, which it searches one by one; the
+    first of the four is from a range of its own, so that matches start where words do.
+    """
+
+    def __missing__(self, word: bytes) -> str:
+        return "    "
+
+    def add(self, words: list[bytes]) -> None:
+        for word in words:
+            if word not in self:  # beyond a million words they share codes, which only adds occurrences
+                number = len(self)
+                self[word] = chr(64 + number % 32) + "".join(chr(96 + (number >> shift) % 32) for shift in (5, 10, 15))
+
+
 def occurrences(documents: list[list[bytes]], phrases: list[tuple[int, int]], length: int) -> Iterator[np.ndarray]:
-    """Every place in each document where one of ``phrases`` starts, given as (document, place)."""
-    numbers: dict[bytes, int] = {}
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
+    """For each document, every place where one of ``phrases``, given as (document, place), starts."""
+    codes, automaton = WordCodes(), ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
     for document, place in phrases:
-        key = documents[document][place : place + length]
-        automaton.add_word(tuple(numbers.setdefault(word, len(numbers) + 1) for word in key))
+        words = documents[document][place : place + length]
+        codes.add(words)
+        automaton.add_word("".join(map(codes.__getitem__, words)))
     automaton.make_automaton()
     for words in documents:
-        found = automaton.iter(tuple(numbers.get(word, 0) for word in words)) if phrases else ()
-        yield np.fromiter((end - length + 1 for end, _ in found), np.int64)
+        found = automaton.iter("".join(map(codes.__getitem__, words))) if phrases else ()
+        yield np.fromiter(((end + 1) // 4 - length for end, _ in found), np.int64)
+
+
+def scattered(ranges: int, hashes: np.ndarray, *others: np.ndarray) -> Iterator[tuple[int, list[bytes]]]:
+    """Cut sorted hashes, and what goes with them, into ``ranges`` equal ranges of their values, as bytes."""
+    edges = np.searchsorted(hashes, np.arange(1, ranges, dtype=np.uint64) * np.uint64((2**64 - 1) // ranges))
+    for number, (start, end) in enumerate(zip([0, *edges.tolist()], [*edges.tolist(), len(hashes)])):
+        if end > start:
+            yield number, [array[start:end].tobytes() for array in (hashes, *others)]
+
 
+def gathered(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """All values of a column of bytes."""
+    return np.frombuffer(b"".join(value.as_py() for value in column), kind)
 
-def recurring_windows(docs: DataFrame, window: int, phrase: int) -> DataFrame:
-    """(block, gram, doc, start): for each window of a block that recurs in the corpus, its first place."""
+
+def by_block(hashes: np.ndarray, blocks: np.ndarray) -> pa.Table:
+    """(block, hashes) with one row for each block."""
+    order = np.argsort(blocks, kind="stable")
+    unique, starts = np.unique(blocks[order], return_index=True)
+    parts = np.split(hashes[order], starts[1:]) if len(unique) else []
+    return pa.table({"block": pa.array(unique, pa.int64()), "hashes": pa.array([part.tobytes() for part in parts], pa.binary())})
+
+
+def recurring_phrases(docs: DataFrame, work: Workspace, ranges: int, window: int, phrase: int) -> DataFrame:
+    """(block, hashes): the landmarks of each block that recur in the corpus.
+
+    Those that recur within a batch are known at once; of these, the batch passes on just one place.
+    """
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        words = WordHashes()
         for batch in batches:
-            blocks, grams = [np.empty(0, np.int32)], [np.empty(0, np.uint64)]
+            blocks, found = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
             for block, text in zip(batch["block"].to_pylist(), batch["text"]):
-                _, found = landmarks(hashes.of(text.as_py().encode().split()), window, phrase)
-                grams.append(found)
-                blocks.append(np.full(len(found), block, np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(grams).view(np.int64)), pa.array(np.concatenate(blocks))], ["gram", "block"]
-            )
-
-    named = docs.select("block", "text").mapInArrow(name, "gram long, block int")
-    recurring = (
-        named.groupBy("gram")
-        .agg(F.count("*").alias("n"), F.collect_set("block").alias("blocks"))
-        .where("n > 1")
-        .select("gram", F.explode("blocks").alias("block"))
-    )
+                found.append(landmarks(words.of(text.as_py().encode().split()), window, phrase)[1])
+                blocks.append(np.full(len(found[-1]), block, np.int64))
+            hashes, blocks = np.concatenate(found), np.concatenate(blocks)
+            order = np.argsort(hashes)
+            hashes, blocks = hashes[order], blocks[order]
+            unique, first, counts = np.unique(hashes, return_index=True, return_counts=True)
+            again = np.repeat(counts > 1, counts)
+            known = by_block(hashes[again], blocks[again])
+            parts = [(number, None, *rest) for number, rest in scattered(ranges, unique, blocks[first])]
+            parts += [(None, block, hashes, None) for block, hashes in zip(known["block"].to_pylist(), known["hashes"].to_pylist())]
+            columns = list(zip(*parts)) or [[]] * 4
+            types = (pa.int32(), pa.int64(), pa.binary(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["range", "block", "hashes", "blocks"])
+
+    def compare(group: pa.Table) -> pa.Table:
+        hashes, blocks = gathered(group["hashes"], np.uint64), gathered(group["blocks"], np.int64)
+        _, place, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        again = counts[place] > 1
+        return by_block(hashes[again], blocks[again])
+
+    named = work.keep(docs.select("block", "text").mapInArrow(name, "range int, block long, hashes binary, blocks binary"))
+    compared = named.where("range IS NOT NULL").groupBy("range").applyInArrow(compare, "block long, hashes binary")
+    return compared.union(named.where("range IS NULL").select("block", "hashes"))
+
+
+def earlier_windows(docs: DataFrame, phrases: DataFrame, ranges: int, window: int, phrase: int) -> DataFrame:
+    """(block, hashes): the windows of each block that start earlier in another block."""
 
     def locate(texts: pa.Table, known: pa.Table) -> pa.Table:
         hashes = WordHashes()
-        wanted = np.sort(known["gram"].to_numpy().view(np.uint64))
+        wanted = np.unique(gathered(known["hashes"], np.uint64))
         documents, arrays, phrases = [], [], {}
         for number, text in enumerate(texts["text"]):
             documents.append(text.as_py().encode().split())
             arrays.append(hashes.of(documents[-1]))
-            places, grams = landmarks(arrays[-1], window, phrase)
-            for gram, place in zip(grams.tolist(), places.tolist()):
+            places, found = landmarks(arrays[-1], window, phrase)
+            at = np.minimum(np.searchsorted(wanted, found), max(0, len(wanted) - 1))
+            recurs = wanted[at] == found if len(wanted) else np.zeros(len(found), bool)
+            for gram, place in zip(found[recurs].tolist(), places[recurs].tolist()):
                 phrases.setdefault(gram, (number, place))
-        phrases = [phrases[gram] for gram in wanted.tolist() if gram in phrases]
-        grams, docs_of, starts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for doc, array, places in zip(texts["doc"].to_pylist(), arrays, occurrences(documents, phrases, phrase)):
-            windows = gram_hashes(array, window)
-            near = np.zeros(len(windows) + 1, np.int64)  # a phrase lies in the windows that start up to window - phrase earlier
-            np.add.at(near, np.clip(places - (window - phrase), 0, len(windows)), 1)
-            np.add.at(near, np.clip(places + 1, 0, len(windows)), -1)
-            at = np.flatnonzero(np.cumsum(near)[:-1])
-            grams.append(windows[at])
-            docs_of.append(np.full(len(at), doc, np.int64))
-            starts.append(at)
-        grams, docs_of, starts = np.concatenate(grams), np.concatenate(docs_of), np.concatenate(starts)
-        order = np.lexsort((starts, docs_of, grams))
-        unique, first, counts = np.unique(grams[order], return_index=True, return_counts=True)
-        first = order[first]
-        block = np.full(len(unique), texts["block"][0].as_py() if len(texts) else 0, np.int32)
-        columns = [unique.view(np.int64), block, counts, docs_of[first], starts[first]]
-        return pa.table([pa.array(c) for c in columns], ["gram", "block", "n", "doc", "start"])
+        windows, holders = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        for doc, array, places in zip(texts["doc"].to_pylist(), arrays, occurrences(documents, list(phrases.values()), phrase)):
+            own = gram_hashes(array, window)
+            # A phrase lies in the windows that start up to window - phrase words before it.
+            near = np.bincount(np.clip(places - (window - phrase), 0, len(own)), minlength=len(own) + 1)
+            near = near - np.bincount(np.clip(places + 1, 0, len(own)), minlength=len(own) + 1)
+            windows.append(own[np.cumsum(near)[:-1] > 0])
+            holders.append(np.full(len(windows[-1]), doc, np.int64))
+        windows, holders = np.concatenate(windows), np.concatenate(holders)
+        order = np.lexsort((holders, windows))
+        unique, first = np.unique(windows[order], return_index=True)
+        parts = [(number, texts["block"][0].as_py(), *rest) for number, rest in scattered(ranges, unique, holders[order][first])]
+        columns = list(zip(*parts)) or [[]] * 4
+        types = (pa.int32(), pa.int64(), pa.binary(), pa.binary())
+        return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["range", "block", "hashes", "docs"])
+
+    def compare(group: pa.Table) -> pa.Table:
+        hashes, holders = gathered(group["hashes"], np.uint64), gathered(group["docs"], np.int64)
+        blocks = np.repeat(group["block"].to_numpy(), [len(value.as_py()) // 8 for value in group["hashes"]])
+        order = np.lexsort((holders, hashes))
+        hashes, holders, blocks = hashes[order], holders[order], blocks[order]
+        _, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+        later = holders > holders[first][place]
+        return by_block(hashes[later], blocks[later])
 
     located = (
-        docs.select("block", "doc", "text")
-        .groupBy("block")
-        .cogroup(recurring.groupBy("block"))
-        .applyInArrow(locate, "gram long, block int, n long, doc long, start long")
-    )
-    return (
-        located.groupBy("gram")
-        .agg(F.sum("n").alias("n"), F.collect_list("block").alias("blocks"), F.min(F.struct("doc", "start")).alias("first"))
-        .where("n > 1")
-        .select(F.explode("blocks").alias("block"), "gram", "first.doc", "first.start")
+        docs.groupBy("block")
+        .cogroup(phrases.groupBy("block"))
+        .applyInArrow(locate, "range int, block long, hashes binary, docs binary")
     )
+    return located.groupBy("range").applyInArrow(compare, "block long, hashes binary")
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW, phrase: int = PHRASE) -> DataFrame:
@@ -132,27 +190,29 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     and its text are judged alike.
     """
     rows = docs.select(F.col(key).cast("long").alias("doc"), F.coalesce(text, F.lit("")).alias("text"))
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // BLOCK_BYTES + 1
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc", "text"), F.lit(blocks)).cast("int"))
+    count = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
+    rows = rows.select(F.pmod(F.xxhash64("doc"), F.lit(count)).alias("block"), "doc", "text")
 
     def drop(texts: pa.Table, known: pa.Table) -> pa.Table:
         hashes = WordHashes()
-        grams = known["gram"].to_numpy().view(np.uint64)
-        order = np.argsort(grams)
-        grams, first_doc, first_start = grams[order], known["doc"].to_numpy()[order], known["start"].to_numpy()[order]
-        out = []
-        for doc, text in zip(texts["doc"].to_pylist(), texts["text"]):
-            words = text.as_py().encode().split()
-            windows = gram_hashes(hashes.of(words), window)
-            covered = np.zeros(len(words) + 1, np.int64)
-            if len(grams) and len(windows):
-                at = np.minimum(np.searchsorted(grams, windows), len(grams) - 1)
-                place = np.arange(len(windows))
-                seen = (first_doc[at] < doc) | ((first_doc[at] == doc) & (first_start[at] < place))
-                repeated = np.flatnonzero((grams[at] == windows) & seen)
-                np.add.at(covered, repeated, 1)
-                np.add.at(covered, repeated + window, -1)
+        elsewhere = np.unique(gathered(known["hashes"], np.uint64))
+        order = np.argsort(texts["doc"].to_numpy(), kind="stable")
+        documents = [texts["text"][i].as_py().encode().split() for i in order.tolist()]
+        ids = texts["doc"].to_numpy()[order]
+        windows = [gram_hashes(hashes.of(words), window) for words in documents]
+        every = np.concatenate([np.empty(0, np.uint64), *windows])
+        holder = np.repeat(ids, [len(own) for own in windows])
+        within = np.arange(len(every)) - np.repeat(np.cumsum([0, *map(len, windows)])[:-1], [len(own) for own in windows])
+        _, first, place = np.unique(every, return_index=True, return_inverse=True)
+        first = first[place]
+        repeated = (holder > holder[first]) | ((holder == holder[first]) & (within > within[first]))
+        if len(elsewhere):
+            repeated |= elsewhere[np.minimum(np.searchsorted(elsewhere, every), len(elsewhere) - 1)] == every
+        out, at = [], 0
+        for doc, words, own in zip(ids.tolist(), documents, windows):
+            starts = np.flatnonzero(repeated[at : at + len(own)])
+            at += len(own)
+            covered = np.bincount(starts, minlength=len(words) + 1) - np.bincount(starts + window, minlength=len(words) + 1)
             keep = np.cumsum(covered)[:-1] == 0
             kept = words if keep.all() else [word for word, stays in zip(words, keep.tolist()) if stays]
             out.append((doc, len(words), len(words) - len(kept), b" ".join(kept).decode()))
@@ -160,8 +220,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
         types = [pa.int64(), pa.int64(), pa.int64(), pa.string()]
         return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["doc", "n_words", "n_removed", "kept"])
 
-    known = recurring_windows(rows, window, phrase)
-    kept = rows.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(drop, "doc long, n_words long, n_removed long, kept string")
+    with Workspace(docs.sparkSession) as work:
+        phrases = recurring_phrases(rows, work, count, window, phrase)
+        earlier = work.outlive(earlier_windows(rows, phrases, count, window, phrase))
+    kept = rows.groupBy("block").cogroup(earlier.groupBy("block")).applyInArrow(drop, "doc long, n_words long, n_removed long, kept string")
     return kept.withColumnRenamed("doc", key)
 
 
