@@ -104,12 +104,14 @@ def label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) ->
 
 
 def fit_scorer(features: np.ndarray, target: np.ndarray, steps: int = 400, penalty: float = 1e-4) -> np.ndarray:
-    """Weights of a logistic model, the last one constant, fitted to likelihoods by Adam."""
+    """Weights of a logistic model, the last one constant, fitted to likelihoods by Adam.
+
+    Prose and junk count as often as they occur. As most documents are prose, doubtful ones stay.
+    """
     rows = np.hstack([features, np.ones((len(features), 1), np.float32)])
-    balance = np.where(target > 0.5, 0.5 / max(1e-3, target.mean()), 0.5 / max(1e-3, 1 - target.mean())).astype(np.float32)
     weights, mean, square = (np.zeros(rows.shape[1], np.float32) for _ in range(3))
     for step in range(1, steps + 1):
-        error = (1 / (1 + np.exp(-(rows @ weights))) - target) * balance
+        error = 1 / (1 + np.exp(-(rows @ weights))) - target
         slope = rows.T @ error.astype(np.float32) / len(rows) + penalty * weights
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         weights -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
