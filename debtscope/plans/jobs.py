@@ -201,9 +201,10 @@ def table_scan(
     predicate: str = "value > 0",
 ) -> DataFrame:
     """Read ``columns`` of the stored fact table where ``predicate`` holds, by default what the
-    dashboard starts from. The fact table is loaded first."""
-    load_long_fact(spark, data_dir)
-    return warehouse(spark, data_dir).scan(loads.FACT, list(columns), predicate)
+    dashboard starts from. The table is loaded first, under a name of its own."""
+    wh = warehouse(spark, data_dir)
+    loads.store_fact(wh, fact_table(spark, data_dir), "debt_data_for_scans")
+    return wh.scan("debt_data_for_scans", list(columns), predicate)
 
 
 def key_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -418,31 +419,30 @@ def revision_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_revisions.read_batches(spark, events)
 
 
-def revision_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the cell-level revision state current from the feed stream and return it."""
+def _update_revision_state(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Bring the revision state kept as table ``name`` up to date; returns its folder."""
     wh = warehouse(spark, data_dir)
-    changes, rejects = wh.path("revision_state_changes"), wh.path("revision_state_quarantine")
-    state_query, reject_query = stream_revisions.upsert_revision_state(
-        spark,
-        table_path(data_dir, "debt_revisions"),
-        changes,
-        rejects,
-        _stream_checkpoint(spark, data_dir, "revision_state", changes),
+    changes, rejects = wh.path(name), wh.path(f"{name}_quarantine")
+    queries = stream_revisions.upsert_revision_state(
+        spark, table_path(data_dir, "debt_revisions"), changes, rejects, _stream_checkpoint(spark, data_dir, name, changes)
     )
-    state_query.awaitTermination()
-    reject_query.awaitTermination()
-    return stream_revisions.revision_state(spark, changes)
+    for query in queries:
+        query.awaitTermination()
+    return changes
+
+
+def revision_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the cell-level revision state current from the feed stream and return it."""
+    return stream_revisions.revision_state(spark, _update_revision_state(spark, data_dir, "revision_state"))
 
 
 def revision_state_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the revision state up to date, merge its changes into one row per cell, and return
-    those rows; a deleted cell keeps its row, so that an older event cannot revive it."""
-    revision_stream_upsert(spark, data_dir)
-    changes = warehouse(spark, data_dir).path("revision_state_changes")
+    """Keep a revision state of its own, merge its changes into one row per cell, and return those
+    rows; a deleted cell keeps its row, so that an older event cannot revive it."""
+    changes = _update_revision_state(spark, data_dir, "revision_snapshot")
     stream_revisions.compact_revision_state(spark, changes)
-    return stream_revisions.revision_winners(spark, changes).select(
-        *revisions.CELL, "op", "value", "released_at", "revision_id"
-    )
+    winners = stream_revisions.revision_winners(spark, changes)
+    return winners.select(*revisions.CELL, "op", "value", "released_at", "revision_id")
 
 
 def load_long_fact_incremental(spark: SparkSession, extract_dir: str) -> DataFrame:
