@@ -22,7 +22,7 @@ from debtscope.sources.tables import read_table
 
 WINDOW = 10  # words of a phrase that must follow each other to count as a match
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-SEEDS = 2  # rarest words of a run whose postings are intersected first
+SEEDS = 2  # rarest words of a run whose postings are intersected first: the first and the last by rank
 
 
 def ascii_lower(text: Column) -> Column:
@@ -50,8 +50,14 @@ def phrases_of(items: DataFrame, item: str = "item_id", text: str = "text") -> D
     )
 
 
+def document_key(doc: str = "doc_id", text: str = "text") -> Column:
+    """What tells documents apart: id and text. Never null; rows equal in both are one document."""
+    part = lambda column: F.lpad(F.hex(F.xxhash64(column)), 16, "0")
+    return F.unhex(F.concat(part(doc), part(text)))
+
+
 def build_postings(docs: DataFrame, terms: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
-    """(term, doc, pos) for every document word that ``terms`` lists."""
+    """(term, doc, pos) for every document word that ``terms`` lists; repeated rows of a document repeat them."""
     words = docs.select(F.col(doc).alias("doc"), F.posexplode(split_words(F.col(text))).alias("pos", "word"))
     return words.select(ascii_lower(F.col("word")).alias("term"), "doc", "pos").join(terms, "term")
 
@@ -59,7 +65,8 @@ def build_postings(docs: DataFrame, terms: DataFrame, doc: str = "doc_id", text:
 def phrase_matches(postings: DataFrame, phrases: DataFrame, work: Workspace, window: int = WINDOW) -> DataFrame:
     """Where phrases occur word for word: (doc, phrase, pos), one row for each matched word.
 
-    A match is a run of ``window`` phrase words, or the whole phrase if it is shorter.
+    A match is a run of ``window`` phrase words, or the whole phrase if it is shorter. Postings may
+    repeat: what counts is which words agree, not how many postings do.
     """
     run = F.least(F.size("words"), F.lit(window))
     entries = work.keep(phrases.select("phrase", run.alias("run"), F.size("words").alias("size"), F.posexplode("words").alias("at", "term")))
@@ -67,18 +74,18 @@ def phrase_matches(postings: DataFrame, phrases: DataFrame, work: Workspace, win
     starts = F.sequence(F.greatest(F.lit(0), F.col("at") - F.col("run") + 1), F.least(F.col("at"), F.col("size") - F.col("run")))
     in_run = entries.join(frequency, "term", "left").withColumn("start", F.explode(starts))
     rarest = F.row_number().over(Window.partitionBy("phrase", "start").orderBy(F.coalesce("found", F.lit(0)), "at"))
-    seeds = work.keep(in_run.withColumn("rank", rarest).where(F.col("rank") <= SEEDS).select("phrase", "start", "run", "at", "term"))
-    needed = seeds.groupBy("phrase", "start", "run").agg(F.count("*").alias("needed"))
+    seeds = work.keep(in_run.withColumn("rank", rarest).where(F.col("rank") <= SEEDS).select("phrase", "start", "run", "at", "term", "rank"))
+    needed = seeds.groupBy("phrase", "start", "run").agg(F.max("rank").alias("needed"))
 
     aligned = postings.join(seeds.select("phrase", "at", "term").distinct(), "term").select(
         "doc", "phrase", (F.col("pos") - F.col("at")).alias("shift"), "at"
     )
     agreeing = (
-        aligned.join(seeds.select("phrase", "at", "start"), ["phrase", "at"])
+        aligned.join(seeds.select("phrase", "at", "start", "rank"), ["phrase", "at"])
         .groupBy("doc", "phrase", "shift", "start")
-        .agg(F.count("*").alias("agree"))
+        .agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
         .join(needed, ["phrase", "start"])
-        .where(F.col("agree") == F.col("needed"))
+        .where((F.col("first") == 1) & (F.col("last") == F.col("needed")))
     )
     candidates = work.keep(agreeing.select("doc", "phrase", "shift", "start", "run"))
 
@@ -89,7 +96,7 @@ def phrase_matches(postings: DataFrame, phrases: DataFrame, work: Workspace, win
         .select("doc", (F.col("shift") + F.col("at")).alias("pos"), "term", "phrase", "shift", "at", "run")
     )
     there = postings.join(work.keep(candidates.select("doc").distinct()), "doc", "left_semi")
-    found = expected.join(there, ["doc", "pos", "term"])
+    found = expected.join(there, ["doc", "pos", "term"]).distinct()
     # Words found side by side share the difference between their offset and their rank.
     diagonal = Window.partitionBy("doc", "phrase", "shift")
     island = F.col("at") - F.row_number().over(diagonal.orderBy("at"))
@@ -122,7 +129,7 @@ def proximity_matches(postings: DataFrame, phrases: DataFrame, within: int = 50,
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Per document that holds test passages: (doc_id, n_hit, items).
+    """Per document that holds test passages: (doc, n_hit, items), ``doc`` being its ``document_key``.
 
     ``n_hit`` counts the document's words inside any passage, ``items`` lists the ids of the items
     that the passages come from, as sorted strings; items without an id are left out of the list.
@@ -131,7 +138,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
     with Workspace(docs.sparkSession) as work:
         phrases = work.keep(phrases_of(items))
         terms = work.keep(phrases.select(F.explode("words").alias("term")).distinct())
-        postings = work.keep(build_postings(docs, terms))
+        postings = work.keep(build_postings(docs.select(document_key().alias("doc"), "text"), terms, "doc"))
         matches = work.keep(phrase_matches(postings, phrases, work, window))
         words = F.filter(split_words(ascii_lower(F.col("text"))), lambda w: w != "")
         ids = items.select(F.col("item_id").cast("string").alias("item"), words.alias("words")).join(phrases, "words")
@@ -139,8 +146,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
         named = matches.select("doc", "phrase").distinct().join(ids, "phrase").groupBy("doc").agg(
             F.array_sort(F.collect_set("item")).alias("items")
         )
-        found = hit.join(named, "doc").select(F.col("doc").alias("doc_id"), "n_hit", "items")
-        return work.outlive(found)
+        return work.outlive(hit.join(named, "doc").select("doc", "n_hit", "items"))
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,8 +159,8 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_contamination(docs, read_table(spark, data_dir, "benchmark"))
     items = F.coalesce("items", F.array().cast("array<string>"))
     return (
-        docs.select("doc_id", word_count(F.col("text")).alias("n_words"))
-        .join(found, "doc_id", "left")
+        docs.select("doc_id", word_count(F.col("text")).alias("n_words"), document_key().alias("doc"))
+        .join(found, "doc", "left")
         .select(
             "doc_id",
             "n_words",
@@ -169,4 +175,4 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that hold no benchmark passage, with their columns as they are."""
     found = find_contamination(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(found.select(F.col("doc").alias("__doc")), document_key() == F.col("__doc"), "left_anti")

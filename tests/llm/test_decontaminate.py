@@ -53,6 +53,20 @@ def test_matches_brute_force(spark, tables, tmp_path):
     assert {r[0]: tuple(r[1:]) for r in rows} == expected(docs, items)
 
 
+def test_repeated_and_null_ids_match_brute_force(spark, tables, tmp_path):
+    docs, items = tables
+    docs = [*docs, *docs[20:45], *docs[20:45], docs[66], (40, docs[3][1]), (3, docs[40][1])]
+    docs += [(None, text) for _, text in docs[25:35]] + [(None, docs[30][1]), (None, None)]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    df.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    each = [(doc, *expected([(doc, text)], items)[doc]) for doc, text in docs]
+    rows = decontaminate.contaminated_documents(spark, str(tmp_path)).collect()
+    assert sorted(map(repr, map(tuple, rows))) == sorted(map(repr, each))
+    kept = decontaminate.remove_contaminated(spark, df, str(tmp_path)).collect()
+    assert sorted(map(repr, map(tuple, kept))) == sorted(repr(d) for d, e in zip(docs, each) if not e[-1])
+
+
 def test_removal_keeps_clean_documents_and_their_columns(spark, tables, tmp_path):
     docs, items = tables
     spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
