@@ -81,7 +81,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", key: st
            chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
     """The token ids of every text: (``key``, ids binary).
 
-    A null or empty text has no ids. Keys must be unique if texts are longer than ``chunk``.
+    One row for each of ``docs``, also where keys repeat or are null. A null or empty text has no ids.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     rows = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
@@ -107,10 +107,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", key: st
                 fits = begin is not None and end is not None
                 ids = codec.encode(window[begin:end]) if fits else b""
                 body = window[start - origin : start - origin + chunk]
-                out.append((row["key"], row["part"], origin + begin if fits else -1, origin + end if fits else -1, ids, body))
-            columns = list(zip(*out)) or [[]] * 6
-            types = [batch.schema.field("key").type, pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.string()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["key", "part", "begin", "end", "ids", "body"])
+                out.append((row["key"], row["digest"], row["copies"], row["part"], origin + begin if fits else -1, origin + end if fits else -1, ids, body))
+            columns = list(zip(*out)) or [[]] * 8
+            types = [batch.schema.field("key").type, pa.string(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.string()]
+            names = ["key", "digest", "copies", "part", "begin", "end", "ids", "body"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     def stitch(group: pa.Table) -> pa.Table:
         parts = sorted(group.to_pylist(), key=lambda r: r["part"])
@@ -119,16 +120,21 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", key: st
             ids = b"".join(p["ids"] for p in parts)
         else:
             ids = Codec(shared.value).encode_in_steps("".join(p["body"] for p in parts), chunk)
-        return pa.table({"key": group["key"][:1], "ids": pa.array([ids], pa.binary())})
+        return pa.table({"key": group["key"][:1], "copies": group["copies"][:1], "ids": pa.array([ids], pa.binary())})
 
     size = F.length("text")
     short = rows.where(size <= chunk).mapInArrow(whole, f"key {key_type}, ids binary")
     parts = F.sequence(F.lit(0), F.floor((size - 1) / chunk).cast("int"))
     windows = (
         rows.where(size > chunk)
-        .select("key", "text", F.explode(parts).alias("part"), F.floor((size - 1) / chunk).cast("int").alias("final"))
+        .groupBy("key", "text")  # equal rows are encoded once
+        .agg(F.count("*").alias("copies"))
+        .withColumn("digest", F.sha2(F.col("text").cast("binary"), 256))
+        .select("key", "digest", "copies", "text", F.explode(parts).alias("part"), F.floor((size - 1) / chunk).cast("int").alias("final"))
         .select(
             "key",
+            "digest",
+            "copies",
             "part",
             (F.col("part") == F.col("final")).alias("last"),
             F.substring(
@@ -137,10 +143,13 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", key: st
                 F.when(F.col("part") == 0, chunk + overlap).otherwise(chunk + 2 * overlap),
             ).alias("window"),
         )
-        .repartition("key", "part")
+        .repartition("key", "digest", "part")
     )
-    pieces = windows.mapInArrow(piece, f"key {key_type}, part int, begin long, end long, ids binary, body string")
-    long = pieces.groupBy("key").applyInArrow(stitch, f"key {key_type}, ids binary")
+    pieces = windows.mapInArrow(
+        piece, f"key {key_type}, digest string, copies long, part int, begin long, end long, ids binary, body string"
+    )
+    stitched = pieces.groupBy("key", "digest").applyInArrow(stitch, f"key {key_type}, copies long, ids binary")
+    long = stitched.select("key", "ids", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("key", "ids")
     return short.unionByName(long).withColumnRenamed("key", key)
 
 

@@ -42,6 +42,14 @@ def test_chunks_encode_as_the_whole_text(spark, ranks, chunk, overlap):
         assert bytes(r.decoded).decode() == (TEXTS[r.doc_id] or "")
 
 
+def test_every_row_has_its_ids_where_keys_repeat(spark, ranks):
+    texts = [TEXTS[4], TEXTS[4], TEXTS[7], TEXTS[5], TEXTS[5], TEXTS[1]]
+    docs = [(key, text) for key in (1, None) for text in texts]
+    encoded = byte_bpe.encode(spark.createDataFrame(docs, "doc_id long, text string"), ranks, chunk=64, overlap=16)
+    found = [(r.doc_id, np.frombuffer(r.ids, "<u4").tolist()) for r in encoded.collect()]
+    assert sorted(map(repr, found)) == sorted(repr((key, expected(ranks, text))) for key, text in docs)
+
+
 def test_digests_of_documents(spark, ranks, tmp_path):
     spark.createDataFrame(list(TEXTS.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     for r in byte_bpe.encode_documents(spark, str(tmp_path)).collect():
