@@ -4,8 +4,9 @@ A parser streams a page's tags and text, and every block element starts a new li
 article have much text and few tags; menus, teasers and link lists have the reverse. The ratio of
 the two, smoothed over neighbouring lines so that a short paragraph counts with those around it, is
 split by a threshold into two clusters. The element that holds most text of the upper cluster is the
-content region. All its lines belong to the main text but for those in elements that declare
-themselves to be something else: navigation, forms, adverts, reader comments and the like.
+content region; article elements are it where they hold most of that text together. All its lines
+belong to the main text but for those in elements that declare themselves to be something else:
+navigation, forms, adverts, reader comments and the like.
 """
 
 from __future__ import annotations
@@ -153,6 +154,35 @@ def threshold(values: np.ndarray) -> float:
     return limit
 
 
+def summed(page: Lines, amounts: np.ndarray) -> np.ndarray:
+    """For each element the total of ``amounts``, one for each line, over the lines in it."""
+    total = np.zeros(len(page.elements))
+    np.add.at(total, np.array([line[0] for line in page.lines]), amounts)
+    for element in range(len(page.elements) - 1, 0, -1):  # parents come before their children
+        total[page.elements[element][1]] += total[element]
+    return total
+
+
+def content_region(page: Lines, sizes: np.ndarray, density: np.ndarray) -> tuple[list[int], bool]:
+    """The elements that hold the main text, and whether their tags say so.
+
+    A story may be spread over sibling articles: those at least half as dense as the heaviest belong to it.
+    """
+    weight = summed(page, np.where(density >= threshold(density), sizes, 0))
+    length = summed(page, sizes)
+    articles = [e for e, (tag, _, _) in enumerate(page.elements) if tag == "article" and length[e]]
+    if articles:
+        mean = summed(page, sizes * density) / np.maximum(length, 1)
+        heaviest = max(articles, key=lambda e: weight[e])
+        parts = [e for e in articles if page.elements[e][1] == page.elements[heaviest][1] and mean[e] >= mean[heaviest] / 2]
+        if sum(weight[e] for e in parts) > weight[0] / 2:
+            return parts, True
+    mains = [e for e, (tag, _, _) in enumerate(page.elements) if tag == "main" and weight[e] > weight[0] / 2]
+    if mains:
+        return mains[:1], True
+    return [max(e for e, (tag, _, _) in enumerate(page.elements) if (tag in SECTIONS or e == 0) and weight[e] >= 0.8 * weight[0])], False
+
+
 def main_text(html: str | None) -> str:
     """The main text of a page, its blocks joined by an empty line; empty if it has none."""
     page = Lines()
@@ -165,26 +195,16 @@ def main_text(html: str | None) -> str:
     sizes = np.fromiter(map(len, texts), float)
     density = smoothed(sizes / np.array(tags))
     dense = density >= threshold(density)
-
-    weight = np.zeros(len(page.elements))
-    np.add.at(weight, np.array(places), np.where(dense, sizes, 0))
-    for element in range(len(page.elements) - 1, 0, -1):  # parents come before their children
-        weight[page.elements[element][1]] += weight[element]
-    within = [e for e, (tag, _, outside) in enumerate(page.elements) if tag in ("article", "main") and not outside and weight[e]]
-    articles = [e for e in within if page.elements[e][0] == "article"] or within
-    if articles:
-        region = max(articles, key=lambda e: weight[e])
-    else:
-        region = max(e for e, (tag, _, _) in enumerate(page.elements) if (tag in SECTIONS or e == 0) and weight[e] >= 0.8 * weight[0])
+    regions, named = content_region(page, sizes, density)
 
     inside = np.zeros(len(page.elements), bool)
     heading = np.zeros(len(page.elements), bool)
-    inside[region] = True
+    inside[regions] = True
     for element, (tag, parent, _) in enumerate(page.elements):
         inside[element] |= parent >= 0 and inside[parent]
         heading[element] = tag in HEADINGS or (parent >= 0 and heading[parent])
     chosen = inside[list(places)]
-    if not articles:  # no element says where the article is, so lists of links have to go by their ratio
+    if not named:  # no element says where the article is, so lists of links have to go by their ratio
         chosen &= dense | (np.array(linked) < 0.5)
         first = int(np.argmax(chosen))
         while first > 0 and heading[places[first - 1]]:  # the title may stand before the region

@@ -35,6 +35,24 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+STORY = [f"Part {n} of the story has a sentence that goes on for quite a while, as such sentences do." for n in range(8)]
+PARAGRAPHS = "".join(f"<p>{part}</p>" for part in STORY)
+TEASER = "<article><p>Another story, told in one sentence that is as long as any of the others here.</p></article>"
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<body><nav><a href=/>Home</a></nav>" + "".join(f"<article><p>{part}</p></article>" for part in STORY),
+        f"<body><div>{TEASER}</div><div class=story>{PARAGRAPHS}</div>",
+        f"<body><div>{TEASER}</div><main>{PARAGRAPHS}</main>",
+        f"<article>{PARAGRAPHS}</article><section id=comments>{'<p>I disagree with every single word of this.</p>' * 300}</section>",
+    ],
+)
+def test_the_whole_story_whatever_is_around_it(html):
+    assert main_text(html) == "\n\n".join(STORY)
+
+
 def test_very_long_and_deep_pages():
     assert len(main_text("<article>" + "<p>word &amp; word</p>" * 20_000)) == 20_000 * 13 - 2
     assert main_text("<div>" * 5_000 + "deep") == "deep"
