@@ -6,7 +6,8 @@ the two, smoothed over neighbouring lines so that a short paragraph counts with
 split by a threshold into two clusters. The element that holds most text of the upper cluster is the
 content region; article elements are it where they hold most of that text together. All its lines
 belong to the main text but for those in elements that declare themselves to be something else:
-navigation, forms, adverts, reader comments and the like.
+navigation, forms, adverts, reader comments and the like. Such a declaration does not count where the
+element wraps the page's text, as a form around the whole body does.
 """
 
 from __future__ import annotations
@@ -30,11 +31,10 @@ BLOCKS = frozenset(
 )
 # Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements whose text never belongs to an article.
-OUTSIDE = frozenset(
-    """aside button canvas datalist dialog footer form head iframe menu nav noscript object script select style svg
-    template textarea title""".split()
-)
+# Elements whose text is not part of what a page says.
+UNREAD = frozenset("button canvas datalist iframe object script select style svg template textarea title".split())
+# Elements whose text does not belong to an article, unless they wrap the page.
+OUTSIDE = frozenset("aside dialog footer form head menu nav noscript".split())
 # Parts of class names, ids and roles that tell the same.
 LABELS = frozenset(
     """ad ads advert advertisement advertisements adverts alert alertdialog banner breadcrumb breadcrumbs comment
@@ -44,6 +44,8 @@ LABELS = frozenset(
 )
 # What an opening tag closes if it is still open: paragraphs end at any block, items at the next one.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",), "option": ("option",)}
+# Tags and labels of what stands beside an article, however long it is; they wrap a page only if it has no other text.
+BESIDE = frozenset("aside comment comments discussion disqus footer menu nav related replies responses".split())
 SECTIONS = frozenset("article body div html main section table tbody td tr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup header".split())
 SMOOTHING = 1.5  # standard deviation of the Gaussian, in lines
@@ -54,7 +56,9 @@ class Lines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.elements: list[tuple[str, int, bool]] = [("", -1, False)]  # tag, parent, whether outside the article
+        self.elements: list[tuple[str, int, bool]] = [("", -1, False)]  # tag, parent, whether declared outside the article
+        self.beside: set[int] = set()  # those of them that say what they are by one of BESIDE
+        self._unread = [False]
         self.open = [0]
         self.lines: list[tuple[int, str, int, float]] = []
         self._text: list[str] = []
@@ -62,7 +66,7 @@ class Lines(HTMLParser):
 
     def end_line(self) -> None:
         text = " ".join("".join(self._text).split())
-        if text and not self.elements[self.open[-1]][2]:
+        if text and not self._unread[self.open[-1]]:
             self.lines.append((self.open[-1], text, max(1, self._tags), self._linked / max(1, sum(map(len, self._text)))))
             self._tags = 0
         self._text, self._linked = [], 0
@@ -97,24 +101,31 @@ class Lines(HTMLParser):
         if tag in VOID:
             return
         parent = self.open[-1]
-        outside = self.elements[parent][2] or tag in OUTSIDE or self._labelled(tag, dict(attrs))
+        label = self._label(tag, dict(attrs))
+        outside = tag in OUTSIDE or label is not None
         if tag == "header":  # an article's own header has its title
             outside = outside or self._latest(("article", "main")) is None
+        if tag in BESIDE or label in BESIDE:
+            self.beside.add(len(self.elements))
         self.elements.append((tag, parent, outside))
+        self._unread.append(self._unread[parent] or tag in UNREAD)
         self.open.append(len(self.elements) - 1)
         self._links += tag == "a"
 
     @staticmethod
-    def _labelled(tag: str, attrs: dict[str, str | None]) -> bool:
+    def _label(tag: str, attrs: dict[str, str | None]) -> str | None:
+        """The word that declares an element to be outside the article, if there is one."""
         if tag in ("html", "body", "main"):
-            return False
+            return None
         if "hidden" in attrs:
-            return True
+            return "hidden"
         for name in " ".join(attrs.get(a) or "" for a in ("class", "id", "role")).split():
             parts = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)
-            if parts and parts[0].lower() not in ("has", "with", "no", "is") and not LABELS.isdisjoint(p.lower() for p in parts):
-                return True
-        return False
+            if parts and parts[0].lower() not in ("has", "with", "no", "is"):
+                label = next((p.lower() for p in parts if p.lower() in LABELS), None)
+                if label:
+                    return label
+        return None
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # a slash does not close an HTML element
@@ -163,6 +174,30 @@ def summed(page: Lines, amounts: np.ndarray) -> np.ndarray:
     return total
 
 
+def outside_article(page: Lines) -> np.ndarray:
+    """For each element whether it, or one around it, is declared outside the article and does not wrap the page.
+
+    An element wraps the page if it has most of the text, links aside, and next to none is left without it.
+    """
+    plain = np.array([len(text) * (1 - min(1.0, linked)) for _, text, _, linked in page.lines])
+    amount = summed(page, plain)
+    declared = [outside for _, _, outside in page.elements]
+    while True:
+        outside = np.array(declared)
+        tops = []
+        for element, (_, parent, _) in enumerate(page.elements):
+            if parent >= 0 and outside[parent]:
+                outside[element] = True
+            elif declared[element]:
+                tops.append(element)
+        widest = max(tops, key=lambda e: amount[e], default=0)
+        left = amount[0] - sum(amount[e] for e in tops)
+        allowed = 0 if widest in page.beside else 0.1 * amount[widest]
+        if not tops or amount[widest] <= amount[0] / 2 or left > allowed + 1e-6:
+            return outside
+        declared[widest] = False
+
+
 def content_region(page: Lines, sizes: np.ndarray, density: np.ndarray) -> tuple[list[int], bool]:
     """The elements that hold the main text, and whether their tags say so.
 
@@ -191,7 +226,16 @@ def main_text(html: str | None) -> str:
     page.end_line()
     if not page.lines:
         return ""
-    places, texts, tags, linked = zip(*page.lines)
+    outside, lines, passed = outside_article(page), [], 0
+    for place, text, tags, linked in page.lines:
+        passed += tags
+        if not outside[place]:  # the tags of what is left out count for the next line
+            lines.append((place, text, passed, linked))
+            passed = 0
+    page.lines = lines
+    if not lines:
+        return ""
+    places, texts, tags, linked = zip(*lines)
     sizes = np.fromiter(map(len, texts), float)
     density = smoothed(sizes / np.array(tags))
     dense = density >= threshold(density)

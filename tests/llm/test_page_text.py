@@ -46,6 +46,9 @@ TEASER = "<article><p>Another story, told in one sentence that is as long as any
         "<body><nav><a href=/>Home</a></nav>" + "".join(f"<article><p>{part}</p></article>" for part in STORY),
         f"<body><div>{TEASER}</div><div class=story>{PARAGRAPHS}</div>",
         f"<body><div>{TEASER}</div><main>{PARAGRAPHS}</main>",
+        f"<body><form id=aspnetForm><nav><a href=/>Home</a></nav><div>{PARAGRAPHS}</div><footer>Imprint</footer></form>",
+        f'<body><a href="#c">Skip</a><div class="content-sidebar-wrap"><main>{PARAGRAPHS}</main><aside>More</aside></div>',
+        f'<form><div class="content-sidebar-wrap"><article>{PARAGRAPHS}</article></div></form>',
         f"<article>{PARAGRAPHS}</article><section id=comments>{'<p>I disagree with every single word of this.</p>' * 300}</section>",
     ],
 )
