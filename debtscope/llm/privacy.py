@@ -3,9 +3,9 @@
 Four kinds of personal data have a fixed form: mail addresses, IP addresses, card numbers and
 phone numbers. Words near them can reveal as much, such as a name that always stands beside the
 same phone number. So the corpus tells how much each word gives away: of the texts that hold the
-word, the share that hold it beside one and the same entity. A word from which the entity can be
-guessed at least every second time is treated as personal data wherever it occurs, unless the
-evidence is mostly one passage repeated in copies.
+word, the share that hold it in one sentence with one and the same entity. A word from which the
+entity can be guessed at least every second time is treated as personal data wherever it occurs.
+Near copies of a text count as one.
 
 All of it runs as DataFrame expressions. Positions count code points from 0, ends exclusive.
 """
@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from debtscope.llm.ngram_join import similar_groups
 from debtscope.llm.storage import Workspace
 from debtscope.sources.tables import read_table
 
@@ -27,10 +28,10 @@ FORMS = {
 }
 BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 WORD = r"[\p{L}\p{N}]+"
-NEAR = 4  # words on either side of an entity that may reveal it
-REACH = 80  # characters on either side in which those words are looked for
-DISCLOSURE = 0.5  # share of a word's texts that have it beside one entity, from which it is personal
-EVIDENCE = 3  # different surroundings that such a word must have been seen in
+SENTENCE_END = r"[\r\n]+|(?<=[.!?])\s+(?![0-9(])"  # a phone number may go on after a full stop
+ENTITIES = "|".join((FORMS["email"], FORMS["ip"], FORMS["phone"], r"[0-9](?:[ -]?[0-9]){15,}+"))
+DISCLOSURE = 0.5  # share of a word's texts that have it with one entity, from which it is personal
+EVIDENCE = 3  # different texts that must have such a word with the entity
 
 SPAN = "array<struct<start:int,end:int,value:string>>"
 
@@ -79,34 +80,39 @@ def personal_spans(kind: str, text: Column) -> Column:
 def revealing_words(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc, terms): for each document, the words in it that give away an entity somewhere in the corpus.
 
-    Copies of a text count once. A word's surroundings are the other words near the entity; where
-    these differ in fewer than half of the texts, the word belongs to a repeated passage and stays.
+    Near copies of a text count once, so a line that otherwise different texts share is full evidence.
     """
     texts = docs.select(F.col(key).alias("doc"), F.coalesce(text, F.lit("")).alias("text"), F.xxhash64(text).alias("copy"))
-    entity = F.explode(F.concat(*(personal_spans(kind, F.col("text")) for kind in FORMS)))
-    words = lambda part: F.regexp_extract_all(F.lower(part), F.lit(WORD), F.lit(0))
-    before = words(F.substring(F.col("text"), F.greatest(F.col("e.start") - REACH, F.lit(0)) + 1, F.least(F.col("e.start"), F.lit(REACH))))
-    after = words(F.substring(F.col("text"), F.col("e.end") + 1, F.lit(REACH)))
-    near = F.concat(F.slice(F.reverse(before), 1, NEAR), F.slice(after, 1, NEAR))
-    seen = texts.select("text", "copy", entity.alias("e")).select(
-        "copy", F.lower("e.value").alias("entity"), near.alias("near")
-    )
-    together = (
-        seen.select("copy", "entity", F.xxhash64("near").alias("around"), F.explode(F.array_distinct("near")).alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.count_distinct("copy").alias("texts"), F.count_distinct("around").alias("surroundings"))
-        .where((F.col("surroundings") >= EVIDENCE) & (2 * F.col("surroundings") >= F.col("texts")))
-        .groupBy("term")
-        .agg(F.max("texts").alias("texts"))
-    )
+    sentences = texts.where(F.col("text").rlike("[@0-9]")).select("doc", "copy", F.explode(F.split("text", SENTENCE_END)).alias("sentence"))
+    found = F.concat(*(personal_spans(kind, F.col("sentence")) for kind in FORMS))
+    entities = F.array_distinct(F.transform(found, lambda s: F.lower(s["value"])))
+    words = F.regexp_extract_all(F.lower(F.regexp_replace("sentence", ENTITIES, " ")), F.lit(WORD), F.lit(0))
     with Workspace(docs.sparkSession) as work:
-        suspects = work.keep(together)
+        seen = work.keep(
+            sentences.where(F.col("sentence").rlike("[@0-9]"))
+            .select("doc", "copy", "sentence", F.explode(entities).alias("entity"))
+        )
+        often = seen.groupBy("entity").agg(F.count_distinct("copy").alias("texts")).where(F.col("texts") >= EVIDENCE)
+        together = work.keep(
+            seen.join(often.select("entity"), "entity")
+            .select("doc", "copy", "entity", F.explode(F.array_distinct(words)).alias("term"))
+            .distinct()
+        )
+
+        def suspected(evidence: DataFrame) -> DataFrame:
+            pairs = evidence.groupBy("entity", "term").agg(F.count_distinct("copy").alias("texts"))
+            return pairs.where(F.col("texts") >= EVIDENCE).groupBy("term").agg(F.max("texts").alias("texts"))
+
         places = work.keep(
             texts.select("doc", "copy", F.explode(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")).alias("term"))
-            .join(suspects.select("term"), "term")
+            .join(suspected(together).select("term"), "term")
             .distinct()
         )
-        spread = places.groupBy("term").agg(F.count_distinct("copy").alias("all_texts"))
+        concerned = texts.join(places.select("doc").distinct(), "doc", "left_semi").select(F.col("doc").alias("doc_id"), "text")
+        groups = similar_groups(concerned)
+        repeats = work.keep(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("doc")))
+        spread = places.join(repeats, "doc", "left_anti").groupBy("term").agg(F.count_distinct("copy").alias("all_texts"))
+        suspects = suspected(together.join(repeats, "doc", "left_anti"))
         revealing = suspects.join(spread, "term").where(F.col("texts") >= DISCLOSURE * F.col("all_texts")).select("term")
         return work.outlive(places.join(revealing, "term").groupBy("doc").agg(F.collect_set("term").alias("terms")))
 

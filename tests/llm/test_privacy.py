@@ -77,6 +77,19 @@ def test_words_that_reveal_an_entity(spark):
     assert clean[-1].text == "Quolda waits by [ip] for the train"
 
 
+def test_a_contact_line_shared_by_different_texts(spark):
+    line = "For questions about this text write to our colleague Jorunn Qvale, press@office.example, at the office."  # made up
+    topics = ["Rain fell on the hills all night", "Two ships left port at dawn", "A new bridge opens in spring", "Bakers want cheaper flour"]
+    texts = [f"{topic}.\n{line}" for topic in topics]
+    plain = line.replace("Jorunn Qvale, press@office.example, ", "")
+    texts += [f"{plain} {word} {word} {word} {word} {word} {word}" for word in ("one", "green", "seven", "lamp", "tree")]
+    copied = "Wendel Okpara sells old clocks and maps and answers mail sent to shop@clocks.example within one or two working days"  # made up
+    texts += [f"{copied} {'and a few more words of no weight ' * 4}{end}" for end in ("a", "b", "c", "d", "e")]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc: sorted(r.terms) for r in privacy.revealing_words(df).collect()}
+    assert found == {i: ["jorunn", "qvale"] for i in range(4)}
+
+
 def test_redaction_keeps_columns_and_counts_characters(spark, docs):
     df = docs.withColumn("n_chars", F.length("text").cast("long"))
     out = privacy.remove_personal_data(spark, df, "")
