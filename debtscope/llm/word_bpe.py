@@ -23,6 +23,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from debtscope.llm.word_grams import in_portions
 from debtscope.sources.tables import read_table
 
 WORD_END = "</w>"
@@ -221,20 +222,6 @@ class WordCodec:
         return out
 
 
-def in_portions(values: pa.Array, size: int = 4_000_000) -> Iterator[list]:
-    """The values of a column as lists whose texts have about ``size`` characters at most, or one value."""
-    some, total = [], 0
-    for value in values:
-        value = value.as_py()
-        if some and total + len(value or "") > size:
-            yield some
-            some, total = [], 0
-        some.append(value)
-        total += len(value or "")
-    if some:
-        yield some
-
-
 def encode(docs: DataFrame, vocabulary: str, text: str = "text", name: str = "ids") -> DataFrame:
     """``docs`` with the token ids of ``text`` in its place, as an array called ``name``.
 

@@ -6,7 +6,10 @@ return. With 64 bits, even a hundred billion different runs hardly ever share a
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)  # odd, so that multiplying loses no bits
@@ -43,3 +46,17 @@ def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     for at in range(n):
         grams = grams * FACTOR + words[at : at + count]
     return mixed(grams)
+
+
+def in_portions(values: pa.Array, size: int = 4_000_000) -> Iterator[list]:
+    """The values of a column as lists whose texts have about ``size`` characters at most, or one value."""
+    some, total = [], 0
+    for value in values:
+        value = value.as_py()
+        if some and total + len(value or "") > size:
+            yield some
+            some, total = [], 0
+        some.append(value)
+        total += len(value or "")
+    if some:
+        yield some
