@@ -19,7 +19,6 @@ from itertools import chain
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,15 +26,19 @@ from debtscope.llm.word_grams import in_portions
 from debtscope.sources.tables import read_table
 
 WORD_END = "</w>"
-# How a lower-case text is split into words. Texts with characters whose treatment depends on the version
-# of Unicode or on their neighbours are normalised and split by the tokenizers library.
-WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+""")
-UNUSUAL = re.compile("[^\0-\u02ff\u0370-\u03a2\u03a4-\u052f]")
+# Texts with characters whose treatment depends on the version of Unicode or on their neighbours are
+# normalised and split by the tokenizers library; these are most letters of Europe.
+USUAL = [*range(0x300), *range(0x370, 0x3A3), *range(0x3A4, 0x530)]
 SHORT = 100  # characters of words that are merged together rather than one by one
 REMEMBERED = 200_000  # words whose ids a task remembers
 REMEMBERED_LENGTH = 64  # longer words hardly ever return
 
 
+def usual(category: str = "") -> str:
+    """Those of the ``USUAL`` characters whose category starts so, as they stand in a pattern's brackets."""
+    return "".join(re.escape(chr(c)) for c in USUAL if unicodedata.category(chr(c)).startswith(category))
+
+
 class Merges:
     """The merges of a vocabulary, by rank, and what they say about neighbours.
 
@@ -177,27 +180,37 @@ class Merges:
 
 
 class WordCodec:
-    """Encodes texts by a vocabulary file of the tokenizers library; built once in each task."""
+    """Encodes texts by a vocabulary file of the tokenizers library.
+
+    It travels as the file's content, and each Python worker that receives it builds it once.
+    """
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
+        self._vocabulary = vocabulary
         rules, content = Tokenizer.from_str(vocabulary), json.loads(vocabulary)
         self._normalise, self._split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
         merges = (tuple(m.split(" ") if isinstance(m, str) else m) for m in content["model"]["merges"])
         self._merges = Merges(content["model"]["vocab"], list(merges))
         self._special = {token["content"]: np.int32(token["id"]).tobytes() for token in content["added_tokens"]}
-        self._cut = regex.compile("(" + "|".join(map(regex.escape, self._special)) + ")").split if self._special else lambda text: [text]
+        self._cut = re.compile("(" + "|".join(map(re.escape, self._special)) + ")").split if self._special else lambda text: [text]
         # Bytes that are no visible character are spelt with characters from 256 on.
         visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
         hidden = [byte for byte in range(256) if byte not in visible]
         self._spelling = {byte: 256 + number for number, byte in enumerate(hidden)}
+        self._unusual = re.compile(f"[^{usual()}]").search
+        letter, number, blank = usual("L"), usual("N"), "\t-\r \x85\xa0"
+        self._find = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{letter}]+|[{number}]|[^{blank}{letter}{number}]+").findall
         self._known: dict[str, bytes] = {}
 
+    def __reduce__(self):
+        return WordCodec, (self._vocabulary,)
+
     def _words(self, text: str) -> list[str]:
         """A text's words after normalising."""
-        if UNUSUAL.search(text) is None:
-            return WORD.findall(unicodedata.normalize("NFC", text).lower())
+        if self._unusual(text) is None:
+            return self._find(unicodedata.normalize("NFC", text).lower())
         text = self._normalise(text)
         return [text[start:end] for _, (start, end) in self._split(text)]
 
@@ -228,12 +241,12 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", name: str = "id
     ``vocabulary`` is the content of a vocabulary file. Each row is encoded by itself, repeated or not;
     null and empty texts have no ids. Another column called ``name`` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast(WordCodec(vocabulary))
     kept = [c for c in docs.columns if c not in (text, name)]
     schema = docs.select(*kept, F.array().cast("array<int>").alias(name)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = WordCodec(shared.value)
+        codec = shared.value
         for batch in batches:
             ids = [found for some in in_portions(batch[text]) for found in codec.encode([t or "" for t in some])]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(ids, pa.list_(pa.int32()))], [*kept, name])

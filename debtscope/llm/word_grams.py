@@ -48,7 +48,7 @@ def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return mixed(grams)
 
 
-def in_portions(values: pa.Array, size: int = 4_000_000) -> Iterator[list]:
+def in_portions(values: pa.Array, size: int = 1_000_000) -> Iterator[list]:
     """The values of a column as lists whose texts have about ``size`` characters at most, or one value."""
     some, total = [], 0
     for value in values:
