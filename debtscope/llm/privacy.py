@@ -2,10 +2,10 @@
 
 Four kinds of personal data have a fixed form: mail addresses, IP addresses, card numbers and
 phone numbers. Words near them can reveal as much, such as a name that always stands beside the
-same phone number. So the corpus tells how much each word gives away: of the texts that hold the
-word, the share that hold it in one sentence with one and the same entity. A word from which the
-entity can be guessed at least every second time is treated as personal data wherever it occurs.
-Near copies of a text count as one.
+same phone number. So the corpus tells how much each word gives away: how many bits of information
+are missing to tell the entity from the word, as texts with the word have both in one sentence more
+or less often. A word that leaves one bit open or less, so that the entity can be guessed at least
+every second time, is treated as personal data wherever it occurs.
 
 All of it runs as DataFrame expressions. Positions count code points from 0, ends exclusive.
 """
@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from debtscope.llm.ngram_join import similar_groups
 from debtscope.llm.storage import Workspace
 from debtscope.sources.tables import read_table
 
@@ -30,8 +29,10 @@ BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 WORD = r"[\p{L}\p{N}]+"
 SENTENCE_END = r"[\r\n]+|(?<=[.!?])\s+(?![0-9(])"  # a phone number may go on after a full stop
 ENTITIES = "|".join((FORMS["email"], FORMS["ip"], FORMS["phone"], r"[0-9](?:[ -]?[0-9]){15,}+"))
-DISCLOSURE = 0.5  # share of a word's texts that have it with one entity, from which it is personal
+UNCERTAINTY = 1.0  # bits that are missing to tell an entity from a personal word, at most
 EVIDENCE = 3  # different texts that must have such a word with the entity
+SHINGLE = r"(?<!\S)(?=(\S+(?:\s+\S+){0,4}))"  # every five words in a row, also where they overlap
+SAMPLES = 4  # smallest hashes by which near copies are told
 
 SPAN = "array<struct<start:int,end:int,value:string>>"
 
@@ -77,44 +78,55 @@ def personal_spans(kind: str, text: Column) -> Column:
     return F.filter(_located(text, F.lit(FORMS[kind])), lambda s: _valid(kind, s["value"]))
 
 
+def different_texts(texts: DataFrame) -> DataFrame:
+    """(doc): documents of ``texts`` that are no near copies of one another, for each group one of them.
+
+    What counts is the text apart from sentences with digits or addresses, where there is any. Of each
+    document, the five words with the smallest hash are looked at, for ``SAMPLES`` ways of hashing. It stays
+    if no document with a smaller key has the same ones in any of them. Near copies hardly ever pass
+    all of these tests, and other texts seldom fail one.
+    """
+    other = F.array_join(F.filter(F.split("text", SENTENCE_END), lambda s: ~s.rlike("[@0-9]")), " ")
+    body = F.when(other.rlike(r"\S"), other).otherwise(F.col("text"))
+    shingles = texts.select("doc", F.regexp_extract_all(body, F.lit(SHINGLE), F.lit(1)).alias("shingles"))
+    hashed = lambda way: lambda shingle: F.xxhash64(shingle, F.lit(way))
+    smallest = [F.array_min(F.transform("shingles", hashed(way))) for way in range(SAMPLES)]
+    samples = shingles.select("doc", F.posexplode(F.array(*smallest)).alias("way", "shingle"))
+    first = samples.groupBy("way", "shingle").agg(F.min("doc").alias("doc"))
+    return first.groupBy("doc").count().where(F.col("count") == SAMPLES).select("doc")
+
+
 def revealing_words(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc, terms): for each document, the words in it that give away an entity somewhere in the corpus.
 
-    Near copies of a text count once, so a line that otherwise different texts share is full evidence.
+    The evidence must come from texts that are no near copies. A line that otherwise different texts
+    share is full evidence.
     """
-    texts = docs.select(F.col(key).alias("doc"), F.coalesce(text, F.lit("")).alias("text"), F.xxhash64(text).alias("copy"))
-    sentences = texts.where(F.col("text").rlike("[@0-9]")).select("doc", "copy", F.explode(F.split("text", SENTENCE_END)).alias("sentence"))
+    texts = docs.select(F.col(key).alias("doc"), F.coalesce(text, F.lit("")).alias("text"))
+    sentences = texts.where(F.col("text").rlike("[@0-9]")).select("doc", F.explode(F.split("text", SENTENCE_END)).alias("sentence"))
     found = F.concat(*(personal_spans(kind, F.col("sentence")) for kind in FORMS))
     entities = F.array_distinct(F.transform(found, lambda s: F.lower(s["value"])))
     words = F.regexp_extract_all(F.lower(F.regexp_replace("sentence", ENTITIES, " ")), F.lit(WORD), F.lit(0))
+    all_words = texts.select("doc", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("term"))
     with Workspace(docs.sparkSession) as work:
-        seen = work.keep(
-            sentences.where(F.col("sentence").rlike("[@0-9]"))
-            .select("doc", "copy", "sentence", F.explode(entities).alias("entity"))
-        )
-        often = seen.groupBy("entity").agg(F.count_distinct("copy").alias("texts")).where(F.col("texts") >= EVIDENCE)
+        seen = work.keep(sentences.where(F.col("sentence").rlike("[@0-9]")).select("doc", "sentence", F.explode(entities).alias("entity")))
+        often = seen.groupBy("entity").agg(F.count_distinct("doc").alias("texts")).where(F.col("texts") >= EVIDENCE)
         together = work.keep(
-            seen.join(often.select("entity"), "entity")
-            .select("doc", "copy", "entity", F.explode(F.array_distinct(words)).alias("term"))
-            .distinct()
+            seen.join(often.select("entity"), "entity").select("doc", "entity", F.explode(F.array_distinct(words)).alias("term")).distinct()
         )
-
-        def suspected(evidence: DataFrame) -> DataFrame:
-            pairs = evidence.groupBy("entity", "term").agg(F.count_distinct("copy").alias("texts"))
-            return pairs.where(F.col("texts") >= EVIDENCE).groupBy("term").agg(F.max("texts").alias("texts"))
-
-        places = work.keep(
-            texts.select("doc", "copy", F.explode(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")).alias("term"))
-            .join(suspected(together).select("term"), "term")
-            .distinct()
+        different = different_texts(texts.join(together.select("doc").distinct(), "doc", "left_semi")).withColumn("different", F.lit(1))
+        suspects = (
+            together.join(different, "doc", "left")
+            .groupBy("entity", "term")
+            .agg(F.count("*").alias("texts"), F.count("different").alias("different"))
+            .where(F.col("different") >= EVIDENCE)
+            .groupBy("term")
+            .agg(F.max("texts").alias("texts"))
         )
-        concerned = texts.join(places.select("doc").distinct(), "doc", "left_semi").select(F.col("doc").alias("doc_id"), "text")
-        groups = similar_groups(concerned)
-        repeats = work.keep(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("doc")))
-        spread = places.join(repeats, "doc", "left_anti").groupBy("term").agg(F.count_distinct("copy").alias("all_texts"))
-        suspects = suspected(together.join(repeats, "doc", "left_anti"))
-        revealing = suspects.join(spread, "term").where(F.col("texts") >= DISCLOSURE * F.col("all_texts")).select("term")
-        return work.outlive(places.join(revealing, "term").groupBy("doc").agg(F.collect_set("term").alias("terms")))
+        spread = all_words.groupBy("term").agg(F.count("*").alias("all_texts"))  # added up in each task first
+        missing = F.log2(F.col("all_texts") / F.col("texts"))
+        revealing = work.keep(work.keep(suspects).join(spread, "term").where(missing <= UNCERTAINTY).select("term"))
+        return work.outlive(all_words.join(revealing, "term").groupBy("doc").agg(F.collect_set("term").alias("terms")))
 
 
 def find_personal_data(docs: DataFrame, revealing: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
