@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from debtscope.llm.storage import Workspace
-from debtscope.llm.word_grams import WordHashes, gram_hashes
+from debtscope.llm.word_grams import WordHashes, gram_hashes, smallest_within
 from debtscope.sources.tables import read_table
 
 WINDOW = 20
@@ -40,9 +40,10 @@ def landmarks(words: np.ndarray, window: int, phrase: int) -> tuple[np.ndarray,
     width = window - phrase + 1
     if len(grams) < width:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
-    least = np.lib.stride_tricks.sliding_window_view(grams, width).min(axis=1)
-    around = np.pad(least, width - 1)
-    places = np.flatnonzero(np.lib.stride_tricks.sliding_window_view(around, width).max(axis=1) == grams)
+    least = smallest_within(grams, width)
+    # A phrase counts if one of the windows around it has it as its smallest: if their largest minimum is the phrase's own.
+    around = ~smallest_within(~np.pad(least, width - 1), width)
+    places = np.flatnonzero(around == grams)
     return places, grams[places]
 
 

@@ -18,7 +18,7 @@ FACTOR = np.uint64(0x9E3779B97F4A7C15)  # odd, so that multiplying loses no bits
 class WordHashes(dict):
     """Hashes words, and remembers the frequent ones; emptied when it has grown large."""
 
-    LIMIT = 1_000_000
+    LIMIT = 200_000
 
     def __missing__(self, word: bytes) -> int:
         found = self[word] = xxhash.xxh3_64_intdigest(word)
@@ -39,15 +39,27 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     """The hash of each run of ``n`` words, by its first word; none if there are fewer words."""
-    count = len(words) - n + 1
-    if count <= 0:
+    if len(words) < n:
         return np.empty(0, np.uint64)
-    grams = np.zeros(count, np.uint64)
-    for at in range(n):
-        grams = grams * FACTOR + words[at : at + count]
+    grams, length, power = words, 1, FACTOR  # the power that goes with the length
+    with np.errstate(over="ignore"):
+        for bit in bin(n)[3:]:  # twice as long each time, and one word more where the bit is set
+            grams = grams[:-length] * power + grams[length:]
+            length, power = 2 * length, power * power
+            if bit == "1":
+                grams = grams[:-1] * FACTOR + words[length:]
+                length, power = length + 1, power * FACTOR
     return mixed(grams)
 
 
+def smallest_within(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` values in a row."""
+    length = 1
+    while 2 * length <= width:
+        values, length = np.minimum(values[:-length], values[length:]), 2 * length
+    return np.minimum(values[: len(values) - (width - length)], values[width - length :])
+
+
 def in_portions(values: pa.Array, size: int = 1_000_000) -> Iterator[list]:
     """The values of a column as lists whose texts have about ``size`` characters at most, or one value."""
     some, total = [], 0
