@@ -6,9 +6,9 @@ A passage counts as repeated from ``window`` words on. The corpus is read three
    choose equal ones and every window has at least one. Counting them confirms which phrases recur.
 2. Documents are dealt out in blocks. Each block compiles its recurring phrases into an Aho-Corasick
    automaton, which finds every occurrence of them in one pass over each document. Only windows
-   around an occurrence can recur; of these, the blocks report the first place of each.
-3. Each block learns where in the corpus its recurring windows came first, and removes the words
-   that later ones cover.
+   around an occurrence can recur; the blocks note where these lie, and report the first place of each.
+3. Each block learns which of its windows came earlier in other blocks, compares the noted ones with
+   each other, and removes the words that later ones cover.
 
 Hashes travel in packets, one for each range of their values. A batch or block reports each phrase
 and window once, so what is gathered on one of them is bounded by the number of batches or blocks,
@@ -22,6 +22,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,6 +99,17 @@ def by_block(hashes: np.ndarray, blocks: np.ndarray) -> pa.Table:
     return pa.table({"block": pa.array(unique, pa.int64()), "hashes": pa.array([part.tobytes() for part in parts], pa.binary())})
 
 
+def in_order(texts: pa.Table) -> tuple[list[int | None], np.ndarray, list[list[bytes]]]:
+    """(keys, places, words) of a block's documents by key and text, those without a key last.
+
+    A place is the key, or the largest number there is.
+    """
+    texts = texts.take(pc.sort_indices(texts, [("doc", "ascending"), ("text", "ascending")]))
+    last = pa.scalar(np.iinfo(np.int64).max, pa.int64())
+    words = [text.as_py().encode().split() for text in texts["text"]]
+    return texts["doc"].to_pylist(), pc.fill_null(texts["doc"], last).to_numpy(), words
+
+
 def recurring_phrases(docs: DataFrame, work: Workspace, ranges: int, window: int, phrase: int) -> DataFrame:
     """(block, hashes): the landmarks of each block that recur in the corpus.
 
@@ -134,36 +146,45 @@ def recurring_phrases(docs: DataFrame, work: Workspace, ranges: int, window: int
     return compared.union(named.where("range IS NULL").select("block", "hashes"))
 
 
-def earlier_windows(docs: DataFrame, phrases: DataFrame, ranges: int, window: int, phrase: int) -> DataFrame:
-    """(block, hashes): the windows of each block that start earlier in another block."""
+def earlier_windows(docs: DataFrame, phrases: DataFrame, work: Workspace, ranges: int, window: int, phrase: int) -> DataFrame:
+    """(block, hashes, stretches): what each block has to know of its windows.
+
+    ``hashes`` are those of windows that start earlier in another block. ``stretches`` say where windows
+    lie that can recur at all: the number of the document, the first and the last place, for each stretch.
+    """
 
     def locate(texts: pa.Table, known: pa.Table) -> pa.Table:
         hashes = WordHashes()
         wanted = np.unique(gathered(known["hashes"], np.uint64))
-        documents, arrays, phrases = [], [], {}
-        for number, text in enumerate(texts["text"]):
-            documents.append(text.as_py().encode().split())
-            arrays.append(hashes.of(documents[-1]))
+        _, order, documents = in_order(texts)
+        arrays, phrases = [], {}
+        for number, words in enumerate(documents):
+            arrays.append(hashes.of(words))
             places, found = landmarks(arrays[-1], window, phrase)
             at = np.minimum(np.searchsorted(wanted, found), max(0, len(wanted) - 1))
             recurs = wanted[at] == found if len(wanted) else np.zeros(len(found), bool)
             for gram, place in zip(found[recurs].tolist(), places[recurs].tolist()):
                 phrases.setdefault(gram, (number, place))
-        windows, holders = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-        for doc, array, places in zip(texts["doc"].to_pylist(), arrays, occurrences(documents, list(phrases.values()), phrase)):
-            own = gram_hashes(array, window)
+        windows, holders, stretches = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty((0, 3), np.int64)]
+        for number, (array, places) in enumerate(zip(arrays, occurrences(documents, list(phrases.values()), phrase))):
+            count = len(array) - window + 1
+            if count <= 0 or not len(places):
+                continue
             # A phrase lies in the windows that start up to window - phrase words before it.
-            near = np.bincount(np.clip(places - (window - phrase), 0, len(own)), minlength=len(own) + 1)
-            near = near - np.bincount(np.clip(places + 1, 0, len(own)), minlength=len(own) + 1)
-            windows.append(own[np.cumsum(near)[:-1] > 0])
-            holders.append(np.full(len(windows[-1]), doc, np.int64))
+            near = np.bincount(np.clip(places - (window - phrase), 0, count), minlength=count + 1)
+            near = near - np.bincount(np.clip(places + 1, 0, count), minlength=count + 1)
+            edges = np.flatnonzero(np.diff(np.cumsum(near)[:-1] > 0, prepend=False, append=False)).reshape(-1, 2)
+            stretches.append(np.column_stack([np.full(len(edges), number), edges]))
+            windows += [gram_hashes(array[start : end + window - 1], window) for start, end in edges.tolist()]
+            holders.append(np.full(int((edges[:, 1] - edges[:, 0]).sum()), order[number]))
         windows, holders = np.concatenate(windows), np.concatenate(holders)
-        order = np.lexsort((holders, windows))
-        unique, first = np.unique(windows[order], return_index=True)
-        parts = [(number, texts["block"][0].as_py(), *rest) for number, rest in scattered(ranges, unique, holders[order][first])]
-        columns = list(zip(*parts)) or [[]] * 4
-        types = (pa.int32(), pa.int64(), pa.binary(), pa.binary())
-        return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["range", "block", "hashes", "docs"])
+        by_hash = np.lexsort((holders, windows))
+        unique, first = np.unique(windows[by_hash], return_index=True)
+        block = texts["block"][0].as_py() if len(texts) else None
+        parts = [(number, block, *rest, None) for number, rest in scattered(ranges, unique, holders[by_hash][first])]
+        parts.append((None, block, None, None, np.concatenate(stretches).tobytes()))
+        types = (pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*parts), types)], ["range", "block", "hashes", "docs", "stretches"])
 
     def compare(group: pa.Table) -> pa.Table:
         hashes, holders = gathered(group["hashes"], np.uint64), gathered(group["docs"], np.int64)
@@ -174,12 +195,14 @@ def earlier_windows(docs: DataFrame, phrases: DataFrame, ranges: int, window: in
         later = holders > holders[first][place]
         return by_block(hashes[later], blocks[later])
 
-    located = (
+    located = work.keep(
         docs.groupBy("block")
         .cogroup(phrases.groupBy("block"))
-        .applyInArrow(locate, "range int, block long, hashes binary, docs binary")
+        .applyInArrow(locate, "range int, block long, hashes binary, docs binary, stretches binary")
     )
-    return located.groupBy("range").applyInArrow(compare, "block long, hashes binary")
+    windows = located.where("range IS NOT NULL").drop("stretches")
+    earlier = windows.groupBy("range").applyInArrow(compare, "block long, hashes binary")
+    return earlier.unionByName(located.where("range IS NULL").select("block", "stretches"), allowMissingColumns=True)
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW, phrase: int = PHRASE) -> DataFrame:
@@ -187,8 +210,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
 
     Returns (``key``, n_words, n_removed, kept), ``kept`` being the other words joined by single
     spaces. Earlier means a smaller key, which must be a whole number, or a smaller position in the
-    same document. Runs are judged on the input. Null texts have no words; rows that repeat a key
-    and its text are judged alike.
+    same document; documents without a key come last, and count as one. Runs are judged on the input.
+    Null texts have no words; rows that repeat a key and its text are judged alike.
     """
     rows = docs.select(F.col(key).cast("long").alias("doc"), F.coalesce(text, F.lit("")).alias("text"))
     count = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
@@ -196,26 +219,31 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
 
     def drop(texts: pa.Table, known: pa.Table) -> pa.Table:
         hashes = WordHashes()
-        elsewhere = np.unique(gathered(known["hashes"], np.uint64))
-        order = np.argsort(texts["doc"].to_numpy(), kind="stable")
-        documents = [texts["text"][i].as_py().encode().split() for i in order.tolist()]
-        ids = texts["doc"].to_numpy()[order]
-        windows = [gram_hashes(hashes.of(words), window) for words in documents]
+        elsewhere = np.unique(gathered(known["hashes"].drop_null(), np.uint64))
+        stretches = gathered(known["stretches"].drop_null(), np.int64).reshape(-1, 3)
+        keys, order, documents = in_order(texts)
+        windows, starts = [], [np.empty(0, np.int64)]
+        for number, start, end in stretches.tolist():
+            windows.append(gram_hashes(hashes.of(documents[number][start : end + window - 1]), window))
+            starts.append(np.arange(start, end))
         every = np.concatenate([np.empty(0, np.uint64), *windows])
-        holder = np.repeat(ids, [len(own) for own in windows])
-        within = np.arange(len(every)) - np.repeat(np.cumsum([0, *map(len, windows)])[:-1], [len(own) for own in windows])
+        within = np.concatenate(starts)
+        number = np.repeat(stretches[:, 0], stretches[:, 2] - stretches[:, 1])
+        holder = order[number]
         _, first, place = np.unique(every, return_index=True, return_inverse=True)
         first = first[place]
         repeated = (holder > holder[first]) | ((holder == holder[first]) & (within > within[first]))
         if len(elsewhere):
             repeated |= elsewhere[np.minimum(np.searchsorted(elsewhere, every), len(elsewhere) - 1)] == every
-        out, at = [], 0
-        for doc, words, own in zip(ids.tolist(), documents, windows):
-            starts = np.flatnonzero(repeated[at : at + len(own)])
-            at += len(own)
-            covered = np.bincount(starts, minlength=len(words) + 1) - np.bincount(starts + window, minlength=len(words) + 1)
-            keep = np.cumsum(covered)[:-1] == 0
-            kept = words if keep.all() else [word for word, stays in zip(words, keep.tolist()) if stays]
+        later = np.flatnonzero(repeated)
+        edges = np.searchsorted(number[later], np.arange(len(documents) + 1)).tolist()
+        out = []
+        for doc, words, low, high in zip(keys, documents, edges, edges[1:]):
+            kept = words
+            if high > low:
+                starts = within[later[low:high]]
+                covered = np.bincount(starts, minlength=len(words) + 1) - np.bincount(starts + window, minlength=len(words) + 1)
+                kept = [word for word, repeats in zip(words, np.cumsum(covered).tolist()) if not repeats]
             out.append((doc, len(words), len(words) - len(kept), b" ".join(kept).decode()))
         columns = list(zip(*out)) or [[]] * 4
         types = [pa.int64(), pa.int64(), pa.int64(), pa.string()]
@@ -223,7 +251,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
 
     with Workspace(docs.sparkSession) as work:
         phrases = recurring_phrases(rows, work, count, window, phrase)
-        earlier = work.outlive(earlier_windows(rows, phrases, count, window, phrase))
+        earlier = work.outlive(earlier_windows(rows, phrases, work, count, window, phrase))
     kept = rows.groupBy("block").cogroup(earlier.groupBy("block")).applyInArrow(drop, "doc long, n_words long, n_removed long, kept string")
     return kept.withColumnRenamed("doc", key)
 

@@ -59,3 +59,10 @@ def test_every_window_has_a_landmark():
 
 def test_no_documents(spark):
     assert repeated_passages.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_repeated_rows_and_missing_keys(spark):
+    passage = " ".join(f"w{i}" for i in range(30))
+    rows = [(5, passage), (5, passage), (None, f"x {passage}"), (None, f"x {passage}"), (7, passage)]
+    found = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_removed, r.kept) for r in found) == [(0, 30, "x"), (0, 30, "x"), (5, 0, passage), (5, 0, passage), (7, 30, "")]
