@@ -55,12 +55,13 @@ class Codec:
     def first_boundary(self, text: str, start: int, at_least: int) -> int | None:
         """The first pre-token boundary at ``at_least`` or later when splitting begins at ``start``.
 
-        None if it may lie beyond ``text``: its end counts as no boundary.
+        None if it may lie beyond ``text``: its end counts as no boundary. Neither do places after white
+        space, as how that is split depends on what follows.
         """
         if start >= at_least:
             return start
         for match in self._split.finditer(text, start):
-            if match.end() >= at_least:
+            if match.end() >= at_least and not match[0].isspace():
                 return match.end() if match.end() < len(text) else None
         return None
 

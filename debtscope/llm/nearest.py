@@ -83,8 +83,10 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec
     """The ``k`` rows of ``vectors`` with the largest inner product for each row of ``queries``.
 
     Both hold (``key`` long, ``vector`` array<long>), with unique keys and no nulls; a row is not its
-    own neighbour. Returns (query_id, rank from 1, ``key``, score), ties to the smaller key.
+    own neighbour. Returns (query_id, rank from 1, ``key``, score), ties to the smaller key. Empty vectors
+    take no part.
     """
+    vectors, queries = vectors.where(F.size(vector) > 0), queries.where(F.size(vector) > 0)
     width = vectors.agg(F.max(F.size(vector)), F.count("*")).first()
     size, shards = width[0] or 0, width[1] // SHARD_ROWS + 1
 

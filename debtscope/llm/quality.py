@@ -56,7 +56,7 @@ def describe(text: str, table: np.ndarray) -> tuple[np.ndarray, dict[str, float]
         "symbols": count[12] / max(1, len(words)),
         "cells": count[11] / max(1, len(words)),
         "again": again / max(1, len(words)),
-        "variety": len(set(words[:400])) / max(1, min(400, len(words))),
+        "variety": min((len(set(words[at : at + 400])) / len(words[at : at + 400]) for at in range(0, len(words), 400)), default=0.0),
         "letters": (count[0] + count[1] + count[14]) / max(1, len(raw)),
         "sentences": sum(line.rstrip()[-1:] in (".", "!", "?", '"') for line in lines) / max(1, len(lines)),
     }

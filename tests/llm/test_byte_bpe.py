@@ -1,4 +1,5 @@
 import hashlib
+import os
 
 import numpy as np
 import pytest
@@ -62,3 +63,10 @@ def test_digests_of_documents(spark, ranks, tmp_path):
 def test_no_documents(spark, ranks):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert byte_bpe.decode(byte_bpe.encode(empty, ranks), ranks).collect() == []
+
+
+def test_chunks_never_end_after_white_space():
+    """A vocabulary with a token for two line ends shows where these were split."""
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    codec, text = byte_bpe.Codec(ranks), "one two\n\nthree  four\n\n\nfive " * 30
+    assert all(codec.encode_in_steps(text, step) == codec.encode(text) for step in range(5, 60))

@@ -42,3 +42,8 @@ def test_large_components_stay_exact():
 def test_no_vectors(spark, tmp_path):
     spark.createDataFrame([], "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
     assert nearest.similar_vectors(spark, str(tmp_path)).collect() == []
+
+
+def test_only_empty_vectors(spark):
+    df = spark.createDataFrame([(20, []), (21, [])], "vec_id long, vector array<long>")
+    assert nearest.top_products(df, df, 3).collect() == []

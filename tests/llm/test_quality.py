@@ -37,3 +37,10 @@ def test_odd_texts_and_columns(spark):
     found = {r.doc_id for r in kept.collect()}
     assert set(range(30)) <= found and found.isdisjoint({*range(30, 38), 39})
     assert quality.remove_junk(spark, df.where(F.lit(False)), "").collect() == []
+
+
+def test_repetition_late_in_a_text_counts():
+    table = quality._class_table()
+    fresh = " ".join(f"word{i}" for i in range(400))
+    assert quality.describe(fresh, table)[1]["variety"] == 1
+    assert quality.describe(fresh + " again and" * 400, table)[1]["variety"] < 0.01
