@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from debtscope.operators.measures import grouped_sum, running_total, share, top_k, top_k_per_group
 from debtscope.plans.facts import FACT_SQL
+from debtscope.sources.catalog import Catalog
 
 
 # -- basic ------------------------------------------------------------------------------------
@@ -202,6 +203,18 @@ def top_countries_view(fact: DataFrame, name: str = "view_top_10_highest_debt_co
     return fact.sparkSession.table(name)
 
 
+def durable_top_countries_view(catalog: Catalog, table: str, name: str = "view_top_10_highest_debt_countries", n: int = 10) -> str:
+    """Create or replace view ``name`` in the catalog over the ``n`` largest economy totals of a stored table.
+
+    Returns the view's full name.
+    """
+    return catalog.create_view(
+        name,
+        f"SELECT country_name, sum(value) AS total_debt FROM {catalog.full_name(table)} GROUP BY country_name "
+        f"ORDER BY total_debt DESC NULLS FIRST, country_name ASC NULLS LAST LIMIT {int(n)}",
+    )
+
+
 def country_bands(fact: DataFrame, low: float = 1e11, high: float = 5e11) -> DataFrame:
     """Band each economy total: 'High Debt' above ``high``, 'Medium Debt' from ``low`` to ``high``
     inclusive, otherwise (negative and NULL totals too) 'Low Debt'."""

@@ -14,12 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from debtscope.operators.integrity import purge_orphans
 from debtscope.plans import analyses, dashboard, loads, panel, quality, revisions
 from debtscope.plans.facts import clean_wide, long_fact, panel_cells
+from debtscope.sources.catalog import Catalog
 from debtscope.sources.tables import read_table, table_path
 from debtscope.sources.warehouse import Warehouse, checkpoint_root, source_tag, warehouse_root
 from debtscope.streaming import extracts as stream_extracts
 from debtscope.streaming import revisions as stream_revisions
+from debtscope.streaming import totals as stream_totals
 
 
 def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,6 +230,18 @@ def purge_orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def durable_top_countries_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the view of the ten largest economies in the catalog, and read it from a new session.
+
+    The view is made over the stored fact table, which then loses its orphan rows; the view follows.
+    """
+    catalog = Catalog(warehouse(spark, data_dir), f"debtscope_{source_tag(data_dir)}")
+    fact = catalog.publish(fact_table(spark, data_dir), "published_debt_data")
+    view = analyses.durable_top_countries_view(catalog, "published_debt_data")
+    catalog.publish(purge_orphans(fact, _countries(spark, data_dir), _indicators(spark, data_dir)), "published_debt_data")
+    return spark.newSession().table(view)
+
+
 def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The end-to-end load of both dimensions, the wide and long tables, and the key checks."""
     return loads.rebuild_warehouse(
@@ -445,6 +460,20 @@ def revision_state_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return winners.select(*revisions.CELL, "op", "value", "released_at", "revision_id")
 
 
+def live_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the total of every economy up to date with the revision feed, and return the totals."""
+    path = warehouse(spark, data_dir).path("live_country_totals")
+    query = stream_totals.keep_country_totals(
+        spark,
+        table_path(data_dir, "debt_revisions"),
+        _cells(spark, data_dir),
+        path,
+        _stream_checkpoint(spark, data_dir, "country_totals", path),
+    )
+    query.awaitTermination()
+    return stream_totals.country_totals(spark, path)
+
+
 def load_long_fact_incremental(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Load every wide extract file in ``extract_dir`` not loaded before into the incremental
     long fact table, and return that table (with ``source_file``)."""

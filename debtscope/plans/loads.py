@@ -208,3 +208,7 @@ SELECT * FROM fact
 WHERE NOT coalesce(country_code NOT IN (SELECT country_code FROM countries), false)
   AND NOT coalesce(series_code NOT IN (SELECT series_code FROM indicators), false)
 """
+DURABLE_TOP_COUNTRIES_VIEW_SQL = f"""
+SELECT country_name, sum(value) AS total_debt FROM ({PURGE_ORPHAN_FACTS_SQL}) GROUP BY country_name
+ORDER BY total_debt DESC NULLS FIRST, country_name ASC NULLS LAST LIMIT 10
+"""

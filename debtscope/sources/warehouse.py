@@ -73,14 +73,18 @@ class Warehouse:
     def path(self, name: str) -> str:
         return _join(self.root, name)
 
-    def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the new version of table ``name`` and return the stored rows."""
+    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
+        """Write ``df`` as the new version of table ``name`` and return the version's folder."""
         version = _join(self.path(name), f"{VERSION}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
         writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(version)
-        return self.spark.read.parquet(version)
+        return version
+
+    def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` as the new version of table ``name`` and return the stored rows."""
+        return self.spark.read.parquet(self.write(df, name, partition_by))
 
     def latest(self, name: str) -> str | None:
         """The folder of the latest complete version, or None if the table has none."""

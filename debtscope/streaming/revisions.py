@@ -7,7 +7,8 @@ events to quarantine. ``upsert_revision_state`` keeps a table of every cell's wi
 The cell table is a snapshot with one row per cell, and the changes of the few batches since. Every
 ``COMPACT_EVERY`` batches, and whenever ``compact_revision_state`` is called, the two become the next
 snapshot. A snapshot counts once it is complete, and names the last batch it covers, so readers see
-the same state before, during and after.
+the same state before, during and after. A running stream removes the batches and snapshots that it wrote
+itself once two later snapshots cover them, which leaves readers the time between two snapshots to finish.
 
 Exactly-once, whatever order files are picked up in:
 
@@ -74,8 +75,10 @@ def _events(spark: SparkSession, feed_path: str, max_files_per_trigger: int | No
     return normalise_events(read_parquet_stream(spark, feed_path, FEED_SCHEMA, max_files_per_trigger))
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> str:
+    folder = f"{path.rstrip('/')}/batch_id={batch_id}"
+    df.write.mode("overwrite").parquet(folder)
+    return folder
 
 
 def ingest_revision_feed(
@@ -104,7 +107,7 @@ def ingest_revision_feed(
     return writer.start()
 
 
-def _complete(spark: SparkSession, path: str, kind: str) -> dict[int, str]:
+def complete_folders(spark: SparkSession, path: str, kind: str) -> dict[int, str]:
     """The folders ``kind``=NUMBER under ``path`` that hold a finished write, by number."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -124,7 +127,7 @@ def _read_all(spark: SparkSession, folders: list[str], schema: StructType) -> Da
 
 def read_batches(spark: SparkSession, path: str, schema: StructType = EVENT_SCHEMA) -> DataFrame:
     """Rows written batch by batch; none before the first batch."""
-    return _read_all(spark, list(_complete(spark, path, "batch_id").values()), schema)
+    return _read_all(spark, list(complete_folders(spark, path, "batch_id").values()), schema)
 
 
 def upsert_revision_state(
@@ -150,10 +153,12 @@ def upsert_revision_state(
         F.max_by(F.struct("value", "op", "released_at", "revision_id"), order).alias("w")
     ).select(*CELL, "w.value", "w.op", "w.released_at", "w.revision_id")
 
+    written: dict[str, int] = {}
+
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, changes_path, batch_id)
+        written[_write_batch(batch, changes_path, batch_id)] = batch_id
         if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-            compact_revision_state(spark, changes_path)
+            compact_revision_state(spark, changes_path, written)
 
     def write_quarantine(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch.select("revision_id", "received_at", "reason"), quarantine_path, batch_id)
@@ -174,28 +179,44 @@ def upsert_revision_state(
     return state.start(), rejects.start()
 
 
-def revision_winners(spark: SparkSession, changes_path: str) -> DataFrame:
+def revision_winners(spark: SparkSession, changes_path: str, before: int | None = None) -> DataFrame:
     """The winning event of every cell so far, deletions included: the snapshot and what came after it.
 
+    With ``before``, so far means up to the batch before that one.
+
     A cell's winner is the latest by release time and id, so it does not matter which changes a
     snapshot already covers.
     """
-    snapshots = _complete(spark, changes_path, "up_to")
+    counts = lambda batch: before is None or batch < before
+    snapshots = {batch: path for batch, path in complete_folders(spark, changes_path, "up_to").items() if counts(batch)}
     last = max(snapshots, default=-1)
-    later = [path for batch, path in _complete(spark, changes_path, "batch_id").items() if batch > last]
+    later = [path for batch, path in complete_folders(spark, changes_path, "batch_id").items() if batch > last and counts(batch)]
     if not later and snapshots:
         return _read_all(spark, [snapshots[last]], CHANGE_SCHEMA)
     rows = _read_all(spark, [*later, *([snapshots[last]] if snapshots else [])], CHANGE_SCHEMA)
     return cell_winners(rows).select(*CHANGE_SCHEMA.names)
 
 
-def compact_revision_state(spark: SparkSession, changes_path: str) -> None:
-    """Write the current winners as the next snapshot, unless no batch has come since the last one."""
-    batches, snapshots = _complete(spark, changes_path, "batch_id"), _complete(spark, changes_path, "up_to")
+def compact_revision_state(spark: SparkSession, changes_path: str, written: dict[str, int] | None = None) -> None:
+    """Write the current winners as the next snapshot, unless no batch has come since the last one.
+
+    ``written`` names the folders that the caller's own stream has made, each with its last batch. The
+    snapshot is added to them, and those that the snapshot before it covers are removed.
+    """
+    batches, snapshots = complete_folders(spark, changes_path, "batch_id"), complete_folders(spark, changes_path, "up_to")
     last = max(batches, default=-1)
     if last > max(snapshots, default=-1):
         # A snapshot that was cut short is written anew.
-        revision_winners(spark, changes_path).write.mode("overwrite").parquet(f"{changes_path.rstrip('/')}/up_to={last}")
+        snapshot = f"{changes_path.rstrip('/')}/up_to={last}"
+        revision_winners(spark, changes_path).write.mode("overwrite").parquet(snapshot)
+        if written is not None:
+            before = max(snapshots, default=-1)
+            covered = [folder for folder, batch in written.items() if batch < before or (batch == before and "batch_id=" in folder)]
+            for folder in covered:
+                del written[folder]
+                path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+            written[snapshot] = last
 
 
 def revision_state(spark: SparkSession, changes_path: str) -> DataFrame:

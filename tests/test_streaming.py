@@ -7,13 +7,14 @@ import shutil
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir
 from debtscope.plans import jobs
-from debtscope.plans.facts import long_fact
+from debtscope.plans.facts import clean_wide, long_fact, panel_cells
 from debtscope.sources.tables import read_table
-from debtscope.streaming import extracts, revisions
+from debtscope.streaming import extracts, revisions, totals
 
 
 def test_feed_ingest_is_idempotent_and_matches_batch(spark):
@@ -160,3 +161,46 @@ def test_compaction_changes_no_state(spark, monkeypatch):
         assert_same_rows(revisions.revision_winners(spark, changes).collect(), before)
     assert len({tuple(r)[:4] for r in before}) == len(before)
     assert_same_rows(revisions.revision_state(spark, changes).collect(), jobs.revision_latest_state(spark, data_dir("odd")).collect())
+
+
+def test_live_totals_follow_late_repeated_and_restarted_input(spark, monkeypatch):
+    scratch = tempfile.mkdtemp(prefix="feed-")
+    feed, path, checkpoint = (os.path.join(scratch, name) for name in ("feed", "totals", "cp"))
+    cells = panel_cells(clean_wide(read_table(spark, data_dir("odd"), "debt_wide")))
+    monkeypatch.setattr(totals, "COMPACT_EVERY", 2)
+    run = lambda: totals.keep_country_totals(spark, feed, cells, path, checkpoint, max_files_per_trigger=1).awaitTermination()
+    _feed_files_newest_first(spark, feed)
+    run()
+    merged = jobs.panel_apply_revisions(spark, data_dir("odd"))
+    wanted = merged.groupBy(F.upper("country_code")).agg(F.sum("value"), F.count("*")).collect()
+    assert_same_rows(totals.country_totals(spark, path).collect(), wanted)
+
+    read_table(spark, data_dir("odd"), "debt_revisions").write.mode("append").parquet(feed)  # everything once more
+    apply, stops = totals.compact_revision_state, iter([True])
+
+    def stop_once(*args):
+        apply(*args)
+        if next(stops, False):
+            raise RuntimeError("stopped on purpose")
+
+    monkeypatch.setattr(totals, "compact_revision_state", stop_once)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        run()
+    run()
+    assert_same_rows(totals.country_totals(spark, path).collect(), wanted)
+
+
+def test_old_changes_and_snapshots_go_away(spark, monkeypatch):
+    scratch = tempfile.mkdtemp(prefix="feed-")
+    feed, changes = os.path.join(scratch, "feed"), os.path.join(scratch, "changes")
+    events = read_table(spark, data_dir("odd"), "debt_revisions")
+    events.repartition(8).write.parquet(feed)
+    monkeypatch.setattr(revisions, "COMPACT_EVERY", 2)
+    queries = revisions.upsert_revision_state(
+        spark, feed, changes, os.path.join(scratch, "rejects"), os.path.join(scratch, "cp"), max_files_per_trigger=1
+    )
+    for query in queries:
+        query.awaitTermination()
+    # Eight batches: the last two snapshots, and the batches that only the last one covers.
+    assert {name for name in os.listdir(changes) if "=" in name} == {"up_to=5", "up_to=7", "batch_id=6", "batch_id=7"}
+    assert_same_rows(revisions.revision_state(spark, changes).collect(), jobs.revision_latest_state(spark, data_dir("odd")).collect())
