@@ -103,12 +103,11 @@ def label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) ->
     return likely, right / (right + cast[0, :, 1] + cast[1, :, 0])
 
 
-def fit_scorer(features: np.ndarray, target: np.ndarray, steps: int = 400, penalty: float = 1e-4) -> np.ndarray:
-    """Weights of a logistic model, the last one constant, fitted to likelihoods by Adam.
+def fit_scorer(rows: np.ndarray, target: np.ndarray, steps: int = 400, penalty: float = 1e-4) -> np.ndarray:
+    """Weights of a logistic model, fitted to likelihoods by Adam. ``rows`` hold features, and a one at the end.
 
     Prose and junk count as often as they occur. As most documents are prose, doubtful ones stay.
     """
-    rows = np.hstack([features, np.ones((len(features), 1), np.float32)])
     weights, mean, square = (np.zeros(rows.shape[1], np.float32) for _ in range(3))
     for step in range(1, steps + 1):
         error = 1 / (1 + np.exp(-(rows @ weights))) - target
@@ -136,9 +135,11 @@ def learn_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", samp
     label = dict(zip(map(bytes, counted["votes"]), likely.tolist()))
 
     def learn(group: pa.Table) -> pa.Table:
-        found = [describe(t.as_py(), table) for t in group["text"]]
-        target = np.array([label[bytes(v + 1 for v in votes(shares))] for _, shares in found], np.float32)
-        weights = fit_scorer(np.stack([features for features, _ in found]), target)
+        rows, target = np.ones((len(group), FEATURES + 1), np.float32), np.empty(len(group), np.float32)
+        for place, text in enumerate(group["text"]):
+            rows[place, :-1], shares = describe(text.as_py(), table)
+            target[place] = label[bytes(v + 1 for v in votes(shares))]
+        weights = fit_scorer(rows, target)
         return pa.table({"weights": pa.array([weights.tolist()], pa.list_(pa.float32()))})
 
     few = int(np.ceil(1_000_000 * min(1.0, sample / float(counted["count"].sum()))))
