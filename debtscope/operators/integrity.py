@@ -63,6 +63,26 @@ def purge_orphans(
     return kept.select(*fact.columns)
 
 
+def mark_unsound_keys(dim: DataFrame, key: str) -> DataFrame:
+    """``dim`` with ``rejected_for``: 'missing key', or 'repeated key' on all rows of a key that has several."""
+    repeated = dim.groupBy(F.col(key).alias("__repeated")).count().where("count > 1").select("__repeated")
+    reason = F.when(F.col(key).isNull(), "missing key").when(F.col("__repeated").isNotNull(), "repeated key")
+    return dim.join(repeated, F.col(key) == F.col("__repeated"), "left").select(*dim.columns, reason.alias("rejected_for"))
+
+
+def mark_orphans(fact: DataFrame, countries: DataFrame, indicators: DataFrame) -> DataFrame:
+    """``fact`` with ``rejected_for``: 'country', 'series' or 'both', after the codes that no dimension row has.
+
+    Keys of the dimensions must be unique. A NULL code is no row's code.
+    """
+    known = fact.join(countries.select(F.col("country_code").alias("__country")), F.col("country_code") == F.col("__country"), "left").join(
+        indicators.select(F.col("series_code").alias("__series")), F.col("series_code") == F.col("__series"), "left"
+    )
+    no_country, no_series = F.col("__country").isNull(), F.col("__series").isNull()
+    reason = F.when(no_country & no_series, "both").when(no_country, "country").when(no_series, "series")
+    return known.select(*fact.columns, reason.alias("rejected_for"))
+
+
 def _not_deleted(df: DataFrame, key: str, deleted) -> DataFrame:
     if isinstance(deleted, DataFrame):
         gone = deleted.select(F.col(deleted.columns[0]).alias("__gone")).where(F.col("__gone").isNotNull()).distinct()

@@ -45,6 +45,22 @@ def dashboard_dataset(fact: DataFrame) -> DataFrame:
     )
 
 
+def dashboard_cube(pos: DataFrame) -> DataFrame:
+    """Totals and row counts of ``pos`` at every level, from single economy, indicator and year up to all.
+
+    ``level`` names the dimensions that a row is about, such as 'country+year'; the others are NULL.
+    Rows are summed at the finest level first, so only those sums are copied for the other levels.
+    """
+    dimensions = {"country": "country_name", "series": "series_name", "year": "year"}
+    finest = pos.groupBy(*dimensions.values()).agg(F.sum("value").alias("value"), F.count("*").alias("row_count"))
+    level = F.concat_ws("+", *(F.when(F.grouping(column) == 0, name) for name, column in dimensions.items()))
+    cube = finest.cube(*dimensions.values()).agg(
+        level.alias("level"), F.sum("value").alias("total"), F.sum("row_count").alias("row_count")
+    )
+    named = F.when(F.col("level") == "", "all").otherwise(F.col("level"))
+    return cube.select(named.alias("level"), *dimensions.values(), F.col("total").alias("value"), "row_count")
+
+
 def filter_options(pos: DataFrame) -> DataFrame:
     """Distinct non-NULL economy and indicator names, numbered from 1 in code-point order.
 
@@ -235,6 +251,13 @@ POS_SQL = FACT_SQL + """,
 pos AS (SELECT country_name, series_name, CAST(year AS BIGINT) AS year, value FROM fact WHERE value > 0)
 """
 DASHBOARD_DATASET_SQL = POS_SQL + "SELECT * FROM pos"
+DASHBOARD_CUBE_SQL = POS_SQL + """
+SELECT coalesce(nullif(concat_ws('+', CASE WHEN grouping(country_name) = 0 THEN 'country' END,
+                                 CASE WHEN grouping(series_name) = 0 THEN 'series' END,
+                                 CASE WHEN grouping(year) = 0 THEN 'year' END), ''), 'all') AS level,
+       country_name, series_name, year, sum(value) AS value, count(*)::BIGINT AS row_count
+FROM pos GROUP BY CUBE (country_name, series_name, year) HAVING count(*) > 0
+"""
 FILTER_OPTIONS_SQL = POS_SQL + """
 SELECT dimension, row_number() OVER (PARTITION BY dimension ORDER BY option)::BIGINT AS position, option
 FROM (SELECT DISTINCT 'country' AS dimension, country_name AS option FROM pos WHERE country_name IS NOT NULL

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from debtscope.operators.integrity import purge_orphans
-from debtscope.plans import analyses, dashboard, loads, panel, quality, revisions
+from debtscope.operators.sampling import estimated_totals, weighted_sample
+from debtscope.plans import analyses, csv_types, dashboard, loads, panel, quality, revisions
 from debtscope.plans.facts import clean_wide, long_fact, panel_cells
 from debtscope.sources.catalog import Catalog
 from debtscope.sources.tables import read_table, table_path
@@ -83,6 +84,20 @@ def dashboard_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pos(spark, data_dir)
 
 
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the dashboard's totals at every level, so that no selection has to read the fact table."""
+    return warehouse(spark, data_dir).replace(dashboard.dashboard_cube(_pos(spark, data_dir)), "dashboard_cube")
+
+
+def representative_sample(spark: SparkSession, data_dir: str, size: int = 10_000) -> DataFrame:
+    """Store a weighted sample of the positive observations, and each economy's total as estimated from
+    it with error bounds (``sample_totals``); returns the sample."""
+    wh = warehouse(spark, data_dir)
+    sample = wh.replace(weighted_sample(_pos(spark, data_dir), "value", size), "representative_sample")
+    wh.replace(estimated_totals(sample, "country_name", "value"), "sample_totals")
+    return sample
+
+
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted economy and indicator names offered as filters."""
     return dashboard.filter_options(_pos(spark, data_dir))
@@ -197,6 +212,27 @@ def metadata_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the column types of the delivered CSV files and the files that disagree, and store each
+    kind of files as a table with these types (``csv_country``, ``csv_series``, ``csv_data``)."""
+    wh, files = warehouse(spark, data_dir), read_table(spark, data_dir, "csv_files")
+    found = wh.replace(csv_types.csv_column_types(files), "csv_column_types")
+    types: dict[str, dict[str, str]] = {}
+    for row in found.collect():  # as many as the files have columns
+        types.setdefault(row.kind, {})[row.column_name] = row.column_type
+    for kind, columns in types.items():
+        wh.replace(csv_types.read_typed(files, kind, columns), f"csv_{kind}")
+    return found
+
+
+def enforced_keys_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish both dimensions and the fact table together, keeping back rows with unsound keys; returns
+    all fact rows, with what each was rejected for."""
+    return loads.load_sound_tables(
+        warehouse(spark, data_dir), _countries(spark, data_dir), _indicators(spark, data_dir), fact_table(spark, data_dir)
+    )
+
+
 def table_scan(
     spark: SparkSession,
     data_dir: str,
@@ -397,6 +433,11 @@ def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.revision_history(_valid(spark, data_dir))
 
 
+def growth_as_published(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year growth of every economy as it stood at each new year, before later revisions."""
+    return revisions.growth_as_published(_cells(spark, data_dir), _valid(spark, data_dir))
+
+
 def panel_apply_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the winning revisions into the cleaned panel and store it as a new table version.
 

@@ -17,7 +17,7 @@ from debtscope.functions.numbers import parse_number
 from debtscope.functions.text import sql_whitespace_literal
 from debtscope.operators.clean import drop_duplicate_rows, drop_missing, snake_case_headers, trim_headers, trim_strings
 from debtscope.operators.reshape import CSV_YEAR_HEADER
-from debtscope.operators.integrity import cascade_delete, key_constraint_violations, purge_orphans
+from debtscope.operators.integrity import cascade_delete, key_constraint_violations, mark_orphans, mark_unsound_keys, purge_orphans
 from debtscope.plans.facts import FACT_SQL, IDENTIFIERS, clean_wide, long_fact
 from debtscope.sources.csv import read_csv, read_csv_contents
 from debtscope.sources.warehouse import Warehouse
@@ -30,15 +30,20 @@ INDICATORS = "indicators"
 WIDE = "debt_wide_clean"
 FACT = "debt_data"
 VIOLATIONS = "key_violations"
-
-# Columns of the metadata files, in their order.
-COUNTRY_COLUMNS = [
-    "country_code", "short_name", "long_name", "alpha2_code", "currency_unit", "region", "income_group", "lending_category", "special_notes",
-]
-INDICATOR_COLUMNS = [
-    "series_code", "topic", "indicator_name", "short_definition", "long_definition", "unit_of_measure", "periodicity", "aggregation_method",
-    "source_note",
-]
+# The dimensions and facts that are published together, with sound keys only.
+SOUND = "sound_tables"
+
+# Columns of the metadata tables, the key first, and what the files call them.
+COUNTRY_COLUMNS = {
+    "country_code": "Country Code", "short_name": "Short Name", "long_name": "Long Name", "alpha2_code": "Alpha-2 Code",
+    "currency_unit": "Currency Unit", "region": "Region", "income_group": "Income Group", "lending_category": "Lending Category",
+    "special_notes": "Special Notes",
+}
+INDICATOR_COLUMNS = {
+    "series_code": "Series Code", "topic": "Topic", "indicator_name": "Indicator Name", "short_definition": "Short Definition",
+    "long_definition": "Long Definition", "unit_of_measure": "Unit of Measure", "periodicity": "Periodicity",
+    "aggregation_method": "Aggregation Method", "source_note": "Source Note",
+}
 
 
 def read_csv_extract(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
@@ -112,10 +117,15 @@ def csv_long_fact(files: DataFrame) -> DataFrame:
     return csv_cells(files).where(F.col("value").isNotNull())
 
 
-def csv_dimension(files: DataFrame, columns: list[str]) -> DataFrame:
-    """The cleaned dimension of UTF-8 metadata files, whose columns are ``columns`` in this order."""
-    cells = read_csv_contents(files).select(*(F.try_element_at("cells", F.lit(i)).alias(c) for i, c in enumerate(columns, start=1)))
-    return load_dimension(cells, columns[0])
+def csv_dimension(files: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """The cleaned dimension of UTF-8 metadata files, their columns in any order.
+
+    ``columns`` gives each column's header, the key's first. Columns that a file lacks are NULL.
+    """
+    place = lambda header: F.array_position("header", F.lit(header)).cast("int")
+    cell = lambda header: F.when(place(header) > 0, F.try_element_at("cells", F.greatest(place(header), F.lit(1))))
+    cells = read_csv_contents(files).select(*(cell(header).alias(name) for name, header in columns.items()))
+    return load_dimension(cells, next(iter(columns)))
 
 
 def check_keys(wh: Warehouse, countries: DataFrame, indicators: DataFrame, fact: DataFrame) -> DataFrame:
@@ -126,6 +136,38 @@ def check_keys(wh: Warehouse, countries: DataFrame, indicators: DataFrame, fact:
     return stored
 
 
+def load_sound_tables(wh: Warehouse, countries: DataFrame, indicators: DataFrame, fact: DataFrame) -> DataFrame:
+    """Publish both dimensions and the facts together, without the rows whose keys are unsound.
+
+    A dimension loses all rows of a key that several have, and the facts those whose codes are then in
+    no dimension. Rejected rows are stored beside the others with a reason (``rejected_for``). All is
+    written and checked before readers see any of it; if the load stops, they keep the tables they have.
+    Returns all fact rows with their ``rejected_for``, which is NULL where a row is published.
+    """
+    edition = wh.edition(SOUND)
+
+    def write(marked: DataFrame, name: str) -> DataFrame:
+        return edition.write(marked.withColumn("published", F.col("rejected_for").isNull()), name, ["published"])
+
+    dimensions = [write(mark_unsound_keys(countries, "country_code"), COUNTRIES), write(mark_unsound_keys(indicators, "series_code"), INDICATORS)]
+    stored = write(mark_orphans(fact, *(d.where("published") for d in dimensions)), FACT)
+    wrong = key_constraint_violations(*(t.where("published") for t in (*dimensions, stored))).take(1)
+    if wrong:
+        raise ValueError(f"unsound keys were about to be published: {wrong[0]}")
+    edition.publish()
+    return stored.drop("published")
+
+
+def sound_tables(wh: Warehouse) -> dict[str, DataFrame]:
+    """The published countries, indicators and facts, all of the same load."""
+    return {name: table.where("published").drop("published", "rejected_for") for name, table in wh.read_edition(SOUND).items()}
+
+
+def rejected_rows(wh: Warehouse) -> dict[str, DataFrame]:
+    """What the last published load kept out of the same tables, with the reason of each row."""
+    return {name: table.where("NOT published").drop("published") for name, table in wh.read_edition(SOUND).items()}
+
+
 def rebuild_warehouse(
     wh: Warehouse,
     country_meta: DataFrame,
@@ -208,6 +250,13 @@ SELECT * FROM fact
 WHERE NOT coalesce(country_code NOT IN (SELECT country_code FROM countries), false)
   AND NOT coalesce(series_code NOT IN (SELECT series_code FROM indicators), false)
 """
+LOAD_SOUND_TABLES_SQL = FACT_SQL + DIMENSIONS_SQL + """,
+good_countries AS (SELECT country_code FROM countries GROUP BY ALL HAVING count(*) = 1),
+good_indicators AS (SELECT series_code FROM indicators GROUP BY ALL HAVING count(*) = 1)
+SELECT *, CASE concat(country_code IN (FROM good_countries), series_code IN (FROM good_indicators))
+  WHEN 'falsefalse' THEN 'both' WHEN 'falsetrue' THEN 'country' WHEN 'truefalse' THEN 'series' END AS rejected_for
+FROM fact
+"""
 DURABLE_TOP_COUNTRIES_VIEW_SQL = f"""
 SELECT country_name, sum(value) AS total_debt FROM ({PURGE_ORPHAN_FACTS_SQL}) GROUP BY country_name
 ORDER BY total_debt DESC NULLS FIRST, country_name ASC NULLS LAST LIMIT 10

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import sys
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from debtscope.functions.text import WHITESPACE
 
@@ -26,6 +27,8 @@ MISSING_TOKENS = (
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
+LINES = 2_000  # lines of a file that are handed on at a time
+
 
 def read_csv(
     spark: SparkSession,
@@ -90,23 +93,32 @@ def export_csv(df: DataFrame, path: str, headers: dict[str, str] | None = None)
     )
 
 
-def read_csv_contents(files: DataFrame, encoding: str = "UTF-8", content: str = "content") -> DataFrame:
+def read_csv_contents(
+    files: DataFrame, encoding: str = "UTF-8", content: str = "content", keep: Sequence[str] = (), headers: bool = False
+) -> DataFrame:
     """The lines of CSV files that a table holds as bytes, one file in each row.
 
     Returns (header, cells), two lists of equal length for each line after the first of its file:
     trimmed column names and the cells below them. Files may differ in their columns. Missing-value
     markers, empty cells and those that a short line lacks are NULL. Quoted cells may hold line breaks.
+    The columns ``keep`` of ``files`` come before them. With ``headers``, each file has one more line, of
+    NULL cells, so that files without lines show their columns too.
     """
     missing, blanks = frozenset(["", *MISSING_TOKENS]), WHITESPACE
+    schema = files.select(*keep).schema.add("header", ArrayType(StringType())).add("cells", ArrayType(StringType()))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         csv.field_size_limit(sys.maxsize)
+        texts = pa.list_(pa.string())
         for batch in batches:
-            for value in batch[content]:
+            for place, value in enumerate(batch[content]):
                 lines = csv.reader(io.StringIO((value.as_py() or b"").decode(encoding), newline=""))
                 header = [name.strip(blanks) for name in next(lines, [])]
-                cells = [[None if c in missing else c for c in line[: len(header)]] + [None] * (len(header) - len(line)) for line in lines]
-                texts = pa.list_(pa.string())
-                yield pa.RecordBatch.from_arrays([pa.array([header] * len(cells), texts), pa.array(cells, texts)], ["header", "cells"])
-
-    return files.select(content).mapInArrow(parse, "header array<string>, cells array<string>")
+                if headers:
+                    lines = itertools.chain([[]], lines)
+                while some := list(itertools.islice(lines, LINES)):
+                    cells = [[None if c in missing else c for c in line[: len(header)]] + [None] * (len(header) - len(line)) for line in some]
+                    kept = [batch[name].take(pa.array([place] * len(cells))) for name in keep]
+                    yield pa.RecordBatch.from_arrays([*kept, pa.array([header] * len(cells), texts), pa.array(cells, texts)], schema.names)
+
+    return files.select(*keep, content).mapInArrow(parse, schema)

@@ -12,11 +12,13 @@ in a sub-folder derived from the data folder so that different inputs never shar
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # How the folders of a table's versions begin.
 VERSION = "version-"
@@ -73,9 +75,12 @@ class Warehouse:
     def path(self, name: str) -> str:
         return _join(self.root, name)
 
+    def _new_version(self, name: str) -> str:
+        return _join(self.path(name), f"{VERSION}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the new version of table ``name`` and return the version's folder."""
-        version = _join(self.path(name), f"{VERSION}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+        version = self._new_version(name)
         writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -107,6 +112,23 @@ class Warehouse:
             raise FileNotFoundError(f"no complete version of table {name} under {self.root}")
         return self.spark.read.parquet(version)
 
+    def edition(self, name: str) -> "Edition":
+        """Begin a new edition of the tables that are published together as ``name``."""
+        return Edition(self, self._new_version(name))
+
+    def read_edition(self, name: str) -> dict[str, DataFrame]:
+        """The tables of the latest published edition, by name; all from the same edition."""
+        folder = self.latest(name)
+        if folder is None:
+            raise FileNotFoundError(f"no edition of {name} under {self.root}")
+        mark = self.spark._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+        stream = mark.getFileSystem(self.spark._jsc.hadoopConfiguration()).open(mark)
+        try:
+            schemas = json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+        return {table: self.spark.read.schema(StructType.fromJson(schema)).parquet(_join(folder, table)) for table, schema in schemas.items()}
+
     def scan(self, name: str, columns: list[str] | None = None, predicate=None) -> DataFrame:
         """Read table ``name`` with only ``columns`` and the rows matching ``predicate``.
 
@@ -117,3 +139,31 @@ class Warehouse:
         if predicate is not None:
             df = df.where(predicate)
         return df.select(*columns) if columns else df
+
+
+class Edition:
+    """Tables that readers get to see together once ``publish`` is called, and not before.
+
+    They lie in one folder, which one mark completes. The mark holds their schemas, so that tables
+    without rows can be read too. An edition that is never published stays unseen.
+    """
+
+    def __init__(self, warehouse: Warehouse, folder: str):
+        self.spark, self.folder = warehouse.spark, folder
+        self._schemas: dict[str, StructType] = {}
+
+    def write(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` as table ``table`` of this edition and return the stored rows."""
+        df.write.partitionBy(*partition_by or []).parquet(_join(self.folder, table))
+        self._schemas[table] = df.schema
+        return self.spark.read.schema(df.schema).parquet(_join(self.folder, table))
+
+    def publish(self) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        files = path(self.folder).getFileSystem(self.spark._jsc.hadoopConfiguration())
+        draft = path(self.folder, "_schemas")
+        stream = files.create(draft)
+        stream.write(json.dumps({table: schema.jsonValue() for table, schema in self._schemas.items()}).encode())
+        stream.close()
+        if not files.rename(draft, path(self.folder, "_SUCCESS")):
+            raise OSError(f"could not publish {self.folder}")

@@ -26,7 +26,7 @@ def test_wide_files_with_their_own_years(spark):
 
 def test_metadata_files_with_line_breaks(spark):
     files = spark.createDataFrame([_file('Code,Name,Notes\n" A ",n/a,"two\nlines ""é"""\n,x,y\n A,,"two\nlines ""é"""\n', "utf-8")], "content binary")
-    assert_same_rows(loads.csv_dimension(files, ["code", "name", "notes"]).collect(), [("A", None, 'two\nlines "é"')])
+    assert_same_rows(loads.csv_dimension(files, {"code": "Code", "name": "Name", "notes": "Notes"}).collect(), [("A", None, 'two\nlines "é"')])
 
 
 def test_changes_between_editions(spark):

@@ -50,6 +50,9 @@ CASES = {
     "key_constraint_check": (jobs.key_constraint_check, loads.KEY_CONSTRAINT_CHECK_SQL),
     "purge_orphan_facts": (jobs.purge_orphan_facts, loads.PURGE_ORPHAN_FACTS_SQL),
     "rebuild_warehouse": (jobs.rebuild_warehouse, loads.REBUILD_WAREHOUSE_SQL),
+    "dashboard_cube": (jobs.dashboard_cube, dashboard.DASHBOARD_CUBE_SQL),
+    "enforced_keys_load": (jobs.enforced_keys_load, loads.LOAD_SOUND_TABLES_SQL),
+    "growth_as_published": (jobs.growth_as_published, revisions.GROWTH_AS_PUBLISHED_SQL),
     "table_scan": (jobs.table_scan, loads.TABLE_SCAN_SQL),
     "debt_service_burden": (jobs.debt_service_burden, panel.DEBT_SERVICE_BURDEN_SQL),
     "revision_history": (jobs.revision_history, revisions.REVISION_HISTORY_SQL),
