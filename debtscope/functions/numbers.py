@@ -15,6 +15,7 @@ from debtscope.functions.text import strip_text
 
 # Decimal number with optional sign and exponent; no thousands separators, no specials.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+UNPADDED_NUMBER = NUMBER_PATTERN[:-1] + r"\z"  # "$" would accept a line break at the end
 
 
 def _col(col: Column | str) -> Column:
@@ -23,10 +24,16 @@ def _col(col: Column | str) -> Column:
 
 def is_number(col: Column | str) -> Column:
     """True when the stripped text is a decimal number, False otherwise (NULL gives False)."""
-    return F.coalesce(strip_text(_col(col)).rlike(NUMBER_PATTERN), F.lit(False))
+    cell = _col(col)
+    # Few cells are padded, and stripping costs more than matching.
+    return F.coalesce(cell.rlike(UNPADDED_NUMBER) | strip_text(cell).rlike(NUMBER_PATTERN), F.lit(False))
+
+
+def number_value(col: Column | str) -> Column:
+    """The double that a cell stands for which ``is_number`` accepts."""
+    return F.coalesce(_col(col).try_cast("double"), strip_text(_col(col)).try_cast("double"))
 
 
 def parse_number(col: Column | str) -> Column:
     """The number in the cell as a double, or NULL when the cell is not a number."""
-    stripped = strip_text(_col(col))
-    return F.when(stripped.rlike(NUMBER_PATTERN), stripped.try_cast("double"))
+    return F.when(is_number(col), number_value(col))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from debtscope.functions.numbers import parse_number
+from debtscope.functions.numbers import is_number, number_value
 
 # Year columns of the Parquet extract: 'yr_' and four digits; the group is the year text.
 EXTRACT_YEAR_HEADER = r"^yr_(\d{4})$"
@@ -64,7 +64,8 @@ def numeric_cells(
 ) -> DataFrame:
     """Unpivot and keep only the cells that hold a number, parsed to double."""
     long = unpivot_years(wide, header_pattern, year_col, value_col)
-    return long.withColumn(value_col, parse_number(F.col(value_col))).where(F.col(value_col).isNotNull())
+    # Filtering the text first keeps Spark from parsing each cell once for the filter and once more for the value.
+    return long.where(is_number(F.col(value_col))).withColumn(value_col, number_value(F.col(value_col)))
 
 
 def pivot_years(
