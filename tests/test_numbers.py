@@ -16,5 +16,5 @@ def test_padded_cells_are_numbers_and_special_words_are_not(spark):
 def test_each_cell_is_parsed_once(spark):
     wide = spark.createDataFrame([("a", "1")], "code string, yr_2000 string")
     plan = numeric_cells(wide)._jdf.queryExecution().optimizedPlan().toString()
-    conditions = [line for line in plan.splitlines() if "Filter" in line]
-    assert plan.count("yr_2000") and not any("cast(" in line for line in conditions)
+    condition = plan[plan.index("Filter") :]
+    assert "RLIKE" in condition and "cast(" not in condition
