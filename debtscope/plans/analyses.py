@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from debtscope.operators.measures import grouped_sum, running_total, share, top_k, top_k_per_group
+from debtscope.operators.measures import computed_once, grouped_sum, largest_rows, running_total, share, top_k, top_k_per_group
 from debtscope.plans.facts import FACT_SQL
 from debtscope.sources.catalog import Catalog
 
@@ -183,7 +183,7 @@ def country_shares(fact: DataFrame) -> DataFrame:
 def top_rows_per_indicator(fact: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` largest single observations per indicator name; an economy may fill several places."""
     kept = top_k_per_group(
-        fact.select("series_name", "country_name", "value"),
+        largest_rows(fact.select("series_name", "country_name", "value"), "series_name", "value", n),
         ["series_name"],
         [F.col("value").desc_nulls_first(), F.col("country_name").asc_nulls_last()],
         n,

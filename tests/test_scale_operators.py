@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from debtscope.operators.measures import prefix_scan
+from debtscope.operators.measures import largest_rows, prefix_scan
 from debtscope.operators.network import weighted_pagerank
 from debtscope.operators.robust import robust_scores
 
@@ -96,3 +96,14 @@ def test_pagerank_matches_dense_solution(spark):
     for k, v in expected.items():
         assert got[k] == pytest.approx(v, rel=1e-8)
     assert weighted_pagerank(df.limit(0)).collect() == []
+
+
+def test_few_rows_are_left_for_the_largest_of_each_group(spark):
+    df = spark.range(20_000).selectExpr("if(id % 2 = 0, 'x', null) AS name", "id", "double(id % 5000) AS value")
+    df = df.union(spark.createDataFrame([("few", 1, 1.0), ("few", 2, None)], df.schema))
+    left = largest_rows(df, "name", "value", 3)
+    assert left.count() < 200
+    top = lambda rows, name: sorted((r.value for r in rows.where(rows.name.eqNullSafe(name)).collect() if r.value is not None), reverse=True)[:3]
+    for name in ("x", None, "few"):
+        assert top(left, name) == top(df, name)
+    assert left.where("value IS NULL").count() == 1
