@@ -25,8 +25,8 @@ def _col(col: Column | str) -> Column:
 def is_number(col: Column | str) -> Column:
     """True when the stripped text is a decimal number, False otherwise (NULL gives False)."""
     cell = _col(col)
-    # Few cells are padded, and stripping costs more than matching.
-    return F.coalesce(cell.rlike(UNPADDED_NUMBER) | strip_text(cell).rlike(NUMBER_PATTERN), F.lit(False))
+    # Most cells without a number hold '..'. Few are padded, and stripping costs more than matching.
+    return F.coalesce((cell != "..") & (cell.rlike(UNPADDED_NUMBER) | strip_text(cell).rlike(NUMBER_PATTERN)), F.lit(False))
 
 
 def number_value(col: Column | str) -> Column:

@@ -139,10 +139,10 @@ def countries_above_average(fact: DataFrame) -> DataFrame:
     """Economy names whose total exceeds the mean of the per-code totals.
 
     Names group the output; codes group the average, so two codes sharing a name are one
-    output group but two terms of the mean. Both come from one aggregation by (name, code),
-    which Spark computes once; the mean is an uncorrelated scalar subquery over it.
+    output group but two terms of the mean. Both come from one aggregation by (name, code);
+    the mean is an uncorrelated scalar subquery over it.
     """
-    pairs = grouped_sum(fact, ["country_name", "country_code"], "value", "pair_total")
+    pairs = computed_once(grouped_sum(fact, ["country_name", "country_code"], "value", "pair_total"))
     per_code = pairs.groupBy("country_code").agg(F.sum("pair_total").alias("code_total"))
     mean_of_codes = per_code.select(F.avg("code_total")).scalar()
     per_name = pairs.groupBy("country_name").agg(F.sum("pair_total").alias("total_debt"))
@@ -173,7 +173,7 @@ def country_shares(fact: DataFrame) -> DataFrame:
 
     The grand total is summed from the per-name totals, so the fact table is read once.
     """
-    totals = grouped_sum(fact, ["country_name"], "value", "country_debt")
+    totals = computed_once(grouped_sum(fact, ["country_name"], "value", "country_debt"))
     grand = totals.select(F.sum("country_debt")).scalar()
     return totals.withColumn("percentage_contribution", share(F.col("country_debt"), grand, 100.0)).orderBy(
         F.col("percentage_contribution").desc_nulls_first()
@@ -242,7 +242,7 @@ def indicators_above_average(fact: DataFrame) -> DataFrame:
 
     Per-name sums and counts are aggregated once; the overall mean is their ratio.
     """
-    groups = fact.groupBy("series_name").agg(F.sum("value").alias("__sum"), F.count("value").alias("__n"))
+    groups = computed_once(fact.groupBy("series_name").agg(F.sum("value").alias("__sum"), F.count("value").alias("__n")))
     overall = groups.select(F.sum("__sum") / F.sum("__n")).scalar()
     return groups.select("series_name", (F.col("__sum") / F.col("__n")).alias("avg_indicator_debt")).where(
         F.col("avg_indicator_debt") > overall
@@ -251,7 +251,7 @@ def indicators_above_average(fact: DataFrame) -> DataFrame:
 
 def major_contributors(fact: DataFrame, percent: float = 5.0) -> DataFrame:
     """Economy names holding strictly more than ``percent`` of the grand total."""
-    totals = country_totals(fact)
+    totals = computed_once(country_totals(fact))
     grand = totals.select(F.sum("total_debt")).scalar()
     return totals.where(share(F.col("total_debt"), grand, 100.0) > F.lit(percent))
 
