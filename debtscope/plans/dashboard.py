@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from debtscope.functions.labels import amount_label, dollar_label, percent_label
-from debtscope.operators.measures import grouped_sum, period_change, prefix_scan
+from debtscope.operators.measures import computed_once, grouped_sum, period_change, prefix_scan
 from debtscope.plans.facts import FACT_SQL
 from debtscope.sources.csv import export_csv
 
@@ -91,7 +91,7 @@ def default_indicators(pos: DataFrame, keywords: Sequence[str] = DEFAULT_KEYWORD
     minimum per keyword), so no name list is ever gathered in one place; the fallback and the
     picks share that distinct step.
     """
-    names = pos.select("series_name").where(F.col("series_name").isNotNull()).distinct()
+    names = computed_once(pos.select("series_name").where(F.col("series_name").isNotNull()).distinct())
     lowered = F.lower(F.col("series_name"))
     picks = names.agg(
         F.array(
