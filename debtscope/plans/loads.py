@@ -142,12 +142,13 @@ def load_sound_tables(wh: Warehouse, countries: DataFrame, indicators: DataFrame
     A dimension loses all rows of a key that several have, and the facts those whose codes are then in
     no dimension. Rejected rows are stored beside the others with a reason (``rejected_for``). All is
     written and checked before readers see any of it; if the load stops, they keep the tables they have.
+    Rows are marked as ``published`` in a column, since folders of their own would have them sorted first.
     Returns all fact rows with their ``rejected_for``, which is NULL where a row is published.
     """
     edition = wh.edition(SOUND)
 
     def write(marked: DataFrame, name: str) -> DataFrame:
-        return edition.write(marked.withColumn("published", F.col("rejected_for").isNull()), name, ["published"])
+        return edition.write(marked.withColumn("published", F.col("rejected_for").isNull()), name)
 
     dimensions = [write(mark_unsound_keys(countries, "country_code"), COUNTRIES), write(mark_unsound_keys(indicators, "series_code"), INDICATORS)]
     stored = write(mark_orphans(fact, *(d.where("published") for d in dimensions)), FACT)

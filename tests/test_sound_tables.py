@@ -45,3 +45,8 @@ def test_a_load_that_stops_changes_nothing(spark, tmp_path, monkeypatch, stop):
     assert loads.sound_tables(wh)[loads.FACT].count() == 2
     loads.load_sound_tables(wh, *tables(spark, []))  # tables without rows can be published and read too
     assert loads.sound_tables(wh)[loads.FACT].collect() == []
+
+
+def test_rows_are_not_sorted_into_folders(spark, tmp_path):
+    loads.load_sound_tables(Warehouse(spark, str(tmp_path)), *tables(spark, FACTS))
+    assert not list(tmp_path.rglob("published=*"))
