@@ -28,11 +28,11 @@ def _summed(total: Column, count: Column) -> list[Column]:
 
 
 def _store_base(spark: SparkSession, cells: DataFrame, path: str) -> None:
-    """Store the panel before any revision, one row for each cell, and its totals; once."""
+    """Store the panel before any revision, and its totals; once. A cell may have several rows."""
     if 0 not in complete_folders(spark, path, "base"):
         codes = [normalise_code(F.col(c)).alias(c) for c in CELL[:-1]]
-        named = cells.select(*codes, F.col("year").cast("int").alias("year"), F.col("value").cast(EXACT).alias("value"))
-        named.groupBy(*CELL).agg(*_summed(F.col("value"), F.lit(1))).write.mode("overwrite").parquet(f"{path}/base=0")
+        value = F.col("value").cast(EXACT).alias("total")
+        cells.select(*codes, F.col("year").cast("int").alias("year"), value, F.lit(1).cast("long").alias("cells")).write.mode("overwrite").parquet(f"{path}/base=0")
     if -1 not in complete_folders(spark, path, "totals"):
         base = spark.read.parquet(f"{path}/base=0")
         base.groupBy("country_code").agg(*_summed(F.col("total"), F.col("cells"))).write.mode("overwrite").parquet(f"{path}/totals=-1")
@@ -58,7 +58,9 @@ def apply_batch(events: DataFrame, batch_id: int, path: str, written: dict[str,
     written[changes] = batch_id
 
     # What the cell counted for: its last winner if it has one, else its rows in the panel.
-    won = spark.read.parquet(changes).join(spark.read.parquet(f"{path}/base=0"), CELL, "left")
+    won = spark.read.parquet(changes)
+    base = spark.read.parquet(f"{path}/base=0").join(won.select(*CELL), CELL, "left_semi")
+    won = won.join(base.groupBy(*CELL).agg(*_summed(F.col("total"), F.col("cells"))), CELL, "left")
     revised = F.col("former_op").isNotNull()
     counted = lambda op, value: F.when(op == "U", value.cast(EXACT)).otherwise(0)
     before = F.when(revised, counted(F.col("former_op"), F.col("former_value"))).otherwise(F.coalesce("total", F.lit(0)))
