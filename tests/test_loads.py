@@ -83,3 +83,14 @@ def test_building_a_panel_query_runs_nothing(spark):
     started = [j for j in tracker.getJobIdsForGroup("planning") if len(tracker.getJobInfo(j).stageIds) > 1]
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert started == []
+
+
+def test_revisions_apply_to_the_wide_table(spark):
+    wide = spark.createDataFrame([("abc", "WLD", "S.1", "1", "2", ".."), ("abc", "WLD", "S.2", "3", "4", "5")],
+                                 "country_code string, counterpart_area_code string, series_code string, yr_2020 string, yr_2021 string, yr_2022 string")
+    winners = spark.createDataFrame([("ABC", "WLD", "S.1", 2021, 6.0, "U"), ("ABC", "WLD", "S.1", 2022, 7.0, "U"), ("ABC", "WLD", "S.2", 2020, None, "D")],
+                                    "country_code string, counterpart_area_code string, series_code string, year int, value double, op string")
+    assert_same_rows(revisions.apply_revisions(wide, winners).collect(), [
+        ("abc", "WLD", "S.1", 2020, 1.0, False), ("abc", "WLD", "S.2", 2021, 4.0, False), ("abc", "WLD", "S.2", 2022, 5.0, False),
+        ("ABC", "WLD", "S.1", 2021, 6.0, True), ("ABC", "WLD", "S.1", 2022, 7.0, True),
+    ])
