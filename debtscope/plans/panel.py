@@ -20,10 +20,16 @@ from debtscope.plans.facts import CELL_KEY, CLEAN_WIDE_SQL, FACT_SQL, IDENTIFIER
 WORLD = "WLD"
 
 
+def _by_series(cells: DataFrame) -> DataFrame:
+    """Codes, year and value of the cells, each series in one place, so that summing its years and then
+    comparing them moves the cells once."""
+    return cells.select(*CELL_KEY, "year", "value").repartition(*CELL_KEY)
+
+
 def yoy_growth_panel(cells: DataFrame) -> DataFrame:
     """Percent change of every (economy, counterpart, indicator) series from its previous
     available year; cells of one series and year are summed first."""
-    yearly = grouped_sum(cells, CELL_KEY + ["year"], "value", "value")
+    yearly = grouped_sum(_by_series(cells), CELL_KEY + ["year"], "value", "value")
     return period_change(yearly, CELL_KEY, "year", "value", "yoy_growth_pct").select(
         *CELL_KEY, "year", "value", "yoy_growth_pct"
     )
