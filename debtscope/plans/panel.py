@@ -38,7 +38,7 @@ def yoy_growth_panel(cells: DataFrame) -> DataFrame:
 def gap_interpolation(cells: DataFrame) -> DataFrame:
     """Interpolated values for the missing years inside each series (several cells of one year
     are averaged first)."""
-    points = cells.groupBy(*CELL_KEY, "year").agg(F.avg("value").alias("value"))
+    points = _by_series(cells).groupBy(*CELL_KEY, "year").agg(F.avg("value").alias("value"))
     return fill_gaps(points, CELL_KEY, "year", "value").select(*CELL_KEY, "year", "value")
 
 

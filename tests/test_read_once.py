@@ -31,7 +31,7 @@ def test_observations_are_read_once(spark, query, rows):
     assert read.value == len(ROWS)
 
 
-@pytest.mark.parametrize("query", [panel.yoy_growth_panel])
+@pytest.mark.parametrize("query", [panel.yoy_growth_panel, panel.gap_interpolation])
 def test_cells_of_a_series_are_moved_once(spark, query):
     cells = spark.range(100).selectExpr("string(id % 2) AS country_code", "string(id % 3) AS counterpart_area_code", "string(id % 5) AS series_code", "int(id) AS year", "double(id) AS value")
     plan = query(cells)._jdf.queryExecution().executedPlan().toString()
