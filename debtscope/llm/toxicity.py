@@ -3,7 +3,8 @@
 A word is embedded as the mean of vectors for itself and its beginnings, found by hashing, so that
 an unseen form of a known word stem is still recognised. Filters of one, two and three words slide
 over the whole text, the strongest response of each filter counts, and a logistic unit weighs them.
-The network is written in numpy; one task trains it on a bounded sample of labelled texts.
+The network is written in numpy. It learns from all labelled texts: a copy in each task learns from one
+part of them, and after each round all copies are brought together.
 
 Languages differ in how strongly filters respond, so each has its own threshold, set on labelled
 texts that training left out. The language is guessed from function words in the text. Scores are
@@ -12,23 +13,30 @@ shifted by the threshold, so that 0.5 is the limit in every language.
 
 from __future__ import annotations
 
+import copy
 import io
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from debtscope.llm.key_filter import key_filter, select_keys
 from debtscope.llm.storage import Workspace
 from debtscope.sources.tables import read_table
 
-SAMPLE = 12_000  # labelled texts to learn from, at most; half of them toxic if there are enough
+PART = 10_000  # texts that one copy of the network learns from, or so many that have PART_SIZE characters
+PART_SIZE = 25_000_000
 BUCKETS = 1 << 20
+RARE = 0.001  # share of a class's texts below which a feature gets no vector
 BEGINNINGS = (3, 4, 5, 6, 7)  # characters
 SIZE, FILTERS, WIDTHS = 8, 8, (1, 2, 3)
-EPOCHS, BATCH, RATE = 6, 64, 0.05
+ROUNDS, EPOCHS, BATCH, RATE = 3, 2, 64, 0.05
+SLICE = 1 << 14  # of the network's numbers that are brought together at a time
+STEPS = 1_000  # per unit of a score, when texts are counted by their scores
 TOGETHER = 1_000  # texts that are scored in one go
 
 # Frequent words that tell languages apart.
@@ -48,7 +56,7 @@ class Words(dict):
         return number
 
 
-def read_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
+def read_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, Words]:
     """(the word numbers of all texts, where each text starts, the words); texts are set apart by zeros."""
     words, numbers, starts, at = Words(), [], [], 0
     gap = np.zeros(max(WIDTHS), np.int64)
@@ -57,31 +65,41 @@ def read_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
         numbers += [np.fromiter(map(words.__getitem__, own), np.int64, len(own)), gap]
         starts.append(at)
         at += len(own) + len(gap)
-    return np.concatenate(numbers or [gap]), np.array(starts, np.int64), list(words)
+    return np.concatenate(numbers or [gap]), np.array(starts, np.int64), words
 
 
-def word_features(words: list[str]) -> np.ndarray:
+def word_features(words: Collection[str]) -> np.ndarray:
     """The buckets of each word and its beginnings, from row 1 on; -1 where the word is too short for one."""
     found = np.full((len(words) + 1, 1 + len(BEGINNINGS)), -1, np.int64)
-    for number, word in enumerate(words, start=1):
-        word = word.strip(".,;:!?\"'()[]{}*_-")
-        found[number, 0] = xxhash.xxh3_64_intdigest(word) % BUCKETS
-        for at, length in enumerate(BEGINNINGS, start=1):
+    hashes, counts = [], [0]
+    for word in words:
+        word, before = word.strip(".,;:!?\"'()[]{}*_-"), len(hashes)
+        hashes.append(xxhash.xxh3_64_intdigest(word))
+        for length in BEGINNINGS:
             if len(word) <= length:
                 break
-            found[number, at] = xxhash.xxh3_64_intdigest(word[:length], length) % BUCKETS
+            hashes.append(xxhash.xxh3_64_intdigest(word[:length], length))
+        counts.append(len(hashes) - before)
+    found[np.arange(found.shape[1]) < np.array(counts)[:, None]] = np.array(hashes, np.uint64) % np.uint64(BUCKETS)
     return found
 
 
-def guess_language(texts: list[str]) -> np.ndarray:
+def count_features(texts: list[str], toxic: np.ndarray, seen: np.ndarray) -> None:
+    """Add to ``seen`` in how many clean (row 0) and toxic (row 1) texts each bucket occurs."""
+    for text, kind in zip(texts, toxic.astype(int).tolist()):
+        found = np.unique(word_features(list(dict.fromkeys(text.lower().split()))))
+        seen[kind, found[found >= 0]] += 1
+
+
+def guess_language(numbers: np.ndarray, starts: np.ndarray, words: Words) -> np.ndarray:
     """For each text, the place in ``FUNCTION_WORDS`` of the language with most function words; one more if none has any."""
-    lists = [frozenset(words.split()) for words in FUNCTION_WORDS.values()]
-    guesses = []
-    for text in texts:
-        words = text.lower().split()
-        counts = [sum(map(known.__contains__, words)) for known in lists]
-        guesses.append(counts.index(max(counts)) if max(counts) else len(lists))
-    return np.array(guesses, np.int64)
+    known = np.zeros((len(words) + 1, len(FUNCTION_WORDS)), np.int32)
+    for language, own in enumerate(FUNCTION_WORDS.values()):
+        known[[words[word] for word in own.split() if word in words], language] = 1
+    if not len(starts):
+        return starts
+    counts = np.stack([np.add.reduceat(column[numbers], starts) for column in known.T], axis=1)
+    return np.where(counts.any(axis=1), counts.argmax(axis=1), len(FUNCTION_WORDS))
 
 
 class Network:
@@ -99,8 +117,23 @@ class Network:
         self.output = draw.normal(0, 0.1, (len(WIDTHS), FILTERS))
         self.output[:, 0] = 1
         self.constant = np.array(-2.0)
+        self.squares = [np.full(p.shape, 1e-2) for p in self.parameters()]  # of all slopes so far
         self.thresholds = np.zeros(len(FUNCTION_WORDS) + 1)
 
+    @classmethod
+    def begin(cls, buckets: np.ndarray, seen: np.ndarray, totals: np.ndarray) -> "Network":
+        """An untrained network that knows how often each bucket was ``seen`` in ``totals`` clean and toxic texts."""
+        often = (seen / np.maximum(totals, 1)[:, None]).sum(axis=0) >= 2 * RARE
+        often &= seen.sum(axis=0) >= 3
+        if not often.any():
+            return cls(np.array([-2]), np.zeros((2, SIZE)))
+        buckets, seen = buckets[often], seen[:, often]
+        vectors = np.random.default_rng(0).normal(0, 0.05, (len(buckets) + 1, SIZE))
+        rate = (seen + 0.5) / (totals[:, None] + 1)
+        vectors[:-1, 0] = np.log(rate[1] / rate[0]) * (seen.sum(axis=0) / (seen.sum(axis=0) + 5.0))
+        vectors[-1] = 0
+        return cls(buckets, vectors)
+
     def rows_of(self, features: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.buckets, features), len(self.buckets) - 1)
         return np.where(self.buckets[at] == features, at, len(self.buckets))
@@ -128,31 +161,34 @@ class Network:
         best = np.maximum(best + self.bias, 0)
         return (best * self.output).sum(axis=(1, 2)) + self.constant, best, places
 
-    def score(self, texts: list[str]) -> np.ndarray:
-        """The unshifted scores of whole texts."""
+    def score(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The unshifted scores of whole texts, and their languages."""
         numbers, starts, words = read_words(texts)
         embedded, _ = self.embed(self.rows_of(word_features(words)))
-        return self.respond(embedded, numbers, starts)[0]
+        return self.respond(embedded, numbers, starts)[0], guess_language(numbers, starts, words)
 
     def judge(self, texts: list[str]) -> np.ndarray:
         """From 0 to 1, above 0.5 for toxic texts."""
-        shifted = self.score(texts) - self.thresholds[guess_language(texts)]
+        scores, languages = self.score(texts)
+        shifted = scores - self.thresholds[languages]
         return 1 / (1 + np.exp(-np.clip(shifted, -50, 50)))
 
     def parameters(self) -> list[np.ndarray]:
         return [self.vectors, *self.filters, self.bias, self.output, self.constant]
 
-    def learn(self, texts: list[str], toxic: np.ndarray, seed: int = 2) -> None:
-        """Train on ``texts`` by stochastic descent; both classes weigh the same."""
-        weight = np.where(toxic > 0, 0.5 / max(toxic.mean(), 1e-3), 0.5 / max(1 - toxic.mean(), 1e-3))
-        squares = [np.full(p.shape, 1e-2) for p in self.parameters()]
+    def learn(self, texts: list[str], toxic: np.ndarray, share: float, seed: int = 2) -> None:
+        """Train on ``texts`` by stochastic descent; both classes weigh the same, if ``share`` of all texts are toxic."""
+        weight = np.where(toxic > 0, 0.5 / max(share, 1e-3), 0.5 / max(1 - share, 1e-3))
         draw = np.random.default_rng(seed)
         order = np.argsort([len(t) for t in texts], kind="stable")  # texts of like length share a batch
         batches = [order[i : i + BATCH] for i in range(0, len(order), BATCH)]
+        numbers, starts, words = read_words([texts[i] for i in order])
+        features = self.rows_of(word_features(words)).astype(np.int32)
         ready = []
-        for batch in batches:
-            numbers, starts, words = read_words([texts[i] for i in batch])
-            ready.append((numbers, starts, self.rows_of(word_features(words)).astype(np.int32)))
+        for own in np.split(starts, range(BATCH, len(starts), BATCH)):
+            end = starts[len(ready) * BATCH + len(own)] if len(ready) + 1 < len(batches) else len(numbers)
+            used, renumbered = np.unique(numbers[own[0] : end], return_inverse=True)  # 0 stays 0
+            ready.append((renumbered, own - own[0], features[used]))
         for _ in range(EPOCHS):
             for at in draw.permutation(len(batches)):
                 numbers, starts, rows = ready[at]
@@ -170,33 +206,43 @@ class Network:
                         np.add.at(moved, there, back[:, kind, :, None] * self.filters[kind][offset].T)
                     slopes.append(slope)
                 touched = np.flatnonzero(moved.any(axis=1))
-                vectors = np.zeros(self.vectors.shape)
-                np.add.at(vectors, rows[touched], (moved[touched] / known[touched, None])[:, None, :])
-                vectors[-1] = 0
-                slopes = [vectors, *slopes, back.sum(axis=0), (error[:, None, None] * best).sum(axis=0), error.sum()]
-                for value, slope, square in zip(self.parameters(), slopes, squares):
+                used, place = np.unique(rows[touched], return_inverse=True)
+                vectors = np.zeros((len(used), SIZE))
+                np.add.at(vectors, place.reshape(-1, rows.shape[1]), (moved[touched] / known[touched, None])[:, None, :])
+                vectors[used == len(self.buckets)] = 0
+                self.squares[0][used] += vectors**2
+                self.vectors[used] -= RATE * vectors / np.sqrt(self.squares[0][used])
+                slopes += [back.sum(axis=0), (error[:, None, None] * best).sum(axis=0), error.sum()]
+                for value, slope, square in zip(self.parameters()[1:], slopes, self.squares[1:]):
                     square += slope**2
                     value -= RATE * slope / np.sqrt(square)
 
-    def calibrate(self, texts: list[str], toxic: np.ndarray, weight: np.ndarray, steady: float = 20.0) -> None:
-        """Set each language's threshold where its weighted errors are fewest; few texts leave it near the common one."""
-        scores, languages = self.score(texts), guess_language(texts)
+    def calibrate(self, scores: np.ndarray, languages: np.ndarray, toxic: np.ndarray, weight: np.ndarray, steady: float = 20.0) -> None:
+        """Set each language's threshold where its errors are fewest; few texts leave it near the common one.
+
+        ``weight`` tells how many texts have this score, language and label.
+        """
 
         def least(chosen: np.ndarray) -> float:
-            order = np.argsort(scores[chosen])
-            value, label, load = scores[chosen][order], toxic[chosen][order], weight[chosen][order]
-            missed = np.concatenate([[0], np.cumsum(load * label)])  # toxic texts below the limit
-            wrong = np.concatenate([[0], np.cumsum((load * (1 - label))[::-1])])[::-1]  # clean ones above it
+            value, place = np.unique(scores[chosen], return_inverse=True)
+            load, label = weight[chosen], toxic[chosen]
+            missed = np.concatenate([[0], np.cumsum(np.bincount(place, load * label))])  # toxic texts below the limit
+            wrong = np.concatenate([[0], np.cumsum(np.bincount(place, load * (1 - label))[::-1])])[::-1]  # clean ones above it
             edges = np.concatenate([[value[0] - 1], (value[1:] + value[:-1]) / 2, [value[-1] + 1]])
             good = np.flatnonzero(np.isclose(missed + wrong, (missed + wrong).min()))
             return float(edges[good[len(good) // 2]])
 
-        common = least(np.arange(len(texts))) if len(texts) else 0.0
+        common = least(np.arange(len(scores))) if len(scores) else 0.0
         for language in range(len(self.thresholds)):
             own = np.flatnonzero(languages == language)
-            share = toxic[own].sum() / (toxic[own].sum() + steady) if len(own) else 0.0
+            known = (toxic[own] * weight[own]).sum()
+            share = known / (known + steady)
             self.thresholds[language] = common + share * ((least(own) if len(own) else 0.0) - common)
 
+    def state(self) -> list[np.ndarray]:
+        """All that training changes."""
+        return [*self.parameters(), *self.squares]
+
     def pack(self) -> bytes:
         file = io.BytesIO()
         np.savez_compressed(file, self.buckets, self.thresholds, *self.parameters())
@@ -213,46 +259,116 @@ class Network:
 
 
 def train(texts: list[str], toxic: np.ndarray, weight: np.ndarray, held_back: np.ndarray) -> Network:
-    """A calibrated network. ``weight`` tells how many texts of the corpus each stands for."""
-    own = [texts[i] for i in np.flatnonzero(~held_back)]
-    label = toxic[~held_back].astype(float)
-    seen = np.zeros((2, BUCKETS), np.int32)
-    for text, kind in zip(own, label.astype(int).tolist()):
-        found = np.unique(word_features(list(dict.fromkeys(text.lower().split()))))
-        seen[kind, found[found >= 0]] += 1
-    often = np.flatnonzero(seen.sum(axis=0) >= max(3, len(own) // 1_000))
-    vectors = np.random.default_rng(0).normal(0, 0.05, (len(often) + 1, SIZE))
-    rate = (seen[:, often] + 0.5) / (np.array([(label == 0).sum(), (label == 1).sum()])[:, None] + 1)
-    certain = seen[:, often].sum(axis=0) / (seen[:, often].sum(axis=0) + 5.0)
-    vectors[:-1, 0] = np.log(rate[1] / rate[0]) * certain
-    vectors[-1] = 0
-    network = Network(often if len(often) else np.array([-2]), vectors if len(often) else np.zeros((2, SIZE)))
-    if len(own):
-        network.learn(own, label)
-    network.calibrate([texts[i] for i in np.flatnonzero(held_back)], toxic[held_back].astype(float), weight[held_back])
+    """A calibrated network from a few texts at hand. ``weight`` tells how many texts each stands for."""
+    own, label = [texts[i] for i in np.flatnonzero(~held_back)], toxic[~held_back].astype(float)
+    seen = np.zeros((2, BUCKETS), np.int64)
+    count_features(own, label, seen)
+    network = Network.begin(np.arange(BUCKETS), seen, np.array([(label == 0).sum(), (label == 1).sum()]))
+    for _ in range(ROUNDS if own else 0):
+        network.learn(own, label, label.mean())
+    rest = [texts[i] for i in np.flatnonzero(held_back)]
+    network.calibrate(*network.score(rest), toxic[held_back].astype(float), weight[held_back])
     return network
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, key: str = "doc_id", text: str = "text", label: str = "toxic") -> bytes:
-    """A trained network, packed, from at most about ``sample`` of the texts that ``labels`` marks with 0 or 1."""
+def begin_network(texts: DataFrame, totals: np.ndarray) -> Network:
+    """An untrained network with vectors for the features of all ``texts`` (text, toxic)."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((2, BUCKETS), np.int64)
+        for batch in batches:
+            count_features(batch["text"].to_pylist(), batch["toxic"].to_numpy(), seen)
+        used = np.flatnonzero(seen.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, seen[:, used])], ["bucket", "clean", "toxic"])
+
+    counted = texts.select("text", "toxic").mapInArrow(count, "bucket long, clean long, toxic long")
+    sums = counted.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    rate = F.col("clean") / float(max(totals[0], 1)) + F.col("toxic") / float(max(totals[1], 1))
+    # Rare features stay behind; ``begin`` draws the exact line.
+    often = sums.where((rate > RARE) & (F.col("clean") + F.col("toxic") >= 3)).toPandas().sort_values("bucket")
+    return Network.begin(often["bucket"].to_numpy(), often[["clean", "toxic"]].to_numpy().T, totals)
+
+
+def learn_together(network: Network, texts: DataFrame, share: float) -> None:
+    """Let a copy of ``network`` learn from each part of ``texts`` (text, toxic, part), and change it as they changed.
+
+    Each number moves by the mean of the copies that moved it, so that words which few parts have are learnt too.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(network)
+
+    def changes(texts: list[str], toxic: list[int]) -> Iterator[pa.RecordBatch]:
+        own = copy.deepcopy(shared.value)
+        own.learn(texts, np.array(toxic, float), share)
+        moved = np.concatenate([(new - old).ravel() for new, old in zip(own.state(), shared.value.state())]).astype(np.float32)
+        for start in range(0, len(moved), SLICE):
+            row = [[start], [len(texts)], [moved[start : start + SLICE].tobytes()]]
+            yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row, (pa.int64(), pa.int64(), pa.binary()))], ["start", "texts", "moved"])
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, toxic, size, part = [], [], 0, None
+        for batch in batches:
+            for text, label, own in zip(*(batch[c].to_pylist() for c in ("text", "toxic", "part"))):
+                if texts and (own != part or size > PART_SIZE):
+                    yield from changes(texts, toxic)
+                    texts, toxic, size = [], [], 0
+                texts.append(text)
+                toxic.append(label)
+                size, part = size + len(text), own
+        if texts:
+            yield from changes(texts, toxic)
+
+    def unite(group: pa.Table) -> pa.Table:
+        total = load = 0.0
+        for texts, moved in zip(group["texts"], group["moved"]):
+            change = np.frombuffer(moved.as_py(), np.float32).astype(float)
+            total, load = total + texts.as_py() * change, load + texts.as_py() * (change != 0)
+        return pa.table({"start": group["start"][:1], "moved": pa.array([(total / np.maximum(load, 1)).tobytes()], pa.binary())})
+
+    moved = texts.select("text", "toxic", "part").mapInArrow(learn, "start long, texts long, moved binary")
+    slices = moved.groupBy("start").applyInArrow(unite, "start long, moved binary").collect()
+    change = np.concatenate([np.frombuffer(row.moved) for row in sorted(slices, key=lambda row: row.start)] or [np.empty(0)])
+    shared.destroy()
+    at = 0
+    for value in network.state() if len(change) else []:
+        value += change[at : at + value.size].reshape(value.shape)
+        at += value.size
+
+
+def scores_by_language(network: Network, texts: DataFrame) -> pd.DataFrame:
+    """(score, language, toxic, count): how many of ``texts`` have each score, rounded to ``STEPS`` per unit."""
+    shared = texts.sparkSession.sparkContext.broadcast(network)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, len(whole), TOGETHER):
+                batch = whole.slice(start, TOGETHER)
+                scores, languages = shared.value.score(batch["text"].to_pylist())
+                steps = np.rint(np.clip(scores, -100, 100) * STEPS).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(steps), pa.array(languages), batch["toxic"]], ["step", "language", "toxic"])
+
+    found = texts.select("text", "toxic").mapInArrow(run, "step long, language long, toxic int")
+    return found.groupBy((F.col("step") / STEPS).alias("score"), "language", "toxic").count().toPandas()
 
-    def run(group: pa.Table) -> pa.Table:
-        order = np.argsort(group["draw"].to_numpy(), kind="stable")
-        texts, toxic, weight = group["text"].to_pylist(), group["toxic"].to_numpy(), group["weight"].to_numpy()
-        back = np.zeros(len(order), bool)
-        back[order[::4]] = True  # one in four sets the thresholds
-        return pa.table({"model": pa.array([train(texts, toxic, weight, back).pack()], pa.binary())})
 
+def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> bytes:
+    """A trained network, packed, from all texts that ``labels`` marks with 0 or 1. One in four sets the thresholds."""
     with Workspace(docs.sparkSession) as work:
         marked = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).cast("int").alias("toxic"))
-        counts = {r.toxic: r["count"] for r in marked.groupBy("toxic").count().collect()}
-        share = lambda kind: min(1.0, sample / 2 / counts.get(kind, 1))
-        rate = F.when(F.col("toxic") == 1, share(1)).otherwise(share(0))
-        draw = F.pmod(F.xxhash64("key"), F.lit(1_000_000)) / 1_000_000
-        chosen = work.keep(marked.withColumn("weight", 1 / rate).withColumn("draw", draw).where(draw < rate))
-        texts = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text")).join(chosen, "key")
-        trained = texts.select("text", "toxic", "weight", "draw", F.lit(0).alias("model")).groupBy("model").applyInArrow(run, "model binary").first()
-    return bytes(trained[0]) if trained else train([], np.empty(0), np.empty(0), np.empty(0, bool)).pack()
+        parts = marked.count() * 3 // 4 // PART + 1
+        texts = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text")).withColumn("mark", F.xxhash64("key"))
+        # Only labelled texts are moved. Dealing them out after the join keeps Spark from choosing smaller parts.
+        some = select_keys(texts, key_filter(marked.select(F.xxhash64("key").alias("mark")), "mark"), "mark").drop("mark")
+        dealt = some.join(marked, "key").repartition(parts, "key").sortWithinPartitions("key").withColumn("part", F.spark_partition_id())
+        known = work.keep(dealt.select("text", "toxic", "part", (F.pmod(F.xxhash64("key"), F.lit(4)) == 0).alias("back")))
+        own = known.where(~F.col("back"))
+        counts = {row.toxic: row["count"] for row in own.groupBy("toxic").count().collect()}
+        totals = np.array([counts.get(0, 0), counts.get(1, 0)])
+        network = begin_network(own, totals)
+        for _ in range(ROUNDS):
+            learn_together(network, own, totals[1] / max(totals.sum(), 1))
+        tested = scores_by_language(network, known.where("back"))
+        network.calibrate(*(tested[c].to_numpy(t) for c, t in (("score", float), ("language", int), ("toxic", float), ("count", float))))
+    return network.pack()
 
 
 def score_toxicity(docs: DataFrame, model: bytes, text: str = "text", name: str = "score") -> DataFrame:

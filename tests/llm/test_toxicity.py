@@ -49,3 +49,23 @@ def test_odd_texts_and_columns(spark):
     assert len(rows) == 4 and all(0 <= r.score <= 1 for r in rows)
     none = toxicity.learn_toxicity(df, labels.limit(0))
     assert toxicity.score_toxicity(df.limit(0), none).collect() == []
+
+
+def test_all_labelled_texts_count(spark):
+    """The thresholds and word counts are those of all labels, however many there are."""
+    total = 30_000
+    df = spark.range(total).select(F.col("id").alias("doc_id"), F.concat(F.lit("plain word"), F.col("id") % 7).alias("text"), (F.col("id") % 2).cast("int").alias("toxic"))
+    seen = []
+    begin = toxicity.Network.begin
+    toxicity.Network.begin = lambda buckets, counts, totals: seen.append((counts.max(axis=1), totals)) or begin(buckets, counts, totals)
+    try:
+        toxicity.learn_toxicity(df, df)
+    finally:
+        toxicity.Network.begin = begin
+    (most, totals), = seen
+    assert most.tolist() == totals.tolist() and 0.7 * total < totals.sum() < 0.8 * total
+
+
+def test_copies_learn_from_parts(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "PART", 200)
+    test_recognises_new_forms_of_known_insults(spark)
